@@ -14,6 +14,7 @@ from profilekit import schema as S
 from profilekit.functions import columns as C
 from profilekit.operators import aggregates as A
 from profilekit.operators import parse as P
+from profilekit.operators.duplicates import retried_messages
 from profilekit.sources.tables import Tables
 
 
@@ -212,3 +213,8 @@ def approx_top_email_domains(spark: SparkSession, folder: str, k: int = 10) -> D
 
 def approx_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return A.age_quantiles(_kept(spark, folder, ["age", "nat"]))
+
+
+def message_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Producer retries: same partition, key and payload as an earlier message."""
+    return retried_messages(_messages(spark, folder))
