@@ -218,3 +218,204 @@ def approx_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def message_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Producer retries: same partition, key and payload as an earlier message."""
     return retried_messages(_messages(spark, folder))
+
+
+# Reference SQL (DuckDB) over the input tables registered as views by name.
+# It parses with DuckDB's own JSON functions, so it checks the Spark parser
+# rather than sharing it.
+
+_REQUIRED_PRESENT = " AND ".join(
+    f"coalesce(json_type(j, '$.{f}'), 'NULL') <> 'NULL'" for f in S.REQUIRED_FIELDS
+)
+_MISSING_LIST = ", ".join(
+    f"CASE WHEN coalesce(json_type(j, '$.{f}'), 'NULL') = 'NULL' THEN '{f}' END"
+    for f in S.REQUIRED_FIELDS
+)
+
+
+def _int_leaf(path: str) -> str:
+    return (
+        f"CASE WHEN json_type(j, '$.{path}') IN ('BIGINT', 'UBIGINT') "
+        f"THEN TRY_CAST(j->>'$.{path}' AS INTEGER) END"
+    )
+
+
+PARSED_MESSAGES_SQL = f"""
+WITH msgs AS (
+    SELECT DISTINCT topic, msg_partition, msg_offset, msg_ts, key, value FROM profile_messages
+), texts AS (
+    SELECT *, try(decode(value)) AS t FROM msgs
+), docs AS (
+    SELECT *, TRY_CAST(t AS JSON) AS jv FROM texts
+), parsed AS (
+    SELECT *, CASE WHEN json_type(jv) = 'OBJECT' THEN jv END AS j FROM docs
+), classified AS (
+    SELECT *,
+        j IS NOT NULL AND {_REQUIRED_PRESENT} AS kept,
+        CASE WHEN value IS NULL THEN 'null_value'
+             WHEN t IS NULL THEN 'invalid_utf8'
+             WHEN jv IS NULL THEN 'invalid_json'
+             WHEN j IS NULL THEN 'not_object'
+             ELSE 'missing_required' END AS reason,
+        CASE WHEN j IS NOT NULL THEN list_filter([{_MISSING_LIST}], lambda x: x IS NOT NULL) END
+            AS missing_fields
+    FROM parsed
+), flat AS (
+    SELECT topic, msg_partition, msg_offset, msg_ts, key, value, j,
+        j->>'$.gender' AS gender,
+        (j->>'$.name.title') || ' ' || (j->>'$.name.first') || ' ' || (j->>'$.name.last') AS full_name,
+        j->>'$.dob.date' AS birthdate,
+        {_int_leaf('dob.age')} AS age,
+        CAST({_int_leaf('location.street.number')} AS VARCHAR) || ' ' || (j->>'$.location.street.name')
+            AS street,
+        j->>'$.location.city' AS city,
+        j->>'$.location.state' AS state,
+        j->>'$.location.country' AS country,
+        {_int_leaf('location.postcode')} AS postcode,
+        j->>'$.location.postcode' AS postcode_text,
+        (j->>'$.location.timezone.offset') || ' ' || (j->>'$.location.timezone.description') AS timezone,
+        j->>'$.email' AS email,
+        split_part(j->>'$.email', '@', -1) AS email_domain,
+        j->>'$.nat' AS nat
+    FROM classified WHERE kept
+)
+"""
+
+AVERAGE_AGE_SQL = PARSED_MESSAGES_SQL + """
+SELECT sum(age)::BIGINT / nullif(count(age), 0)::DOUBLE AS avg_age,
+       coalesce(sum(age), 0)::BIGINT AS age_sum, count(age) AS age_count
+FROM flat
+"""
+
+NATIONALITY_COUNTS_SQL = PARSED_MESSAGES_SQL + """
+SELECT nat, count(*) AS user_count FROM flat GROUP BY nat
+"""
+
+DOMAIN_COUNTS_SQL = PARSED_MESSAGES_SQL + """
+SELECT email_domain, count(*) AS domain_count FROM flat GROUP BY email_domain
+"""
+
+AVERAGE_AGE_BY_DAY_SQL = PARSED_MESSAGES_SQL + """
+SELECT CAST(timezone('UTC', msg_ts) AS DATE) AS batch_day, count(*) AS messages,
+       coalesce(sum(age), 0)::BIGINT AS age_sum, count(age) AS age_count,
+       sum(age)::BIGINT / nullif(count(age), 0)::DOUBLE AS avg_age
+FROM flat GROUP BY 1
+"""
+
+NATIONALITY_COUNTS_BY_DAY_SQL = PARSED_MESSAGES_SQL + """
+SELECT CAST(timezone('UTC', msg_ts) AS DATE) AS batch_day, nat, count(*) AS user_count
+FROM flat GROUP BY 1, 2
+"""
+
+DOMAIN_COUNTS_BY_DAY_SQL = PARSED_MESSAGES_SQL + """
+SELECT CAST(timezone('UTC', msg_ts) AS DATE) AS batch_day, email_domain, count(*) AS domain_count
+FROM flat GROUP BY 1, 2
+"""
+
+NATIONALITY_AVERAGE_AGE_SQL = PARSED_MESSAGES_SQL + """
+SELECT nat, count(*) AS messages, coalesce(sum(age), 0)::BIGINT AS age_sum, count(age) AS age_count,
+       sum(age)::BIGINT / nullif(count(age), 0)::DOUBLE AS avg_age
+FROM flat GROUP BY nat
+"""
+
+NATIONALITY_DOMAIN_COUNTS_SQL = PARSED_MESSAGES_SQL + """
+SELECT nat, email_domain, count(*) AS n FROM flat GROUP BY nat, email_domain
+"""
+
+PAYLOAD_DECODE_SQL = """
+SELECT DISTINCT msg_partition, msg_offset, msg_ts, try(decode(value)) AS value_text
+FROM profile_messages
+"""
+
+PROFILE_FILTER_SQL = PARSED_MESSAGES_SQL + """
+SELECT msg_partition, msg_offset, msg_ts, email FROM flat
+"""
+
+PROFILE_FLATTEN_SQL = PARSED_MESSAGES_SQL + """
+SELECT msg_partition, msg_offset, msg_ts, gender, full_name, birthdate, age, street, city, state,
+       country, postcode, timezone, email, nat
+FROM flat
+"""
+
+PROFILE_FLATTEN_TEXT_POSTCODE_SQL = PARSED_MESSAGES_SQL + """
+SELECT msg_partition, msg_offset, msg_ts, gender, full_name, birthdate, age, street, city, state,
+       country, postcode_text AS postcode, timezone, email, nat
+FROM flat
+"""
+
+FULL_NAME_SQL = PARSED_MESSAGES_SQL + "SELECT msg_partition, msg_offset, full_name FROM flat"
+STREET_LINE_SQL = PARSED_MESSAGES_SQL + "SELECT msg_partition, msg_offset, street FROM flat"
+TIMEZONE_LABEL_SQL = PARSED_MESSAGES_SQL + "SELECT msg_partition, msg_offset, timezone FROM flat"
+EMAIL_DOMAIN_SQL = PARSED_MESSAGES_SQL + (
+    "SELECT msg_partition, msg_offset, email, email_domain FROM flat"
+)
+
+FULL_ADDRESS_SQL = PARSED_MESSAGES_SQL + """
+SELECT msg_partition, msg_offset,
+       array_to_string(list_filter([street, city, state, CAST(postcode AS VARCHAR), country],
+                                   lambda x: x IS NOT NULL), ', ') AS address
+FROM flat
+"""
+
+_AGE_CHECK_SQL = PARSED_MESSAGES_SQL + """
+, born AS (
+    SELECT *, CASE WHEN regexp_full_match(substr(birthdate, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                   THEN TRY_CAST(substr(birthdate, 1, 10) AS DATE) END AS bd,
+           CAST(timezone('UTC', msg_ts) AS DATE) AS as_of
+    FROM flat
+), checked AS (
+    SELECT *, CAST(floor(((year(as_of) * 10000 + month(as_of) * 100 + day(as_of))
+                          - (year(bd) * 10000 + month(bd) * 100 + day(bd))) / 10000) AS INTEGER)
+                  AS computed_age
+    FROM born
+)
+"""
+
+AGE_VALIDATE_SQL = _AGE_CHECK_SQL + """
+SELECT msg_partition, msg_offset, email, birthdate, age, computed_age,
+       coalesce(age = computed_age, age IS NULL AND computed_age IS NULL) AS age_matches
+FROM checked
+"""
+
+AGE_MISMATCH_BY_NATIONALITY_SQL = _AGE_CHECK_SQL + """
+SELECT nat, count(*) AS messages,
+       count(*) FILTER (WHERE NOT coalesce(age = computed_age, age IS NULL AND computed_age IS NULL))
+           AS mismatched,
+       count(*) FILTER (WHERE computed_age IS NULL) AS unparseable
+FROM checked GROUP BY nat
+"""
+
+POSTCODE_TEXT_AUDIT_SQL = PARSED_MESSAGES_SQL + """
+SELECT nat, count(*) AS messages,
+       count(*) FILTER (WHERE json_type(j, '$.location.postcode') IN ('BIGINT', 'UBIGINT')) AS numeric,
+       count(*) FILTER (WHERE json_type(j, '$.location.postcode') = 'VARCHAR') AS text,
+       count(*) FILTER (WHERE coalesce(json_type(j, '$.location.postcode'), 'NULL') = 'NULL')
+           AS missing
+FROM flat GROUP BY nat
+"""
+
+REJECTED_MESSAGES_SQL = PARSED_MESSAGES_SQL + """
+SELECT msg_partition, msg_offset, msg_ts, reason, missing_fields FROM classified WHERE NOT kept
+"""
+
+_FIELD_ROWS = " UNION ALL ".join(
+    f"SELECT '{f}' AS field, {'false' if f == 'registered' else 'true'} AS required, "
+    f"count(*) AS objects, "
+    f"count(*) FILTER (WHERE coalesce(json_type(j, '$.{f}'), 'NULL') = 'NULL') AS missing "
+    f"FROM classified WHERE j IS NOT NULL"
+    for f in S.TOP_LEVEL_FIELDS
+)
+REQUIRED_FIELD_COMPLETENESS_SQL = PARSED_MESSAGES_SQL + _FIELD_ROWS
+
+MESSAGE_DUPLICATES_SQL = """
+WITH msgs AS (
+    SELECT DISTINCT topic, msg_partition, msg_offset, key, value
+    FROM profile_messages WHERE value IS NOT NULL
+), grouped AS (
+    SELECT msg_partition, msg_offset,
+           min(msg_offset) OVER (PARTITION BY msg_partition, key, value) AS first_offset,
+           count(*) OVER (PARTITION BY msg_partition, key, value) AS copies
+    FROM msgs
+)
+SELECT msg_partition, msg_offset, first_offset, copies FROM grouped WHERE msg_offset <> first_offset
+"""

@@ -11,6 +11,7 @@ from profilekit.operators import aggregates as A
 from profilekit.operators import metric_docs as M
 from profilekit.operators import parse as P
 from profilekit.operators import profile_table as PT
+from profilekit.plans.messages import PARSED_MESSAGES_SQL, PROFILE_FLATTEN_SQL
 from profilekit.session import run_dir
 from profilekit.sources.stores import KeyedTable, MetricLog, metric_rows
 from profilekit.sources.tables import Tables
@@ -171,3 +172,167 @@ def profile_batch_load(spark: SparkSession, folder: str) -> DataFrame:
     finally:
         classified.unpersist()
     return spark.read.schema(kept.schema).parquet(f"{out}/profiles")
+
+
+# Reference SQL (DuckDB) over the input tables registered as views by name.
+
+_FLAT = ", ".join(S.FLAT_COLUMNS)
+_VALUES = S.PROFILE_VALUE_COLUMNS
+
+UPSERT_TABLE_SQL = PARSED_MESSAGES_SQL + f"""
+, ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY email ORDER BY msg_offset DESC, msg_partition DESC) AS rn
+    FROM flat
+), upserted AS (
+    SELECT {_FLAT}, msg_partition, msg_offset FROM ranked WHERE rn = 1
+)
+"""
+
+PROFILE_UPSERT_SQL = UPSERT_TABLE_SQL + "SELECT * FROM upserted"
+
+PROFILE_TABLE_AS_OF_SQL = PARSED_MESSAGES_SQL + f"""
+, ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY email ORDER BY msg_offset DESC, msg_partition DESC) AS rn
+    FROM flat WHERE msg_ts < TIMESTAMPTZ '{AS_OF}+00'
+)
+SELECT {_FLAT}, msg_partition, msg_offset FROM ranked WHERE rn = 1
+"""
+
+DISTINCT_PROFILES_BY_NATIONALITY_SQL = UPSERT_TABLE_SQL + (
+    "SELECT nat, count(*) AS profiles FROM upserted GROUP BY nat"
+)
+
+DISTINCT_PROFILES_BY_DOMAIN_SQL = UPSERT_TABLE_SQL + (
+    "SELECT split_part(email, '@', -1) AS email_domain, count(*) AS profiles FROM upserted GROUP BY 1"
+)
+
+PROFILE_TABLE_MERGE_SQL = UPSERT_TABLE_SQL + f"""
+SELECT {", ".join(f"coalesce(m.email, s.email) AS email" if c == "email" else
+                  f"CASE WHEN m.email IS NOT NULL THEN m.{c} ELSE s.{c} END AS {c}"
+                  for c in S.FLAT_COLUMNS)},
+       CASE WHEN m.email IS NOT NULL THEN 'message' ELSE 'stored' END AS source
+FROM upserted m FULL OUTER JOIN stored_profiles s ON m.email = s.email
+"""
+
+_CHANGED = " OR ".join(
+    f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in _VALUES
+)
+PROFILE_VERSIONS_SQL = PARSED_MESSAGES_SQL + f"""
+, marked AS (
+    SELECT *, CASE WHEN row_number() OVER w = 1 OR {_CHANGED} THEN 1 ELSE 0 END AS opens
+    FROM flat WINDOW w AS (PARTITION BY email ORDER BY msg_offset, msg_partition)
+), numbered AS (
+    SELECT *, sum(opens) OVER (PARTITION BY email ORDER BY msg_offset, msg_partition
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS version
+    FROM marked
+), versions AS (
+    SELECT email, CAST(version AS INTEGER) AS version,
+           arg_min(msg_offset, (msg_offset, msg_partition)) AS first_offset,
+           arg_min(msg_ts, (msg_offset, msg_partition)) AS first_ts,
+           count(*) AS messages,
+           {", ".join(f"arg_min({c}, (msg_offset, msg_partition)) AS {c}" for c in _VALUES)}
+    FROM numbered GROUP BY email, version
+)
+SELECT email, version, first_offset, first_ts,
+       lead(first_offset) OVER (PARTITION BY email ORDER BY version) AS next_offset,
+       messages, {", ".join(_VALUES)}
+FROM versions
+"""
+
+PROFILE_SINK_RECONCILE_SQL = UPSERT_TABLE_SQL + f"""
+, joined AS (
+    SELECT coalesce(e.email, s.email) AS email, e.email IS NOT NULL AS in_e, s.email IS NOT NULL AS in_s,
+           list_filter([{", ".join(f"CASE WHEN e.{c} IS DISTINCT FROM s.{c} THEN '{c}' END" for c in _VALUES)}],
+                       lambda x: x IS NOT NULL) AS diff
+    FROM upserted e FULL OUTER JOIN stored_profiles s ON e.email = s.email
+)
+SELECT email,
+       CASE WHEN NOT in_s THEN 'missing' WHEN NOT in_e THEN 'extra'
+            WHEN len(diff) > 0 THEN 'differs' ELSE 'same' END AS status,
+       CASE WHEN in_e AND in_s THEN diff ELSE []::VARCHAR[] END AS diff_columns
+FROM joined
+"""
+
+_LOG_ROWS_SQL = PARSED_MESSAGES_SQL + """
+, days AS (SELECT *, CAST(timezone('UTC', msg_ts) AS DATE) AS batch_day FROM flat)
+SELECT 'average_age' AS collection, batch_day, NULL::VARCHAR AS label, count(*) AS n,
+       coalesce(sum(age), 0)::BIGINT AS age_sum, count(age) AS age_count,
+       sum(age)::BIGINT / nullif(count(age), 0)::DOUBLE AS avg_age
+FROM days GROUP BY batch_day
+UNION ALL
+SELECT 'user_count_by_nationality', batch_day, nat, count(*), NULL, NULL, NULL FROM days GROUP BY 2, 3
+UNION ALL
+SELECT 'common_email_domains', batch_day, email_domain, count(*), NULL, NULL, NULL FROM days GROUP BY 2, 3
+"""
+METRIC_LOG_APPEND_SQL = _LOG_ROWS_SQL
+
+METRIC_LOG_SCAN_SQL = """
+SELECT doc_id, collection, written_at, run_id, batch_id, nat, user_count, email_domain, domain_count,
+       avg_age, age_sum, age_count
+FROM metric_docs
+"""
+
+METRIC_LOG_DEDUPE_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY collection, run_id, batch_id, nat, email_domain
+                                 ORDER BY written_at DESC, doc_id DESC) AS rn
+    FROM metric_docs WHERE run_id IS NOT NULL AND batch_id IS NOT NULL
+)
+SELECT doc_id, collection, written_at, run_id, batch_id, nat, user_count, email_domain, domain_count,
+       avg_age, age_sum, age_count
+FROM ranked WHERE rn = 1
+UNION ALL
+SELECT doc_id, collection, written_at, run_id, batch_id, nat, user_count, email_domain, domain_count,
+       avg_age, age_sum, age_count
+FROM metric_docs WHERE run_id IS NULL OR batch_id IS NULL
+"""
+
+NATIONALITY_TOTALS_SQL = """
+SELECT nat, coalesce(sum(user_count), 0)::BIGINT AS user_count
+FROM metric_docs WHERE collection = 'user_count_by_nationality' GROUP BY nat
+"""
+
+AVERAGE_AGE_OVERALL_SQL = """
+SELECT count(*) AS documents,
+       count(*) FILTER (WHERE age_sum IS NOT NULL AND age_count IS NOT NULL) AS weighted_docs,
+       sum(age_sum) FILTER (WHERE age_sum IS NOT NULL AND age_count IS NOT NULL)::DOUBLE
+         / nullif(sum(age_count) FILTER (WHERE age_sum IS NOT NULL AND age_count IS NOT NULL), 0)
+           AS overall_avg,
+       arg_min(avg_age, (written_at, doc_id)) AS first_avg
+FROM metric_docs WHERE collection = 'average_age'
+"""
+
+_SHARES_SQL = """
+WITH totals AS (
+    SELECT email_domain, coalesce(sum(domain_count), 0)::BIGINT AS domain_count
+    FROM metric_docs WHERE collection = 'common_email_domains' GROUP BY email_domain
+), shares AS (
+    SELECT email_domain, domain_count,
+           domain_count / nullif(sum(domain_count) OVER (), 0)::DOUBLE AS share
+    FROM totals
+)
+"""
+DOMAIN_SHARES_SQL = _SHARES_SQL + "SELECT * FROM shares"
+
+TOP_EMAIL_DOMAINS_SQL = _SHARES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY domain_count DESC, email_domain ASC NULLS LAST) AS INTEGER)
+           AS rank, email_domain, domain_count, share
+FROM shares ORDER BY rank LIMIT 10
+"""
+
+DASHBOARD_DATASETS_SQL = _SHARES_SQL + """
+SELECT 'nationality' AS chart, nat AS label, coalesce(sum(user_count), 0)::DOUBLE AS value
+FROM metric_docs WHERE collection = 'user_count_by_nationality' GROUP BY nat
+UNION ALL
+SELECT 'domain_share', email_domain, share FROM shares
+UNION ALL
+SELECT 'average_age', 'overall',
+       sum(age_sum) FILTER (WHERE age_sum IS NOT NULL AND age_count IS NOT NULL)::DOUBLE
+         / nullif(sum(age_count) FILTER (WHERE age_sum IS NOT NULL AND age_count IS NOT NULL), 0)
+FROM metric_docs WHERE collection = 'average_age'
+UNION ALL
+SELECT 'average_age', 'first_batch', arg_min(avg_age, (written_at, doc_id))
+FROM metric_docs WHERE collection = 'average_age'
+"""
+
+PROFILE_BATCH_LOAD_SQL = PROFILE_FLATTEN_SQL
