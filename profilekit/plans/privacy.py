@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from profilekit import schema as S
 from profilekit.operators import linkage as L
 from profilekit.operators import privacy as PR
+from profilekit.plans.messages import PARSED_MESSAGES_SQL
 from profilekit.session import run_dir
 from profilekit.sources.tables import Tables
 
@@ -82,3 +84,118 @@ def message_log_erasure(spark: SparkSession, folder: str) -> DataFrame:
 
 def subject_linkage(spark: SparkSession, folder: str) -> DataFrame:
     return L.connected_emails(Tables(spark, folder).messages())
+
+
+# Reference SQL (DuckDB) over the input tables registered as views by name.
+
+_WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+
+
+def _norm_sql(expr: str) -> str:
+    return f"nullif(lower(trim({expr}, {_WS})), '')"
+
+
+# Whole-value patterns in RE2 syntax, as used by regexp_full_match.
+_RE2 = {
+    "email": r"[^@\s]+@[^@\s]+\.[^@\s]+",
+    "phone": r"[ +\-.()]*(?:[0-9][ +\-.()]*){7,}",
+    "birth_date": r"(?s)[0-9]{4}-[0-9]{2}-[0-9]{2}.*|[0-9]{2}/[0-9]{2}/[0-9]{4}",
+}
+
+
+def _match_sql(value: str) -> str:
+    return (
+        "CASE category "
+        + " ".join(f"WHEN '{c}' THEN regexp_full_match({value}, '{p}')" for c, p in _RE2.items())
+        + " END"
+    )
+
+
+PERSONAL_DATA_REGISTER_SQL = f"""
+SELECT field_path, category, personal, needed, retention_days,
+       field_path IN ({", ".join(f"'{p}'" for p in S.FLAT_LEAVES)}) AS stored,
+       field_path IN ({", ".join(f"'{p}'" for p in S.FLAT_LEAVES)}) AND personal AND NOT needed AS needless
+FROM retention_rules
+"""
+
+_CATEGORIES_SQL = "(SELECT unnest(['email', 'phone', 'birth_date']) AS category)"
+
+STORED_PERSONAL_DATA_SCAN_SQL = (
+    "WITH cols AS (SELECT unnest(["
+    + ", ".join(
+        f"{{'column_name': '{f.name}', 'v': CAST({f.name} AS VARCHAR), 'skip': {str(f.name == 'written_at').lower()}}}"
+        for f in S.STORED_PROFILE_SCHEMA.fields
+    )
+    + "], recursive := true) FROM stored_profiles)\n"
+    + f"SELECT column_name, category, count(v) AS rows, "
+    + f"count(*) FILTER (WHERE v IS NOT NULL AND NOT skip AND {_match_sql('v')}) AS matches "
+    + f"FROM cols CROSS JOIN {_CATEGORIES_SQL} GROUP BY ALL"
+)
+
+
+def _leaf_text_sql(path: str, dtype: str) -> str:
+    if dtype == "int":
+        return (
+            f"CASE WHEN json_type(j, '$.{path}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN CAST(TRY_CAST(j->>'$.{path}' AS INTEGER) AS VARCHAR) END"
+        )
+    return f"j->>'$.{path}'"
+
+
+PERSONAL_DATA_SCAN_SQL = (
+    PARSED_MESSAGES_SQL
+    + ", leaves AS (SELECT unnest(["
+    + ", ".join(
+        f"{{'field_path': '{p}', 'v': {_leaf_text_sql(p, t.simpleString())}}}" for p, t in S.PAYLOAD_LEAVES
+    )
+    + "], recursive := true) FROM flat)\n"
+    + "SELECT l.field_path, category, count(v) AS rows, "
+    + f"count(*) FILTER (WHERE v IS NOT NULL AND {_match_sql('v')}) AS matches, "
+    + "any_value(r.personal) AS declared_personal "
+    + f"FROM leaves l CROSS JOIN {_CATEGORIES_SQL} "
+    + "LEFT JOIN (SELECT field_path, personal FROM retention_rules) r ON r.field_path = l.field_path "
+    + "GROUP BY l.field_path, category"
+)
+
+_ERASABLE_SQL = f"""
+erasable AS (
+    SELECT DISTINCT {_norm_sql('email')} AS e FROM erasure_requests
+    WHERE action = 'erase' AND status <> 'rejected' AND {_norm_sql('email')} IS NOT NULL
+)
+"""
+
+PERSONAL_DATA_PURGE_SQL = f"""
+WITH {_ERASABLE_SQL}
+SELECT email,
+       CASE WHEN {_norm_sql('email')} IN (SELECT e FROM erasable) THEN 'erased'
+            WHEN written_at < TIMESTAMPTZ '{PURGE_CUTOFF}+00' THEN 'expired'
+            ELSE 'kept' END AS class
+FROM stored_profiles
+"""
+
+ERASURE_REQUEST_MATCH_SQL = PARSED_MESSAGES_SQL + f"""
+, req AS (SELECT request_id, {_norm_sql('email')} AS normalized_email FROM erasure_requests)
+SELECT request_id, normalized_email,
+       (SELECT count(*) FROM stored_profiles s WHERE {_norm_sql('s.email')} = req.normalized_email)
+           AS stored_rows,
+       (SELECT count(*) FROM flat f WHERE {_norm_sql('f.email')} = req.normalized_email)
+           AS kept_messages
+FROM req
+"""
+
+MESSAGE_LOG_ERASURE_SQL = PARSED_MESSAGES_SQL + f"""
+, {_ERASABLE_SQL}
+SELECT key, value, topic, msg_partition, msg_offset, msg_ts FROM parsed
+WHERE NOT coalesce({_norm_sql('try(decode(key))')} IN (SELECT e FROM erasable), false)
+  AND NOT coalesce({_norm_sql("j->>'$.email'")} IN (SELECT e FROM erasable), false)
+"""
+
+DOCUMENT_PERSONAL_DATA_SCAN_SQL = r"""
+WITH found AS (
+    SELECT doc_id, regexp_extract_all(text, '[A-Za-z0-9._%+\-]+@[A-Za-z0-9.\-]*\.[A-Za-z]{2,}') AS a
+    FROM documents
+)
+SELECT doc_id, len(a) AS addresses, len(list_distinct(list_transform(a, lambda x: lower(x))))
+           AS distinct_addresses
+FROM found WHERE len(a) > 0
+"""

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from profilekit import schema as S
 from profilekit.operators import parse as P
+from profilekit.plans.messages import PARSED_MESSAGES_SQL, REJECTED_MESSAGES_SQL
+from profilekit.plans.privacy import _ERASABLE_SQL, _norm_sql
+from profilekit.plans.tables import METRIC_LOG_APPEND_SQL, PROFILE_UPSERT_SQL
 from profilekit.session import run_dir
 from profilekit.sources import topic as TP
 from profilekit.sources.stores import KeyedTable, MetricLog
@@ -123,7 +126,7 @@ def stream_running_totals(spark: SparkSession, folder: str) -> DataFrame:
         "metric",
         "label",
         "n",
-        F.when(is_age, F.col("age_sum")).alias("age_sum"),
+        F.when(is_age, F.coalesce(F.col("age_sum"), F.lit(0))).alias("age_sum"),
         F.when(is_age, F.col("age_count")).alias("age_count"),
         F.when(is_age, F.try_divide(F.col("age_sum").cast("double"), F.col("age_count"))).alias("avg_age"),
     )
@@ -157,3 +160,53 @@ def stream_rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
     return SP.read_quarantine(spark, f"{out}/quarantine").select(
         "msg_partition", "msg_offset", "msg_ts", "reason", "missing_fields"
     )
+
+
+# Reference SQL (DuckDB) over the input tables registered as views by name.
+
+TOPIC_SCAN_SQL = """
+SELECT DISTINCT key, value, topic, msg_partition, msg_offset, msg_ts FROM profile_messages
+"""
+
+TOPIC_CONSUMER_AUDIT_SQL = PARSED_MESSAGES_SQL + """
+, raw_rows AS (SELECT msg_partition, count(*) AS n FROM profile_messages GROUP BY msg_partition)
+SELECT p.msg_partition, count(*) AS messages, any_value(r.n) AS rows,
+       min(msg_offset) AS min_offset, max(msg_offset) AS max_offset,
+       count(*) FILTER (WHERE j IS NULL) AS unreadable
+FROM parsed p JOIN raw_rows r ON r.msg_partition = p.msg_partition
+GROUP BY p.msg_partition
+"""
+
+TOPIC_REKEY_SQL = PARSED_MESSAGES_SQL + """
+SELECT msg_partition AS src_partition, msg_offset AS src_offset,
+       CASE WHEN json_type(j, '$.email') = 'VARCHAR' THEN encode(j->>'$.email') ELSE key END AS new_key,
+       value
+FROM parsed
+"""
+
+STREAM_RUNNING_TOTALS_SQL = PARSED_MESSAGES_SQL + """
+SELECT 'average_age' AS metric, NULL::VARCHAR AS label, count(*) AS n,
+       coalesce(sum(age), 0)::BIGINT AS age_sum, count(age) AS age_count,
+       sum(age)::BIGINT / nullif(count(age), 0)::DOUBLE AS avg_age
+FROM flat
+UNION ALL SELECT 'nationality', nat, count(*), NULL, NULL, NULL FROM flat GROUP BY nat
+UNION ALL SELECT 'email_domain', email_domain, count(*), NULL, NULL, NULL FROM flat GROUP BY email_domain
+"""
+
+STREAM_DISTINCT_PROFILES_SQL = PARSED_MESSAGES_SQL + """
+SELECT nat, count(DISTINCT email) AS profiles FROM flat GROUP BY nat
+"""
+
+SUPPRESSED_STREAM_INGEST_SQL = PARSED_MESSAGES_SQL + f"""
+, {_ERASABLE_SQL}
+, ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY email ORDER BY msg_offset DESC, msg_partition DESC) AS rn
+    FROM flat WHERE NOT coalesce({_norm_sql('email')} IN (SELECT e FROM erasable), false)
+)
+SELECT {", ".join(S.FLAT_COLUMNS)}, msg_partition, msg_offset FROM ranked WHERE rn = 1
+"""
+
+STREAM_REJECTED_MESSAGES_SQL = REJECTED_MESSAGES_SQL
+PROFILE_STREAM_TO_TABLE_SQL = PROFILE_UPSERT_SQL
+PROFILE_STREAM_FANOUT_SQL = PROFILE_UPSERT_SQL
+PROFILE_STREAM_BATCH_METRICS_SQL = METRIC_LOG_APPEND_SQL
