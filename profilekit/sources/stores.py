@@ -133,7 +133,9 @@ class MetricLog:
         """Write the long-layout rows of one or more batches, replacing those batches."""
         self.create_if_absent()
         cols = [f.name for f in self._schema.fields]
-        _overwrite_partitions(rows.select(*cols), self.path, ["collection", self.batch])
+        # Aggregate rows are few; one task per (collection, batch) writes one file each.
+        clustered = rows.select(*cols).repartition("collection", self.batch)
+        _overwrite_partitions(clustered, self.path, ["collection", self.batch])
 
     def scan(self) -> DataFrame:
         return self.spark.read.schema(self._schema).parquet(self.path)

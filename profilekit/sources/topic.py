@@ -27,9 +27,21 @@ def stream_path(path: str) -> str:
     return path
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Landed messages as a batch DataFrame, with the declared column types."""
-    return spark.read.schema(S.MESSAGE_SCHEMA).parquet(path)
+def read_messages(spark: SparkSession, path: str, *, spread: bool = True) -> DataFrame:
+    """Landed messages as a batch DataFrame, with the declared column types.
+
+    Parsing is the costly step, and Parquet splits by row group: a topic
+    landed as a few large files would be parsed by a few tasks. With
+    ``spread``, input with fewer splits than the cluster has cores is
+    redistributed round-robin first; a large topic has far more splits than
+    cores and is read as it lies.
+    """
+    df = spark.read.schema(S.MESSAGE_SCHEMA).parquet(path)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_messages_stream(
