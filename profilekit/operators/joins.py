@@ -28,33 +28,36 @@ def time_range_join(
     end: str,
     *,
     max_rows: int = BROADCAST_MAX_ROWS,
+    bucket_seconds: int = 60,
 ) -> DataFrame:
     """Events joined to the windows with ``start < ts <= end`` (start null = open).
 
     Few windows: broadcast them and filter, with no shuffle of the events.
-    Many windows: expand each window into the UTC days it touches and
-    equi-join on day, so the events shuffle once by day and each day key
-    meets only the windows overlapping it.
+    Many windows: expand each window into the time buckets it touches and
+    equi-join on bucket. Buckets tile the time axis, so the expanded side has
+    about (time span / bucket) + windows rows whatever the event volume, and
+    the events shuffle over that many keys.
     """
     cond = (F.col(start).isNull() | (F.col(ts) > F.col(start))) & (F.col(ts) <= F.col(end))
     small = bounded_broadcast(windows, max_rows)
     if small is not None:
         return events.join(small, cond)
+
+    def bucket(c: Column) -> Column:
+        return F.floor(F.unix_micros(c) / F.lit(bucket_seconds * 1_000_000)).cast("long")
+
     first = events.agg(F.min(ts).alias("_first"))
-    days = (
+    # One-row side: the earliest event time bounds the open first window.
+    expanded = (
         windows.crossJoin(F.broadcast(first))
         .withColumn(
-            "_day",
-            F.explode(
-                F.sequence(
-                    F.to_date(F.coalesce(F.col(start), F.col("_first"))), F.to_date(F.col(end))
-                )
-            ),
+            "_bucket",
+            F.explode(F.sequence(bucket(F.coalesce(F.col(start), F.col("_first"))), bucket(F.col(end)))),
         )
         .drop("_first")
     )
-    keyed = events.withColumn("_day", F.to_date(F.col(ts)))
-    return keyed.join(days, on="_day").filter(cond).drop("_day")
+    keyed = events.withColumn("_bucket", bucket(F.col(ts)))
+    return keyed.join(expanded, on="_bucket").filter(cond).drop("_bucket")
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from profilekit import schema as S
+from profilekit.session import shared_dir
 
 TABLE_COLUMNS = [*S.FLAT_COLUMNS, "msg_partition", "msg_offset"]
 ORDER = ("msg_offset", "msg_partition")
@@ -95,36 +96,83 @@ def reconcile_tables(
     )
 
 
-def profile_versions(flat: DataFrame) -> DataFrame:
+def profile_versions(flat: DataFrame, segments: int | None = None) -> DataFrame:
     """Change history per email: a new version whenever the profile values change.
 
     Messages of one email are ordered by (msg_offset, msg_partition). A
     message opens a version when it is the email's first or any of the 11
     non-email columns differs from the previous message (null equals null).
+
+    No step holds all messages of one email in one task, so an email with a
+    large share of the topic is split like any other:
+
+    1. rows are range-partitioned on (email, offset) into ``segments``; an
+       email with many messages spans several segments. The segmentation is
+       checkpointed so every later step sees the same one;
+    2. inside each (email, segment) a message is compared with its
+       predecessor; the first message of a segment is compared, instead,
+       with the last message of the email's previous segment, taken from a
+       summary with one row per (email, segment);
+    3. the version number is the count of version starts in earlier
+       segments plus the running count inside the segment;
+    4. versions are aggregated by (email, version) with a partial step, and
+       each version finds its successor by a join on (email, version + 1).
     """
+    spark = flat.sparkSession
+    shared_dir(spark)
     values = S.PROFILE_VALUE_COLUMNS
-    rows = flat.select("email", "msg_offset", "msg_partition", "msg_ts", *values)
-    w = Window.partitionBy("email").orderBy("msg_offset", "msg_partition")
-    prev = F.lag(F.struct(*values)).over(w)
-    cur = F.struct(*values)
-    opens = F.when(F.row_number().over(w) == 1, True).otherwise(~cur.eqNullSafe(prev))
-    marked = rows.withColumn("_opens", opens.cast("int"))
-    numbered = marked.withColumn(
-        "version",
-        F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"),
+    order = ["msg_offset", "msg_partition"]
+    n = segments or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = flat.select("email", *order, "msg_ts", F.struct(*values).alias("v"))
+    segmented = (
+        rows.repartitionByRange(n, "email", *order)
+        .withColumn("seg", F.spark_partition_id())
+        .checkpoint()
+    )
+    w = Window.partitionBy("email", "seg").orderBy(*order)
+    prev = F.lag("v").over(w)
+    # The first row of a segment is settled below, against the previous segment.
+    changed = F.when(prev.isNull(), 0).otherwise((~F.col("v").eqNullSafe(prev)).cast("int"))
+    local = segmented.withColumn("_changed", changed).withColumn(
+        "_inner", F.sum("_changed").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    key = F.struct(*order)
+    bounds = local.groupBy("email", "seg").agg(
+        F.min_by("v", key).alias("_first_v"),
+        F.max_by("v", key).alias("_last_v"),
+        F.sum("_changed").alias("_inner_starts"),
+    )
+    # One row per (email, segment): an email spans at most ``segments`` rows here.
+    wb = Window.partitionBy("email").orderBy("seg")
+    prev_last = F.lag("_last_v").over(wb)
+    first_opens = F.when(prev_last.isNull(), 1).otherwise(
+        (~F.col("_first_v").eqNullSafe(prev_last)).cast("int")
+    )
+    bounds = bounds.withColumn("_first_opens", first_opens).withColumn(
+        "_starts", F.col("_first_opens") + F.col("_inner_starts")
+    )
+    bounds = bounds.withColumn(
+        "_base",
+        F.coalesce(F.sum("_starts").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).select("email", "seg", "_first_opens", "_base")
+    numbered = local.join(bounds, ["email", "seg"]).withColumn(
+        "version", (F.col("_base") + F.col("_first_opens") + F.col("_inner")).cast("int")
     )
-    first = F.struct("msg_offset", "msg_partition")
     versions = numbered.groupBy("email", "version").agg(
-        F.min_by(F.struct("msg_offset", "msg_ts", *values), first).alias("v"),
+        F.min_by(F.struct("msg_offset", "msg_ts", "v"), key).alias("f"),
         F.count(F.lit(1)).alias("messages"),
     )
-    wv = Window.partitionBy("email").orderBy("version")
-    return versions.select(
+    successors = versions.select(
+        "email",
+        (F.col("version") - 1).alias("version"),
+        F.col("f.msg_offset").alias("next_offset"),
+    )
+    return versions.join(successors, ["email", "version"], "left").select(
         "email",
         "version",
-        F.col("v.msg_offset").alias("first_offset"),
-        F.col("v.msg_ts").alias("first_ts"),
-        F.lead(F.col("v.msg_offset")).over(wv).alias("next_offset"),
+        F.col("f.msg_offset").alias("first_offset"),
+        F.col("f.msg_ts").alias("first_ts"),
+        "next_offset",
         "messages",
-        *[F.col(f"v.{c}").alias(c) for c in values],
+        *[F.col(f"f.v.{c}").alias(c) for c in values],
     )

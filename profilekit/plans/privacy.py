@@ -60,18 +60,19 @@ def personal_data_purge(spark: SparkSession, folder: str, cutoff: str = PURGE_CU
 def message_log_erasure(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the landed topic without any message of an erased subject.
 
-    Writes the remaining messages and the removed count per subject email,
-    and returns the rewritten topic.
+    One job writes every distinct message into ``erased=false`` (the
+    rewritten topic) or ``erased=true``; the removed count per subject email
+    is then taken from the small erased part.
     """
     t = Tables(spark, folder)
     out = run_dir(spark, "message_log_erasure")
     flagged = PR.erased_subject_flags(t.messages(), t.erasure_requests())
     cols = ["key", "value", "topic", "msg_partition", "msg_offset", "msg_ts"]
-    positions = flagged.select(*cols, "erased", "subject").distinct()
-    positions.write.mode("overwrite").partitionBy("erased").parquet(f"{out}/flagged")
-    written = spark.read.schema(positions.schema).parquet(f"{out}/flagged")
-    remaining = written.filter(~F.col("erased")).select(*cols)
-    remaining.write.mode("overwrite").parquet(f"{out}/topic")
+    positions = flagged.select(
+        *cols, "erased", F.when(F.col("erased"), F.col("subject")).alias("subject")
+    ).distinct()
+    positions.write.mode("overwrite").partitionBy("erased").parquet(f"{out}/topic")
+    written = spark.read.schema(positions.schema).parquet(f"{out}/topic")
     (
         written.filter(F.col("erased"))
         .groupBy("subject")
@@ -79,7 +80,7 @@ def message_log_erasure(spark: SparkSession, folder: str) -> DataFrame:
         .write.mode("overwrite")
         .parquet(f"{out}/removed_counts")
     )
-    return spark.read.schema(remaining.schema).parquet(f"{out}/topic")
+    return written.filter(~F.col("erased")).select(*cols)
 
 
 def subject_linkage(spark: SparkSession, folder: str) -> DataFrame:

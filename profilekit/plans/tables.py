@@ -137,41 +137,36 @@ def dashboard_datasets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_batch_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate and flatten the whole topic once; write profile rows and quarantine rejects.
+    """Validate and flatten the whole topic in one pass; write profile rows and quarantine rejects.
 
-    The classified messages are persisted (memory, spilling to disk) so the
-    topic is read and parsed once for both outputs and the counts.
+    One job reads and parses the topic and writes both outputs, as the two
+    ``status`` partitions of one folder: ``status=profile`` holds the flat
+    rows, ``status=quarantine`` the rejects with their raw key and value and
+    reason. The counts read, kept and rejected come from the written files.
     """
     out = run_dir(spark, "profile_batch_load")
     messages = Tables(spark, folder).messages()
+    kept = F.col("kept")
     classified = (
         P.classified_messages(messages, S.FLAT_LEAVES)
         .select(
+            F.when(kept, F.lit("profile")).otherwise(F.lit("quarantine")).alias("status"),
+            "msg_partition", "msg_offset", "msg_ts",
+            *[F.when(kept, P.flat_column(c)).alias(c) for c in S.FLAT_COLUMNS],
             # Raw bytes are only kept for rejects, which go to quarantine as they arrived.
-            F.when(~F.col("kept"), F.col("key")).alias("key"),
-            F.when(~F.col("kept"), F.col("value")).alias("value"),
-            "topic", "msg_partition", "msg_offset", "msg_ts", "kept", "reason",
-            "missing_fields", *[P.flat_column(c) for c in S.FLAT_COLUMNS],
+            F.when(~kept, F.col("key")).alias("key"),
+            F.when(~kept, F.col("value")).alias("value"),
+            "topic", "reason", "missing_fields",
         )
         .distinct()
-        .persist()
     )
-    try:
-        kept = classified.filter("kept").select("msg_partition", "msg_offset", "msg_ts", *S.FLAT_COLUMNS)
-        kept.write.mode("overwrite").parquet(f"{out}/profiles")
-        rejects = classified.filter(~F.col("kept")).select(
-            "key", "value", "topic", "msg_partition", "msg_offset", "msg_ts", "reason", "missing_fields"
-        )
-        rejects.write.mode("overwrite").parquet(f"{out}/quarantine")
-        counts = classified.agg(
-            F.count(F.lit(1)).alias("read"),
-            F.count_if("kept").alias("kept"),
-            F.count_if(~F.col("kept")).alias("rejected"),
-        )
-        counts.write.mode("overwrite").json(f"{out}/counts")
-    finally:
-        classified.unpersist()
-    return spark.read.schema(kept.schema).parquet(f"{out}/profiles")
+    classified.write.mode("overwrite").partitionBy("status").parquet(f"{out}/load")
+    written = spark.read.schema(classified.schema).parquet(f"{out}/load")
+    counts = written.groupBy("status").agg(F.count(F.lit(1)).alias("messages"))
+    counts.write.mode("overwrite").json(f"{out}/counts")
+    return written.filter(F.col("status") == "profile").select(
+        "msg_partition", "msg_offset", "msg_ts", *S.FLAT_COLUMNS
+    )
 
 
 # Reference SQL (DuckDB) over the input tables registered as views by name.

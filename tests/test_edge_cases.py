@@ -190,3 +190,30 @@ def test_normalized_email(spark):
     df = spark.createDataFrame([("  A@B.Test ",), ("",), ("   ",), (None,)], "e string")
     got = [r[0] for r in df.select(C.normalized_email("e")).collect()]
     assert got == ["a@b.test", None, None, None]
+
+
+def test_versions_across_many_segments(spark):
+    """One email with changes on and off segment boundaries, split into many segments."""
+    values = ["a", "a", "b", "b", "b", None, None, "a", "a", "c"]
+    rows = []
+    for i, city in enumerate(values):
+        rows.append(("hot@x.test", 10 * i, 0, dt.datetime(2026, 3, 1) + dt.timedelta(hours=i), city))
+    rows.append(("cold@x.test", 5, 1, dt.datetime(2026, 3, 2), "z"))
+    schema = "email string, msg_offset bigint, msg_partition int, msg_ts timestamp, city string"
+    flat = spark.createDataFrame(rows, schema)
+    for c in S.PROFILE_VALUE_COLUMNS:
+        if c != "city":
+            flat = flat.withColumn(c, F.lit(None).cast("int" if c in ("age", "postcode") else "string"))
+    for segments in (1, 3, 7, 12):
+        got = {
+            (r["email"], r["version"]): (r["first_offset"], r["next_offset"], r["messages"], r["city"])
+            for r in PT.profile_versions(flat, segments).collect()
+        }
+        assert got == {
+            ("hot@x.test", 1): (0, 20, 2, "a"),
+            ("hot@x.test", 2): (20, 50, 3, "b"),
+            ("hot@x.test", 3): (50, 70, 2, None),
+            ("hot@x.test", 4): (70, 90, 2, "a"),
+            ("hot@x.test", 5): (90, None, 1, "c"),
+            ("cold@x.test", 1): (5, None, 1, "z"),
+        }, segments

@@ -152,3 +152,29 @@ def test_metric_log_reconcile_statuses(spark, sf_small):
             assert r["expected_n"] is None
     keys = [(r["batch"], r["collection"], r["label"]) for r in rows]
     assert len(keys) == len(set(keys))
+
+
+def test_time_range_join_fallback_equals_broadcast(spark):
+    import datetime as dt
+
+    from profilekit.operators.joins import time_range_join
+
+    base = dt.datetime(2026, 3, 1)
+    events = spark.createDataFrame(
+        [(i, base + dt.timedelta(minutes=37 * i)) for i in range(300)], "id int, ts timestamp"
+    )
+    windows = spark.createDataFrame(
+        [
+            ("w0", None, base + dt.timedelta(hours=20)),
+            ("w1", base + dt.timedelta(hours=20), base + dt.timedelta(hours=75)),
+            ("w2", base + dt.timedelta(hours=75), base + dt.timedelta(hours=190)),
+        ],
+        "w string, start timestamp, stop timestamp",
+    )
+    small = time_range_join(events, windows, "ts", "start", "stop")
+    large = time_range_join(events, windows, "ts", "start", "stop", max_rows=1)
+    def pick(df):
+        return sorted((r["id"], r["w"]) for r in df.collect())
+
+    assert pick(small) == pick(large)
+    assert len(pick(small)) == sum(1 for i in range(300) if 37 * i <= 190 * 60)
