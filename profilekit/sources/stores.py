@@ -161,29 +161,36 @@ class MetricLog:
 def metric_rows(flat: DataFrame, by: Sequence[str] = ("batch_day",)) -> DataFrame:
     """The three per-batch aggregates of flat rows, in the long log layout.
 
-    One pass over the rows: a single aggregate by (batch keys, nat, domain)
-    feeds all three collections, so the input is read and shuffled once.
+    One aggregate with three grouping sets - (batch), (batch, nat) and
+    (batch, domain) - so the rows are read, parsed and shuffled once for all
+    three collections, with a partial step before the shuffle.
     """
     keys = list(by)
-    cube = flat.groupBy(*keys, "nat", email_domain("email").alias("email_domain")).agg(
+    rows = flat.select(*keys, "nat", email_domain("email").alias("email_domain"), "age")
+    sets = [keys, [*keys, "nat"], [*keys, "email_domain"]]
+    agg = rows.groupingSets(sets, *keys, "nat", "email_domain").agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum("age"), F.lit(0)).cast("long").alias("age_sum"),
         F.count("age").alias("age_count"),
+        F.grouping_id().alias("_gid"),
     )
-    null_long = F.lit(None).cast("long")
-    null_double = F.lit(None).cast("double")
-    avg = cube.groupBy(*keys).agg(
-        F.sum("n").alias("n"), F.sum("age_sum").alias("age_sum"), F.sum("age_count").alias("age_count")
-    ).select(
-        F.lit(S.AVERAGE_AGE).alias("collection"), *keys, F.lit(None).cast("string").alias("label"),
-        "n", "age_sum", "age_count", ratio("age_sum", "age_count").alias("avg_age"),
+    # grouping_id bits: nat is the higher bit, email_domain the lower; a set bit is "not grouped".
+    is_avg = F.col("_gid") == 3
+    is_nat = F.col("_gid") == 1
+    collection = (
+        F.when(is_avg, F.lit(S.AVERAGE_AGE))
+        .when(is_nat, F.lit(S.NATIONALITY_COUNTS))
+        .otherwise(F.lit(S.DOMAIN_COUNTS))
     )
-    nat = cube.groupBy(*keys, "nat").agg(F.sum("n").alias("n")).select(
-        F.lit(S.NATIONALITY_COUNTS).alias("collection"), *keys, F.col("nat").alias("label"),
-        "n", null_long.alias("age_sum"), null_long.alias("age_count"), null_double.alias("avg_age"),
+    label = F.when(is_avg, F.lit(None).cast("string")).when(is_nat, F.col("nat")).otherwise(
+        F.col("email_domain")
     )
-    dom = cube.groupBy(*keys, "email_domain").agg(F.sum("n").alias("n")).select(
-        F.lit(S.DOMAIN_COUNTS).alias("collection"), *keys, F.col("email_domain").alias("label"),
-        "n", null_long.alias("age_sum"), null_long.alias("age_count"), null_double.alias("avg_age"),
+    return agg.select(
+        collection.alias("collection"),
+        *keys,
+        label.alias("label"),
+        "n",
+        F.when(is_avg, F.col("age_sum")).alias("age_sum"),
+        F.when(is_avg, F.col("age_count")).alias("age_count"),
+        F.when(is_avg, ratio("age_sum", "age_count")).alias("avg_age"),
     )
-    return avg.unionByName(nat).unionByName(dom)
