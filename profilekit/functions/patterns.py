@@ -25,6 +25,20 @@ CATEGORIES = list(PERSONAL_PATTERNS)
 EMAIL_IN_TEXT = r"[A-Za-z0-9._%+\-]+@[A-Za-z0-9.\-]*\.[A-Za-z]{2,}"
 
 
+def _guard(value: Column, category: str) -> Column:
+    """A cheap necessary condition checked before the regular expression."""
+    if category == "email":
+        return F.instr(value, "@") > 0
+    if category == "phone":
+        return F.length(value) >= 7
+    first = F.substring(value, 1, 1)
+    return (F.length(value) >= 10) & (first >= F.lit("0")) & (first <= F.lit("9"))
+
+
 def matches(value: Column, category: str) -> Column:
-    """True when the whole value fits the category's pattern."""
-    return value.rlike(PERSONAL_PATTERNS[category])
+    """True when the whole value fits the category's pattern.
+
+    A cheap test runs first (``AND`` stops at the first false operand), so
+    most values never reach the regular expression.
+    """
+    return _guard(value, category) & value.rlike(PERSONAL_PATTERNS[category])

@@ -85,16 +85,22 @@ def personal_data_scan(messages: DataFrame, rules: DataFrame) -> DataFrame:
             bits.append(value.isNotNull() & matches(value, cat))
     words = []
     for w in range(0, len(bits), 63):
-        word = F.lit(0).cast("long")
-        for i, b in enumerate(bits[w : w + 63]):
-            word = word + F.when(b, F.lit(1 << i).cast("long")).otherwise(F.lit(0).cast("long"))
-        words.append(word.alias(f"w{w // 63}"))
+        terms = [
+            F.when(b, F.lit(1 << i).cast("long")).otherwise(F.lit(0).cast("long"))
+            for i, b in enumerate(bits[w : w + 63])
+        ]
+        while len(terms) > 1:  # a balanced OR tree keeps the expression shallow
+            terms = [
+                terms[i].bitwiseOR(terms[i + 1]) if i + 1 < len(terms) else terms[i]
+                for i in range(0, len(terms), 2)
+            ]
+        words.append(terms[0].alias(f"w{w // 63}"))
     flags = parsed.select(*S.POSITION, *words).distinct()
     aggs = []
     for j in range(len(bits)):
         word, bit = divmod(j, 63)
         aggs.append(
-            F.sum(F.shiftright(F.col(f"w{word}"), bit).bitwiseAND(F.lit(1))).alias(f"b{j}")
+            F.count_if(F.col(f"w{word}").bitwiseAND(F.lit(1 << bit).cast("long")) != 0).alias(f"b{j}")
         )
     totals = flags.agg(*aggs)
     entries = []
