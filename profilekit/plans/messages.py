@@ -27,6 +27,32 @@ def payload_decode(spark: SparkSession, folder: str) -> DataFrame:
     return P.decoded_payloads(_messages(spark, folder))
 
 
+def profile_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct message with its payload parsed against the declared schema.
+
+    ``data`` is the nested profile, or null when the payload is not valid
+    UTF-8 holding exactly one JSON object; a mistyped leaf is null, the rest
+    of the profile stays.
+    """
+    parsed = P.parse_payloads(_messages(spark, folder), None, keep_required=False)
+    return (
+        parsed.select("topic", "msg_partition", "msg_offset", "msg_ts", F.col(P.DOC).alias("data"))
+        .distinct()
+        .drop("topic")
+    )
+
+
+def profile_expand(spark: SparkSession, folder: str) -> DataFrame:
+    """The 12 top-level payload fields as columns, for every message holding a profile object."""
+    parsed = P.parse_payloads(_messages(spark, folder), None, keep_required=False)
+    return (
+        parsed.filter(F.col(P.DOC).isNotNull())
+        .select("topic", "msg_partition", "msg_offset", "msg_ts", *[P.field(f).alias(f) for f in S.TOP_LEVEL_FIELDS])
+        .distinct()
+        .drop("topic")
+    )
+
+
 def profile_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Positions of the kept messages: every required top-level field present."""
     return P.kept_messages(_messages(spark, folder))

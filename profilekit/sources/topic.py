@@ -37,11 +37,14 @@ def read_messages(spark: SparkSession, path: str, *, spread: bool = True) -> Dat
     cores and is read as it lies.
     """
     df = spark.read.schema(S.MESSAGE_SCHEMA).parquet(path)
-    if spread:
+    if not spread:
+        return df
+    try:
         cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without access to the cluster context read as is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_messages_stream(

@@ -178,3 +178,16 @@ def test_time_range_join_fallback_equals_broadcast(spark):
 
     assert pick(small) == pick(large)
     assert len(pick(small)) == sum(1 for i in range(300) if 37 * i <= 190 * 60)
+
+
+def test_parse_and_expand_agree_with_filter(spark, odd):
+    from profilekit import schema as S
+
+    parsed = M.profile_parse(spark, odd)
+    expanded = M.profile_expand(spark, odd)
+    kept = M.profile_filter(spark, odd)
+    assert parsed.count() == spark.read.parquet(f"{odd}/profile_messages.parquet").select(
+        "topic", "msg_partition", "msg_offset").distinct().count()
+    assert expanded.count() == parsed.filter("data IS NOT NULL").count()
+    cond = " AND ".join(f"{f} IS NOT NULL" for f in S.REQUIRED_FIELDS)
+    assert expanded.filter(cond).count() == kept.count()
