@@ -3,9 +3,10 @@
 Emails are nodes; a login id, phone or cell number shared by two emails
 links them. Groups are the connected components of the bipartite graph
 email - identifier, found by min-label propagation: each round an
-identifier takes the smallest label of its emails, and each email the
-smallest label of its identifiers. Rounds stop when no label changes; the
-final label is the smallest email of the group.
+identifier takes the smallest label of its emails, each email the smallest
+label of its identifiers, and then the label of that label (pointer
+jumping, so long chains shrink by half per round). Rounds stop when no
+label changes; the final label is the smallest email of the group.
 
 Every round is two joins and two grouped minimums, each with a map-side
 partial step, so an identifier shared by very many emails (or an email with
@@ -66,12 +67,25 @@ def connected_emails(
             .groupBy("email")
             .agg(F.min("label").alias("offer"))
         )
+        proposed = labels.join(offered, "email", "left").select(
+            "email",
+            "label",
+            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("_new"),
+        )
+        # Pointer jumping: an email also takes its new label's own new label,
+        # which halves long chains each round.
+        parents = proposed.select(F.col("email").alias("_parent"), F.col("_new").alias("_grand"))
         updated = (
-            labels.join(offered, "email", "left")
+            proposed.join(parents, proposed["_new"] == parents["_parent"], "left")
+            .select(
+                "email",
+                F.least(F.col("_new"), F.coalesce(F.col("_grand"), F.col("_new"))).alias("_next"),
+                "label",
+            )
             .select(
                 "email",
-                F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                (F.col("offer") < F.col("label")).alias("_changed"),
+                F.col("_next").alias("label"),
+                (F.col("_next") < F.col("label")).alias("_changed"),
             )
             .checkpoint()
         )

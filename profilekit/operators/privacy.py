@@ -204,20 +204,35 @@ def erasure_request_match(
 
 
 def erased_subject_flags(messages: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each message with ``erased``: its key or payload email is an erasable email."""
-    parsed = P.parse_payloads(
-        messages, ["email"], carry=S.MESSAGE_SCHEMA.fieldNames(), keep_required=False
+    """Each message with ``erased`` (its key or payload email is erasable) and,
+    for erased ones, the matching normalised ``subject`` email.
+
+    Matching runs on narrow rows (position and candidate email); only the
+    matched positions, a small set, are joined back to the full messages.
+    """
+    cols = S.MESSAGE_SCHEMA.fieldNames()
+    parsed = P.parse_payloads(messages, ["email"], carry=cols, keep_required=False)
+    key_text = F.when(F.is_valid_utf8(F.col("key").cast("string")), F.col("key").cast("string"))
+    candidates = parsed.select(
+        *S.POSITION,
+        F.explode(
+            F.array_compact(
+                F.array(C.normalized_email(key_text), C.normalized_email(P.field("email")))
+            )
+        ).alias("norm_email"),
     )
     erasable = erasable_emails(requests)
-    key_text = F.when(F.is_valid_utf8(F.col("key").cast("string")), F.col("key").cast("string"))
-    by_key = _flag_erasable(parsed, C.normalized_email(key_text), "_by_key", erasable)
-    by_email = _flag_erasable(by_key, C.normalized_email(P.field("email")), "_by_email", erasable)
-    return by_email.select(
-        *S.MESSAGE_SCHEMA.fieldNames(),
-        (F.col("_by_key") | F.col("_by_email")).alias("erased"),
-        F.coalesce(C.normalized_email(P.field("email")), C.normalized_email(key_text)).alias(
-            "subject"
-        ),
+    side = bounded_broadcast(erasable)
+    hits = (
+        candidates.join(side if side is not None else erasable, "norm_email", "left_semi")
+        .groupBy(*S.POSITION)
+        .agg(F.min("norm_email").alias("subject"))
+        .withColumn("erased", F.lit(True))
+    )
+    hit_side = bounded_broadcast(hits)
+    flagged = parsed.select(*cols).join(hit_side if hit_side is not None else hits, S.POSITION, "left")
+    return flagged.select(
+        *cols, F.coalesce(F.col("erased"), F.lit(False)).alias("erased"), "subject"
     )
 
 

@@ -217,3 +217,21 @@ def test_versions_across_many_segments(spark):
             ("hot@x.test", 5): (90, None, 1, "c"),
             ("cold@x.test", 1): (5, None, 1, "z"),
         }, segments
+
+
+def test_linkage_follows_long_chains(spark):
+    """Email i shares a phone with email i+1 (even i) or a cell (odd i): one group of 50."""
+    from profilekit.operators.linkage import connected_emails
+
+    rows = []
+    for i in range(50):
+        phone = f"p{i // 2}" if i % 2 == 0 else f"p{(i - 1) // 2}"
+        cell = f"c{(i + 1) // 2}" if i % 2 == 0 else f"c{(i + 1) // 2}"
+        payload = variant(email=f"e{i:02d}@x.test", phone=phone, cell=cell, login__uuid=f"u{i}")
+        rows.append((b"k", payload, "user_profiles", 0, i, dt.datetime(2026, 3, 1)))
+    rows.append((b"k", variant(email="alone@y.test", phone="solo", cell="solo2", login__uuid="solo3"),
+                 "user_profiles", 1, 0, dt.datetime(2026, 3, 1)))
+    out = {r["email"]: (r["subject"], r["emails"]) for r in connected_emails(
+        spark.createDataFrame(rows, S.MESSAGE_SCHEMA)).collect()}
+    assert out["alone@y.test"] == ("alone@y.test", 1)
+    assert all(out[f"e{i:02d}@x.test"] == ("e00@x.test", 50) for i in range(50))
