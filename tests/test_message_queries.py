@@ -40,3 +40,20 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+def test_duplicates_exact_when_fingerprints_collide(spark, odd, monkeypatch):
+    """Force every payload of a partition into one fingerprint group."""
+    from pyspark.sql import functions as F
+
+    from profilekit.operators import duplicates as D
+
+    original = D._with_fingerprint
+
+    def colliding(messages):
+        return original(messages).withColumns(
+            {"_kh": F.lit(0).cast("long"), "_vh": F.lit(0).cast("long"), "_kl": F.lit(0), "_vl": F.lit(0)}
+        )
+
+    monkeypatch.setattr(D, "_with_fingerprint", colliding)
+    assert_same(M.message_duplicates(spark, odd), duck(odd), M.MESSAGE_DUPLICATES_SQL)
