@@ -79,6 +79,10 @@ def completed_years(born: Column | str, as_of: Column | str) -> Column:
     return F.floor(diff / F.lit(10000)).cast("int")
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
 def utc_day(ts: Column | str) -> Column:
-    """UTC calendar date of a timestamp (the session zone is pinned to UTC)."""
-    return F.to_date(_col(ts))
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
+

@@ -35,7 +35,11 @@ def upsert_table(flat: DataFrame) -> DataFrame:
 
 
 def table_as_of(flat: DataFrame, as_of: str | Column) -> DataFrame:
-    """The table as it stood at ``as_of``: only messages with msg_ts before it count."""
+    """The table as it stood at ``as_of``: only messages with msg_ts before it count.
+
+    A text ``as_of`` should carry its zone (``2026-03-15T00:00:00Z``); without
+    one it is read in the session time zone.
+    """
     cutoff = F.lit(as_of).cast("timestamp") if isinstance(as_of, str) else as_of
     return upsert_table(flat.filter(F.col("msg_ts") < cutoff))
 

@@ -13,7 +13,7 @@ from profilekit.session import run_dir
 from profilekit.sources.tables import Tables
 
 # Stored rows last written before this moment have outlived their retention.
-PURGE_CUTOFF = "2026-03-08 00:00:00"
+PURGE_CUTOFF = "2026-03-08T00:00:00Z"
 
 
 def personal_data_register(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,7 +169,7 @@ PERSONAL_DATA_PURGE_SQL = f"""
 WITH {_ERASABLE_SQL}
 SELECT email,
        CASE WHEN {_norm_sql('email')} IN (SELECT e FROM erasable) THEN 'erased'
-            WHEN written_at < TIMESTAMPTZ '{PURGE_CUTOFF}+00' THEN 'expired'
+            WHEN written_at < TIMESTAMPTZ '{PURGE_CUTOFF}' THEN 'expired'
             ELSE 'kept' END AS class
 FROM stored_profiles
 """

@@ -17,7 +17,7 @@ from profilekit.sources.stores import KeyedTable, MetricLog, metric_rows
 from profilekit.sources.tables import Tables
 
 # Moment of the point-in-time view of the profile table.
-AS_OF = "2026-03-15 00:00:00"
+AS_OF = "2026-03-15T00:00:00Z"
 
 
 def _latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,7 +188,7 @@ PROFILE_UPSERT_SQL = UPSERT_TABLE_SQL + "SELECT * FROM upserted"
 PROFILE_TABLE_AS_OF_SQL = PARSED_MESSAGES_SQL + f"""
 , ranked AS (
     SELECT *, row_number() OVER (PARTITION BY email ORDER BY msg_offset DESC, msg_partition DESC) AS rn
-    FROM flat WHERE msg_ts < TIMESTAMPTZ '{AS_OF}+00'
+    FROM flat WHERE msg_ts < TIMESTAMPTZ '{AS_OF}'
 )
 SELECT {_FLAT}, msg_partition, msg_offset FROM ranked WHERE rn = 1
 """
