@@ -64,3 +64,46 @@ def test_many_micro_batches_give_the_same_result(spark, split_topic, odd, name,
         tables.Tables, "messages_stream", lambda self, max_files_per_trigger=None: original(self, 2)
     )
     assert_same(job(spark, split_topic), duck(odd), sql)
+
+
+def test_running_state_survives_restart(spark, split_topic, odd):
+    """Run on the first half of the day files, stop, land the rest, resume from the checkpoint."""
+    import os
+    import shutil
+
+    from profilekit.sources.topic import read_messages_stream
+    from profilekit.streaming import pipeline as SP
+
+    files = sorted(
+        (os.path.getmtime(p), p)
+        for p in (os.path.join(split_topic, "profile_messages.parquet", f)
+                  for f in os.listdir(os.path.join(split_topic, "profile_messages.parquet")))
+        if p.endswith(".parquet")
+    )
+    out = run_dir(spark, "restart-test")
+    landing = os.path.join(out, "landing")
+    os.makedirs(landing)
+    half = len(files) // 2
+
+    def land(batch):
+        for _, p in batch:
+            shutil.copy(p, landing)
+
+    def run_all():
+        stream = read_messages_stream(spark, landing, max_files_per_trigger=3)
+        SP.run(SP.start_running_totals(stream, f"{out}/totals", f"{out}/ck_totals"))
+        stream = read_messages_stream(spark, landing, max_files_per_trigger=3)
+        SP.run(SP.start_distinct_profiles(stream, f"{out}/profiles", f"{out}/ck_profiles"))
+
+    land(files[:half])
+    run_all()
+    land(files[half:])
+    run_all()
+
+    con = duck(odd)
+    totals = SP.RunningTable(spark, f"{out}/totals", ["metric", "label"], SP.RUNNING_TOTALS_SCHEMA).read()
+    got = {(r["metric"], r["label"]): r["n"] for r in totals.collect()}
+    want = {(r[0], r[1]): r[2] for r in con.execute(ST.STREAM_RUNNING_TOTALS_SQL).fetchall()}
+    assert got == want
+    profiles = SP.RunningTable(spark, f"{out}/profiles", ["nat"], SP.DISTINCT_PROFILES_SCHEMA).read()
+    assert_same(profiles, con, ST.STREAM_DISTINCT_PROFILES_SQL)
