@@ -92,7 +92,7 @@ def subject_linkage(spark: SparkSession, folder: str) -> DataFrame:
 _WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
 
 
-def _norm_sql(expr: str) -> str:
+def normalized_email_sql(expr: str) -> str:
     return f"nullif(lower(trim({expr}, {_WS})), '')"
 
 
@@ -158,37 +158,37 @@ PERSONAL_DATA_SCAN_SQL = (
     + "GROUP BY l.field_path, category"
 )
 
-_ERASABLE_SQL = f"""
+ERASABLE_EMAILS_CTE = f"""
 erasable AS (
-    SELECT DISTINCT {_norm_sql('email')} AS e FROM erasure_requests
-    WHERE action = 'erase' AND status <> 'rejected' AND {_norm_sql('email')} IS NOT NULL
+    SELECT DISTINCT {normalized_email_sql('email')} AS e FROM erasure_requests
+    WHERE action = 'erase' AND status <> 'rejected' AND {normalized_email_sql('email')} IS NOT NULL
 )
 """
 
 PERSONAL_DATA_PURGE_SQL = f"""
-WITH {_ERASABLE_SQL}
+WITH {ERASABLE_EMAILS_CTE}
 SELECT email,
-       CASE WHEN {_norm_sql('email')} IN (SELECT e FROM erasable) THEN 'erased'
+       CASE WHEN {normalized_email_sql('email')} IN (SELECT e FROM erasable) THEN 'erased'
             WHEN written_at < TIMESTAMPTZ '{PURGE_CUTOFF}' THEN 'expired'
             ELSE 'kept' END AS class
 FROM stored_profiles
 """
 
 ERASURE_REQUEST_MATCH_SQL = PARSED_MESSAGES_SQL + f"""
-, req AS (SELECT request_id, {_norm_sql('email')} AS normalized_email FROM erasure_requests)
+, req AS (SELECT request_id, {normalized_email_sql('email')} AS normalized_email FROM erasure_requests)
 SELECT request_id, normalized_email,
-       (SELECT count(*) FROM stored_profiles s WHERE {_norm_sql('s.email')} = req.normalized_email)
+       (SELECT count(*) FROM stored_profiles s WHERE {normalized_email_sql('s.email')} = req.normalized_email)
            AS stored_rows,
-       (SELECT count(*) FROM flat f WHERE {_norm_sql('f.email')} = req.normalized_email)
+       (SELECT count(*) FROM flat f WHERE {normalized_email_sql('f.email')} = req.normalized_email)
            AS kept_messages
 FROM req
 """
 
 MESSAGE_LOG_ERASURE_SQL = PARSED_MESSAGES_SQL + f"""
-, {_ERASABLE_SQL}
+, {ERASABLE_EMAILS_CTE}
 SELECT key, value, topic, msg_partition, msg_offset, msg_ts FROM parsed
-WHERE NOT coalesce({_norm_sql('try(decode(key))')} IN (SELECT e FROM erasable), false)
-  AND NOT coalesce({_norm_sql("j->>'$.email'")} IN (SELECT e FROM erasable), false)
+WHERE NOT coalesce({normalized_email_sql('try(decode(key))')} IN (SELECT e FROM erasable), false)
+  AND NOT coalesce({normalized_email_sql("j->>'$.email'")} IN (SELECT e FROM erasable), false)
 """
 
 DOCUMENT_PERSONAL_DATA_SCAN_SQL = r"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from profilekit import schema as S
 from profilekit.operators import parse as P
 from profilekit.plans.messages import PARSED_MESSAGES_SQL, REJECTED_MESSAGES_SQL
-from profilekit.plans.privacy import _ERASABLE_SQL, _norm_sql
+from profilekit.plans.privacy import ERASABLE_EMAILS_CTE, normalized_email_sql
 from profilekit.plans.tables import METRIC_LOG_APPEND_SQL, PROFILE_UPSERT_SQL
 from profilekit.session import run_dir
 from profilekit.sources import topic as TP
@@ -198,10 +198,10 @@ SELECT nat, count(DISTINCT email) AS profiles FROM flat GROUP BY nat
 """
 
 SUPPRESSED_STREAM_INGEST_SQL = PARSED_MESSAGES_SQL + f"""
-, {_ERASABLE_SQL}
+, {ERASABLE_EMAILS_CTE}
 , ranked AS (
     SELECT *, row_number() OVER (PARTITION BY email ORDER BY msg_offset DESC, msg_partition DESC) AS rn
-    FROM flat WHERE NOT coalesce({_norm_sql('email')} IN (SELECT e FROM erasable), false)
+    FROM flat WHERE NOT coalesce({normalized_email_sql('email')} IN (SELECT e FROM erasable), false)
 )
 SELECT {", ".join(S.FLAT_COLUMNS)}, msg_partition, msg_offset FROM ranked WHERE rn = 1
 """
