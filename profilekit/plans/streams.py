@@ -58,20 +58,16 @@ def profile_topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "profile_topic_publish")
     messages = TP.profile_messages_from_table(Tables(spark, folder).stored_profiles())
     TP.write_landed(messages, out, partitions=TOPIC_PARTITIONS)
-    return spark.read.parquet(out).select("key", "value", "topic")
+    return TP.read_landed(spark, out, messages.schema).select("key", "value", "topic")
 
 
 def topic_rekey(spark: SparkSession, folder: str) -> DataFrame:
     """Republish the topic keyed by payload email; one partition per key, offset order kept."""
     out = run_dir(spark, "topic_rekey")
-    rekeyed = TP.rekeyed_messages(Tables(spark, folder).messages())
-    TP.write_landed(
-        rekeyed.withColumnRenamed("new_key", "key"), out, partitions=TOPIC_PARTITIONS,
-        order=["src_offset", "src_partition"],
-    )
-    return (
-        spark.read.parquet(out)
-        .select("src_partition", "src_offset", F.col("key").alias("new_key"), "value")
+    rekeyed = TP.rekeyed_messages(Tables(spark, folder).messages()).withColumnRenamed("new_key", "key")
+    TP.write_landed(rekeyed, out, partitions=TOPIC_PARTITIONS, order=["src_offset", "src_partition"])
+    return TP.read_landed(spark, out, rekeyed.schema).select(
+        "src_partition", "src_offset", F.col("key").alias("new_key"), "value"
     )
 
 
@@ -121,6 +117,9 @@ def stream_running_totals(spark: SparkSession, folder: str) -> DataFrame:
     q = SP.start_running_totals(Tables(spark, folder).messages_stream(), f"{out}/totals", f"{out}/checkpoint")
     SP.run(q)
     totals = SP.RunningTable(spark, f"{out}/totals", ["metric", "label"], SP.RUNNING_TOTALS_SCHEMA).read()
+    # The headline row exists from the start, at zero, before any message arrives.
+    start = spark.createDataFrame([("average_age", None, 0, 0, 0)], SP.RUNNING_TOTALS_SCHEMA)
+    totals = totals.unionByName(start.join(totals, ["metric"], "left_anti"))
     is_age = F.col("metric") == "average_age"
     return totals.select(
         "metric",

@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from profilekit import schema as S
 from profilekit.operators.parse import parse_payloads
@@ -127,6 +128,12 @@ def write_landed(
     )
 
 
+def read_landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A landed folder written by :func:`write_landed`, with its declared columns."""
+    full = T.StructType([*schema.fields, T.StructField("msg_partition", T.IntegerType())])
+    return spark.read.schema(full).parquet(path)
+
+
 def write_kafka(messages: DataFrame, bootstrap_servers: str, topic: str = TOPIC) -> None:
     """Publish keyed messages to a live topic (needs the Kafka connector)."""
     (
