@@ -53,8 +53,8 @@ def connected_emails(
     spark = messages.sparkSession
     shared_dir(spark)  # makes sure reliable checkpoints have a folder
     edges = identifier_edges(messages).checkpoint()
-    nodes = P.kept_profiles(messages, ["email"], distinct=False).select("email").distinct()
-    labels = nodes.select("email", F.col("email").alias("label")).checkpoint()
+    # Phone and cell are required, so every kept email has at least one identifier.
+    labels = edges.select("email").distinct().select("email", F.col("email").alias("label")).checkpoint()
 
     for _ in range(max_rounds):
         ident_label = (

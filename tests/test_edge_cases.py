@@ -235,3 +235,28 @@ def test_linkage_follows_long_chains(spark):
         spark.createDataFrame(rows, S.MESSAGE_SCHEMA)).collect()}
     assert out["alone@y.test"] == ("alone@y.test", 1)
     assert all(out[f"e{i:02d}@x.test"] == ("e00@x.test", 50) for i in range(50))
+
+
+@pytest.mark.parametrize(
+    "value,category,expected",
+    [
+        ("ada@example.com", "email", True),
+        (" ada@example.com", "email", False),
+        ("ada@example.com\n", "email", False),
+        ("ada@@example.com", "email", False),
+        ("ada@example", "email", False),
+        ("(271) 651-7197", "phone", True),
+        ("+33 1 23 45 67 89", "phone", True),
+        ("123-456", "phone", False),
+        ("12a-4567-890", "phone", False),
+        ("1990-06-15T08:00:00.000Z", "birth_date", True),
+        ("15/06/1990", "birth_date", True),
+        ("15/06/1990 ", "birth_date", False),
+        ("1990-6-15", "birth_date", False),
+    ],
+)
+def test_personal_data_patterns(spark, value, category, expected):
+    from profilekit.functions.patterns import matches
+
+    got = spark.createDataFrame([(value,)], "v string").select(matches(F.col("v"), category)).first()[0]
+    assert got is expected

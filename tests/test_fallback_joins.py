@@ -1,0 +1,43 @@
+"""Jobs that broadcast a side only below a row bound give the same rows above it."""
+
+from __future__ import annotations
+
+import pytest
+
+from profilekit.operators import joins
+from profilekit.plans import messages as M
+from profilekit.plans import privacy as PR
+from profilekit.plans import tables as TB
+from tests.compare import assert_same
+from tests.conftest import duck
+
+CASES = [
+    ("personal_data_purge", PR.personal_data_purge, PR.PERSONAL_DATA_PURGE_SQL),
+    ("message_log_erasure", PR.message_log_erasure, PR.MESSAGE_LOG_ERASURE_SQL),
+    ("message_duplicates", M.message_duplicates, M.MESSAGE_DUPLICATES_SQL),
+]
+
+
+@pytest.fixture
+def no_broadcast(monkeypatch):
+    original = joins.bounded_broadcast
+    monkeypatch.setattr(joins, "bounded_broadcast", lambda small, max_rows=0: original(small, 0))
+    for module in ("profilekit.operators.privacy", "profilekit.operators.duplicates"):
+        monkeypatch.setattr(f"{module}.bounded_broadcast", lambda small, max_rows=0: original(small, 0))
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_shuffle_join_path(spark, odd, no_broadcast, name, job, sql):
+    assert_same(job(spark, odd), duck(odd), sql)
+
+
+def test_reconcile_same_with_either_join(spark, sf_small, monkeypatch):
+    from profilekit.operators import metric_docs
+
+    broadcast_rows = sorted(map(str, TB.metric_log_reconcile(spark, sf_small).collect()))
+    original = joins.time_range_join
+    monkeypatch.setattr(
+        metric_docs, "time_range_join", lambda *a, **k: original(*a, **{**k, "max_rows": 0})
+    )
+    shuffled_rows = sorted(map(str, TB.metric_log_reconcile(spark, sf_small).collect()))
+    assert broadcast_rows == shuffled_rows
