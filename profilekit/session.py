@@ -23,6 +23,12 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # A type mismatch inside a payload nulls that field only, never the row.
     "spark.sql.json.enablePartialResults": "true",
+    # Stream state (de-duplication, running figures) on local disk, not the JVM heap;
+    # applies to new checkpoints.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
