@@ -172,6 +172,22 @@ def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
     return P.rejected_messages(_messages(spark, folder))
 
 
+REJECT_REASONS = ["null_value", "invalid_utf8", "invalid_json", "not_object", "missing_required"]
+
+
+def reject_rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily ingest quality: messages, kept, and rejects per reason, per UTC day of msg_ts."""
+    cls = P.classified_messages(_messages(spark, folder))
+    per_message = cls.select(
+        "topic", "msg_partition", "msg_offset", C.utc_day("msg_ts").alias("batch_day"), "kept", "reason"
+    ).distinct()
+    return per_message.groupBy("batch_day").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if("kept").alias("kept"),
+        *[F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS],
+    )
+
+
 def required_field_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Per top-level field: parsed objects and how many lack it."""
     return P.field_completeness(_messages(spark, folder))
@@ -445,3 +461,14 @@ WITH msgs AS (
 )
 SELECT msg_partition, msg_offset, first_offset, copies FROM grouped WHERE msg_offset <> first_offset
 """
+
+REJECT_RATE_BY_DAY_SQL = PARSED_MESSAGES_SQL + """
+SELECT CAST(timezone('UTC', msg_ts) AS DATE) AS batch_day, count(*) AS messages,
+       count(*) FILTER (WHERE kept) AS kept,
+       count(*) FILTER (WHERE NOT kept AND reason = 'null_value') AS null_value,
+       count(*) FILTER (WHERE NOT kept AND reason = 'invalid_utf8') AS invalid_utf8,
+       count(*) FILTER (WHERE NOT kept AND reason = 'invalid_json') AS invalid_json,
+       count(*) FILTER (WHERE NOT kept AND reason = 'not_object') AS not_object,
+       count(*) FILTER (WHERE NOT kept AND reason = 'missing_required') AS missing_required
+FROM classified GROUP BY 1
+"""

@@ -32,6 +32,7 @@ CASES = [
     ("rejected_messages", M.rejected_messages, M.REJECTED_MESSAGES_SQL),
     ("required_field_completeness", M.required_field_completeness, M.REQUIRED_FIELD_COMPLETENESS_SQL),
     ("message_duplicates", M.message_duplicates, M.MESSAGE_DUPLICATES_SQL),
+    ("reject_rate_by_day", M.reject_rate_by_day, M.REJECT_RATE_BY_DAY_SQL),
 ]
 
 
