@@ -180,3 +180,30 @@ def profile_versions(flat: DataFrame, segments: int | None = None) -> DataFrame:
         "messages",
         *[F.col(f"f.v.{c}").alias(c) for c in values],
     )
+
+
+def field_changes(versions: DataFrame) -> DataFrame:
+    """Per profile column: version transitions that changed it, and emails with any.
+
+    Each version is joined to its successor on (email, version + 1), so no
+    step gathers one email's history in one task.
+    """
+    values = S.PROFILE_VALUE_COLUMNS
+    cur = versions.select("email", "version", *values)
+    nxt = versions.select(
+        "email", (F.col("version") - 1).alias("version"), *[F.col(c).alias(f"_next_{c}") for c in values]
+    )
+    pairs = cur.join(nxt, ["email", "version"])
+    changed = F.array_compact(
+        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_next_{c}")), F.lit(c)) for c in values])
+    )
+    per_change = pairs.select("email", F.explode(changed).alias("column_name"))
+    counts = per_change.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("changes"), F.count_distinct("email").alias("emails")
+    )
+    names = versions.sparkSession.createDataFrame([(c,) for c in values], "column_name string")
+    return names.join(counts, "column_name", "left").select(
+        "column_name",
+        F.coalesce("changes", F.lit(0)).cast("long").alias("changes"),
+        F.coalesce("emails", F.lit(0)).cast("long").alias("emails"),
+    )

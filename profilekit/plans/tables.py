@@ -60,6 +60,12 @@ def profile_versions(spark: SparkSession, folder: str) -> DataFrame:
     return PT.profile_versions(flat)
 
 
+def profile_field_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each profile column changes between versions, and for how many emails."""
+    flat = P.kept_profiles(Tables(spark, folder).messages(), S.FLAT_COLUMNS)
+    return PT.field_changes(PT.profile_versions(flat))
+
+
 def profile_sink_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Stored table against the table the topic implies: missing, extra, differing rows."""
     return PT.reconcile_tables(_latest(spark, folder), Tables(spark, folder).stored_profiles())
@@ -212,7 +218,7 @@ FROM upserted m FULL OUTER JOIN stored_profiles s ON m.email = s.email
 _CHANGED = " OR ".join(
     f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in _VALUES
 )
-PROFILE_VERSIONS_SQL = PARSED_MESSAGES_SQL + f"""
+VERSION_HISTORY_SQL = PARSED_MESSAGES_SQL + f"""
 , marked AS (
     SELECT *, CASE WHEN row_number() OVER w = 1 OR {_CHANGED} THEN 1 ELSE 0 END AS opens
     FROM flat WINDOW w AS (PARTITION BY email ORDER BY msg_offset, msg_partition)
@@ -228,11 +234,14 @@ PROFILE_VERSIONS_SQL = PARSED_MESSAGES_SQL + f"""
            {", ".join(f"arg_min({c}, (msg_offset, msg_partition)) AS {c}" for c in _VALUES)}
     FROM numbered GROUP BY email, version
 )
-SELECT email, version, first_offset, first_ts,
-       lead(first_offset) OVER (PARTITION BY email ORDER BY version) AS next_offset,
-       messages, {", ".join(_VALUES)}
-FROM versions
+, history AS (
+    SELECT email, version, first_offset, first_ts,
+           lead(first_offset) OVER (PARTITION BY email ORDER BY version) AS next_offset,
+           messages, {", ".join(_VALUES)}
+    FROM versions
+)
 """
+PROFILE_VERSIONS_SQL = VERSION_HISTORY_SQL + "SELECT * FROM history"
 
 PROFILE_SINK_RECONCILE_SQL = UPSERT_TABLE_SQL + f"""
 , joined AS (
@@ -331,3 +340,15 @@ FROM metric_docs WHERE collection = 'average_age'
 """
 
 PROFILE_BATCH_LOAD_SQL = PROFILE_FLATTEN_SQL
+
+PROFILE_FIELD_CHANGES_SQL = VERSION_HISTORY_SQL + f"""
+, changes AS (
+    SELECT a.email,
+           unnest(list_filter([{", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in _VALUES)}],
+                              lambda x: x IS NOT NULL)) AS column_name
+    FROM history a JOIN history b ON a.email = b.email AND b.version = a.version + 1
+), names AS (SELECT unnest([{", ".join(f"'{c}'" for c in _VALUES)}]) AS column_name)
+SELECT n.column_name, count(c.email) AS changes, count(DISTINCT c.email) AS emails
+FROM names n LEFT JOIN changes c ON c.column_name = n.column_name
+GROUP BY n.column_name
+"""

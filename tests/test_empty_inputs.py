@@ -42,6 +42,8 @@ def test_empty_input(spark, empty_tables, name, job):
         assert len(rows) == 12 and all(r["objects"] == 0 for r in rows)
     elif name in {"personal_data_scan", "stored_personal_data_scan"}:
         assert rows and all(r["rows"] == 0 for r in rows)
+    elif name == "profile_field_changes":
+        assert len(rows) == 11 and all(r["changes"] == 0 for r in rows)
     elif name == "dashboard_datasets":
         assert {(r["chart"], r["label"]) for r in rows} == {("average_age", "overall"), ("average_age", "first_batch")}
     else:

@@ -17,6 +17,7 @@ CASES = [
     ("profile_table_merge", TB.profile_table_merge, TB.PROFILE_TABLE_MERGE_SQL),
     ("profile_versions", TB.profile_versions, TB.PROFILE_VERSIONS_SQL),
     ("profile_sink_reconcile", TB.profile_sink_reconcile, TB.PROFILE_SINK_RECONCILE_SQL),
+    ("profile_field_changes", TB.profile_field_changes, TB.PROFILE_FIELD_CHANGES_SQL),
     ("metric_log_append", TB.metric_log_append, TB.METRIC_LOG_APPEND_SQL),
     ("metric_log_scan", TB.metric_log_scan, TB.METRIC_LOG_SCAN_SQL),
     ("metric_log_dedupe", TB.metric_log_dedupe, TB.METRIC_LOG_DEDUPE_SQL),
