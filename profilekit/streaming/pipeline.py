@@ -80,9 +80,15 @@ class ProfileSinks:
         self.logs = MetricLog(spark, log_path, batch="batch_id") if log_path else None
 
     def write_batch(self, flat: DataFrame, batch_id: int, between: BatchHook | None = None) -> None:
-        """Write one micro-batch to every sink; errors propagate and fail the batch."""
+        """Write one micro-batch to every sink; errors propagate and fail the batch.
+
+        An empty micro-batch (for instance one that only advances the
+        watermark) writes nothing, which is what writing it would leave.
+        """
         flat = flat.persist()
         try:
+            if flat.isEmpty():
+                return
             if self.table is not None:
                 self.table.upsert(flat, batch_id)
                 if between is not None:
@@ -210,6 +216,8 @@ class RunningTable:
         )
 
     def write(self, updates: DataFrame, batch_id: int) -> None:
+        if updates.isEmpty():
+            return
         self.table.upsert(updates.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
 
     def read(self) -> DataFrame:
@@ -237,10 +245,14 @@ def start_approx_distinct_profiles(
     table_path: str,
     checkpoint: str,
     *,
-    rsd: float = 0.01,
+    rsd: float = 0.02,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Running approximate distinct emails per nationality, with a fixed-size sketch per key."""
+    """Running approximate distinct emails per nationality, with a fixed-size sketch per key.
+
+    ``rsd`` is the sketch's relative standard error; 2% keeps each key's
+    state near 3 KB and a 10% error five standard deviations away.
+    """
     flat = P.kept_profiles(messages, ["email", "nat"], distinct=False)
     est = flat.groupBy("nat").agg(
         F.greatest(F.approx_count_distinct("email", rsd=rsd), F.lit(1)).cast("long").alias(
@@ -270,6 +282,8 @@ def start_quarantine(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            if batch.isEmpty():
+                return
             rejects = batch.filter(~F.col("kept")).select(
                 "key", "value", "topic", "msg_partition", "msg_offset", "msg_ts",
                 "reason", "missing_fields", F.lit(batch_id).cast("long").alias("batch_id"),
