@@ -102,11 +102,9 @@ def dashboard_datasets(docs: DataFrame) -> DataFrame:
 
 
 def batch_key() -> Column:
-    """Stored batch of a document: run and batch id, or its write minute if legacy."""
-    legacy = F.concat(
-        F.lit("legacy:"),
-        F.date_format(F.date_trunc("minute", "written_at"), "yyyy-MM-dd'T'HH:mm"),
-    )
+    """Stored batch of a document: run and batch id, or its write minute (UTC epoch) if legacy."""
+    minute = F.floor(F.unix_seconds("written_at") / F.lit(60)).cast("string")
+    legacy = F.concat(F.lit("legacy:"), minute)
     tracked = F.concat(F.col("run_id"), F.lit(":"), F.col("batch_id").cast("string"))
     return F.coalesce(tracked, legacy)
 

@@ -142,16 +142,16 @@ def dashboard_datasets(spark: SparkSession, folder: str) -> DataFrame:
     return M.dashboard_datasets(Tables(spark, folder).metric_docs())
 
 
-def profile_batch_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate and flatten the whole topic in one pass; write profile rows and quarantine rejects.
+def load_topic(messages: DataFrame, target: str) -> DataFrame:
+    """Validate and flatten landed messages in one pass into ``target``.
 
     One job reads and parses the topic and writes both outputs, as the two
     ``status`` partitions of one folder: ``status=profile`` holds the flat
     rows, ``status=quarantine`` the rejects with their raw key and value and
-    reason. The counts read, kept and rejected come from the written files.
+    reason. Returns the written rows; ``target/counts`` holds the number of
+    messages per status.
     """
-    out = run_dir(spark, "profile_batch_load")
-    messages = Tables(spark, folder).messages()
+    spark = messages.sparkSession
     kept = F.col("kept")
     classified = (
         P.classified_messages(messages, S.FLAT_LEAVES)
@@ -166,10 +166,17 @@ def profile_batch_load(spark: SparkSession, folder: str) -> DataFrame:
         )
         .distinct()
     )
-    classified.write.mode("overwrite").partitionBy("status").parquet(f"{out}/load")
-    written = spark.read.schema(classified.schema).parquet(f"{out}/load")
+    classified.write.mode("overwrite").partitionBy("status").parquet(f"{target}/load")
+    written = spark.read.schema(classified.schema).parquet(f"{target}/load")
     counts = written.groupBy("status").agg(F.count(F.lit(1)).alias("messages"))
-    counts.write.mode("overwrite").json(f"{out}/counts")
+    counts.write.mode("overwrite").json(f"{target}/counts")
+    return written
+
+
+def profile_batch_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch job: validate and flatten the whole topic once; write profile rows and
+    quarantine rejects; return the profile rows."""
+    written = load_topic(Tables(spark, folder).messages(), run_dir(spark, "profile_batch_load"))
     return written.filter(F.col("status") == "profile").select(
         "msg_partition", "msg_offset", "msg_ts", *S.FLAT_COLUMNS
     )

@@ -35,3 +35,20 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+def test_batch_load_quarantine_equals_rejects(spark, odd):
+    from profilekit.plans.messages import REJECTED_MESSAGES_SQL
+    from profilekit.session import run_dir
+    from profilekit.sources.tables import Tables
+
+    target = run_dir(spark, "load-test")
+    written = TB.load_topic(Tables(spark, odd).messages(), target)
+    quarantine = written.filter("status = 'quarantine'").select(
+        "msg_partition", "msg_offset", "msg_ts", "reason", "missing_fields"
+    )
+    assert_same(quarantine, duck(odd), REJECTED_MESSAGES_SQL)
+    raw = written.filter("status = 'quarantine' AND value IS NOT NULL").count()
+    assert raw == quarantine.filter("reason <> 'null_value'").count()
+    counts = {r["status"]: r["messages"] for r in spark.read.json(f"{target}/counts").collect()}
+    assert counts["profile"] + counts["quarantine"] == written.count()
