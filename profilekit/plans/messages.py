@@ -15,6 +15,7 @@ from profilekit.functions import columns as C
 from profilekit.operators import aggregates as A
 from profilekit.operators import parse as P
 from profilekit.operators.duplicates import retried_messages
+from profilekit.session import run_dir
 from profilekit.sources.tables import Tables
 
 
@@ -168,8 +169,17 @@ def postcode_text_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every message that is not kept, with the first failing rule and missing fields."""
-    return P.rejected_messages(_messages(spark, folder))
+    """Every message that is not kept, with the first failing rule and missing fields.
+
+    The rejects are written to a quarantine folder with their raw key and
+    value, as they arrived; the result is read back from it.
+    """
+    rejects = P.rejected_messages(_messages(spark, folder), with_raw=True)
+    target = f"{run_dir(spark, 'rejected_messages')}/quarantine"
+    rejects.write.mode("overwrite").parquet(target)
+    return spark.read.schema(rejects.schema).parquet(target).select(
+        "msg_partition", "msg_offset", "msg_ts", "reason", "missing_fields"
+    )
 
 
 REJECT_REASONS = ["null_value", "invalid_utf8", "invalid_json", "not_object", "missing_required"]

@@ -26,7 +26,8 @@ from profilekit.operators.aggregates import ratio
 from profilekit.operators.profile_table import TABLE_COLUMNS, latest_per_key
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -66,7 +67,7 @@ class KeyedTable:
 
     def create_if_absent(self) -> None:
         """An empty table, so readers see a typed result before the first batch."""
-        if not _path_exists(self.spark, self.path):
+        if not path_exists(self.spark, self.path):
             empty = self.spark.createDataFrame([], self.schema).withColumn(
                 self.BATCH, F.lit(None).cast("long")
             )
@@ -125,7 +126,7 @@ class MetricLog:
         return T.StructType(fields)
 
     def create_if_absent(self) -> None:
-        if not _path_exists(self.spark, self.path):
+        if not path_exists(self.spark, self.path):
             empty = self.spark.createDataFrame([], self._schema)
             empty.write.mode("overwrite").partitionBy("collection", self.batch).parquet(self.path)
 

@@ -26,7 +26,7 @@ from profilekit import schema as S
 from profilekit.functions import columns as C
 from profilekit.operators import parse as P
 from profilekit.operators.privacy import erasable_emails
-from profilekit.sources.stores import KeyedTable, MetricLog, metric_rows
+from profilekit.sources.stores import KeyedTable, MetricLog, metric_rows, path_exists
 
 # How long a position is remembered for de-duplication, in event time.
 DEFAULT_HORIZON = "30 days"
@@ -277,6 +277,9 @@ def start_quarantine(
     spark = messages.sparkSession
     table = KeyedTable(spark, table_path)
     table.create_if_absent()
+    if not path_exists(spark, quarantine_path):
+        empty = spark.createDataFrame([], QUARANTINE_SCHEMA)
+        empty.write.mode("overwrite").partitionBy("batch_id").parquet(quarantine_path)
     classified = P.classified_messages(distinct_positions(messages, horizon), S.FLAT_LEAVES)
 
     def write(batch: DataFrame, batch_id: int) -> None:

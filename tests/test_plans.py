@@ -20,7 +20,10 @@ def test_flatten_parses_once(spark, sf_small):
 
 
 def test_rejects_parse_once(spark, sf_small):
-    plan = _optimized(M.rejected_messages(spark, sf_small))
+    from profilekit.operators import parse as P
+    from profilekit.sources.tables import Tables
+
+    plan = _optimized(P.rejected_messages(Tables(spark, sf_small).messages(), with_raw=True))
     assert plan.count("from_json") == 1, plan
 
 
