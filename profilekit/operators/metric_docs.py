@@ -78,29 +78,69 @@ def top_email_domains(docs: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def dashboard_datasets(docs: DataFrame) -> DataFrame:
-    """Bar, headline and pie data of one dashboard refresh, as (chart, label, value)."""
-    bars = nationality_totals(docs).select(
+def dashboard_rollup(docs: DataFrame) -> DataFrame:
+    """Stored documents summed per (collection, label): the state behind the dashboard.
+
+    One grouped aggregate that runs the same on a batch of documents or on a
+    stream of them, with one row per nationality, per domain and one for
+    the average-age collection.
+    """
+    is_avg = F.col("collection") == S.AVERAGE_AGE
+    weighted = is_avg & F.col("age_sum").isNotNull() & F.col("age_count").isNotNull()
+    label = (
+        F.when(F.col("collection") == S.NATIONALITY_COUNTS, F.col("nat"))
+        .when(F.col("collection") == S.DOMAIN_COUNTS, F.col("email_domain"))
+    )
+    return docs.groupBy("collection", label.alias("label")).agg(
+        F.sum(F.coalesce("user_count", "domain_count")).alias("total"),
+        F.sum(F.when(weighted, F.col("age_sum"))).alias("age_sum"),
+        F.sum(F.when(weighted, F.col("age_count"))).alias("age_count"),
+        F.min(F.when(is_avg, F.struct("written_at", "doc_id", "avg_age"))).alias("first"),
+    )
+
+
+def dashboard_from_rollup(rollup: DataFrame) -> DataFrame:
+    """Bar, headline and pie rows (chart, label, value) from the per-label roll-up."""
+    spark = rollup.sparkSession
+    bars = rollup.filter(F.col("collection") == S.NATIONALITY_COUNTS).select(
         F.lit("nationality").alias("chart"),
-        F.col("nat").alias("label"),
-        F.col("user_count").cast("double").alias("value"),
-    )
-    pie = domain_shares(docs).select(
-        F.lit("domain_share").alias("chart"), F.col("email_domain").alias("label"), F.col("share").alias("value")
-    )
-    head = average_age_overall(docs)
-    headline = head.select(
-        F.lit("average_age").alias("chart"),
-        F.explode(
-            F.array(
-                F.struct(F.lit("overall").alias("label"), F.col("overall_avg").alias("value")),
-                F.struct(F.lit("first_batch").alias("label"), F.col("first_avg").alias("value")),
-            )
-        ).alias("p"),
-    ).select("chart", "p.label", "p.value")
+        "label",
+        F.coalesce(F.col("total"), F.lit(0)).cast("double").alias("value"),
+    )
+    domains = rollup.filter(F.col("collection") == S.DOMAIN_COUNTS).select(
+        "label", F.coalesce(F.col("total"), F.lit(0)).alias("total")
+    )
+    grand = domains.agg(F.sum("total").alias("_grand"))
+    # One-row side: the grand total of all domain counts.
+    pie = domains.crossJoin(F.broadcast(grand)).select(
+        F.lit("domain_share").alias("chart"), "label", ratio("total", "_grand").alias("value")
+    )
+    avg = rollup.filter(F.col("collection") == S.AVERAGE_AGE).select(
+        F.lit(1).alias("_k"), "age_sum", "age_count", F.col("first.avg_age").alias("first_avg")
+    )
+    # A one-row anchor: the two headline rows exist even when no document does.
+    anchor = spark.createDataFrame([(1,)], "_k int")
+    headline = (
+        anchor.join(avg, "_k", "left")
+        .select(
+            F.lit("average_age").alias("chart"),
+            F.explode(
+                F.array(
+                    F.struct(F.lit("overall").alias("label"), ratio("age_sum", "age_count").alias("value")),
+                    F.struct(F.lit("first_batch").alias("label"), F.col("first_avg").alias("value")),
+                )
+            ).alias("p"),
+        )
+        .select("chart", "p.label", "p.value")
+    )
     return bars.unionByName(pie).unionByName(headline)
 
 
+def dashboard_datasets(docs: DataFrame) -> DataFrame:
+    """Bar, headline and pie data of one dashboard refresh, as (chart, label, value)."""
+    return dashboard_from_rollup(dashboard_rollup(docs))
+
+
 def batch_key() -> Column:
     """Stored batch of a document: run and batch id, or its write minute (UTC epoch) if legacy."""
     minute = F.floor(F.unix_seconds("written_at") / F.lit(60)).cast("string")

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from profilekit import schema as S
 from profilekit.functions import columns as C
+from profilekit.operators import metric_docs as MD
 from profilekit.operators import parse as P
 from profilekit.operators.privacy import erasable_emails
 from profilekit.sources.stores import KeyedTable, MetricLog, metric_rows, path_exists
@@ -331,3 +332,50 @@ def start_topic_copy(
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
+
+
+DASHBOARD_ROLLUP_SCHEMA = T.StructType(
+    [
+        T.StructField("collection", T.StringType()),
+        T.StructField("label", T.StringType()),
+        T.StructField("total", T.LongType()),
+        T.StructField("age_sum", T.LongType()),
+        T.StructField("age_count", T.LongType()),
+        T.StructField(
+            "first",
+            T.StructType(
+                [
+                    T.StructField("written_at", T.TimestampType()),
+                    T.StructField("doc_id", T.StringType()),
+                    T.StructField("avg_age", T.DoubleType()),
+                ]
+            ),
+        ),
+    ]
+)
+
+
+def start_dashboard_refresh(
+    docs: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    *,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Keep the dashboard's roll-up current as aggregate documents land.
+
+    ``docs`` is a stream of stored documents; every trigger (60 seconds in
+    service: ``{"processingTime": "60 seconds"}``) folds the new documents
+    into one row per (collection, label). Read the charts with
+    :func:`read_dashboard`.
+    """
+    rollup = MD.dashboard_rollup(docs)
+    table = RunningTable(docs.sparkSession, table_path, ["collection", "label"], DASHBOARD_ROLLUP_SCHEMA)
+    return _start(rollup, table.write, checkpoint, trigger=trigger, output_mode="update")
+
+
+def read_dashboard(spark: SparkSession, table_path: str) -> DataFrame:
+    """Bar, headline and pie rows from the refreshed roll-up."""
+    table = RunningTable(spark, table_path, ["collection", "label"], DASHBOARD_ROLLUP_SCHEMA)
+    table.table.create_if_absent()
+    return MD.dashboard_from_rollup(table.read())

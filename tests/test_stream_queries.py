@@ -107,3 +107,15 @@ def test_running_state_survives_restart(spark, split_topic, odd):
     assert got == want
     profiles = SP.RunningTable(spark, f"{out}/profiles", ["nat"], SP.DISTINCT_PROFILES_SCHEMA).read()
     assert_same(profiles, con, ST.STREAM_DISTINCT_PROFILES_SQL)
+
+
+def test_dashboard_refresh_stream_equals_one_refresh(spark, odd):
+    from profilekit import schema as S
+    from profilekit.sources.topic import stream_path
+    from profilekit.streaming import pipeline as SP
+    from profilekit.plans.tables import DASHBOARD_DATASETS_SQL
+
+    out = run_dir(spark, "dashboard-test")
+    docs = spark.readStream.schema(S.METRIC_DOC_SCHEMA).parquet(stream_path(f"{odd}/metric_docs.parquet"))
+    SP.run(SP.start_dashboard_refresh(docs, f"{out}/rollup", f"{out}/checkpoint"))
+    assert_same(SP.read_dashboard(spark, f"{out}/rollup"), duck(odd), DASHBOARD_DATASETS_SQL)
