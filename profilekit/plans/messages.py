@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from profilekit import schema as S
 from profilekit.functions import columns as C
 from profilekit.operators import aggregates as A
+from profilekit.operators import checks as CK
 from profilekit.operators import parse as P
 from profilekit.operators.duplicates import retried_messages
 from profilekit.session import run_dir
@@ -104,68 +105,23 @@ def full_address(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def age_checks(flat: DataFrame) -> DataFrame:
-    """Stated age beside the age recomputed from the birth date at the message's UTC day."""
-    born = C.birth_date("birthdate")
-    computed = C.completed_years(born, C.utc_day("msg_ts"))
-    return flat.select(
-        "msg_partition", "msg_offset", "msg_ts", "email", "birthdate", "age", "nat",
-        computed.alias("computed_age"),
-        F.coalesce(F.col("age") == computed, F.col("age").isNull() & computed.isNull()).alias(
-            "age_matches"
-        ),
-    )
-
-
 def age_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute each kept message's age and flag disagreement with the stated one."""
-    rows = P.kept_profiles(_messages(spark, folder), ["email", "birthdate", "age", "nat"])
-    return age_checks(rows).select(
+    rows = P.kept_profiles(_messages(spark, folder), ["email", "birthdate", "age"])
+    return CK.age_checks(rows).select(
         "msg_partition", "msg_offset", "email", "birthdate", "age", "computed_age", "age_matches"
     )
 
 
 def age_mismatch_by_nationality(spark: SparkSession, folder: str) -> DataFrame:
     """Per nationality: messages, age mismatches and unusable birth dates."""
-    rows = P.kept_profiles(_messages(spark, folder), ["email", "birthdate", "age", "nat"])
-    checked = age_checks(rows)
-    return checked.groupBy("nat").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(~F.col("age_matches")).alias("mismatched"),
-        F.count_if(F.col("computed_age").isNull()).alias("unparseable"),
-    )
-
-
-# Variant type names of a JSON integer: whole numbers, however wide.
-INTEGER_VARIANT_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
+    rows = P.kept_profiles(_messages(spark, folder), ["birthdate", "age", "nat"])
+    return CK.age_mismatch_by(CK.age_checks(rows), "nat")
 
 
 def postcode_text_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per nationality: postcodes that are JSON numbers, JSON text, or missing."""
-    parsed = P.parse_payloads(
-        _messages(spark, folder), ["nat", "location.postcode"], postcode_type=S.T.VariantType()
-    )
-    kind = F.schema_of_variant(P.field("location.postcode"))
-    pc = P.field("location.postcode")
-    rows = (
-        parsed.filter(P.is_kept())
-        .select(
-            "topic", "msg_partition", "msg_offset",
-            P.field("nat").alias("nat"),
-            F.when(pc.isNull() | F.is_variant_null(pc), "missing")
-            .when(kind.rlike(INTEGER_VARIANT_TYPES), "numeric")
-            .when(kind == "STRING", "text")
-            .otherwise("other")
-            .alias("kind"),
-        )
-        .distinct()
-    )
-    return rows.groupBy("nat").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("kind") == "numeric").alias("numeric"),
-        F.count_if(F.col("kind") == "text").alias("text"),
-        F.count_if(F.col("kind") == "missing").alias("missing"),
-    )
+    return CK.postcode_kinds(_messages(spark, folder))
 
 
 def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,20 +138,9 @@ def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-REJECT_REASONS = ["null_value", "invalid_utf8", "invalid_json", "not_object", "missing_required"]
-
-
 def reject_rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily ingest quality: messages, kept, and rejects per reason, per UTC day of msg_ts."""
-    cls = P.classified_messages(_messages(spark, folder))
-    per_message = cls.select(
-        "topic", "msg_partition", "msg_offset", C.utc_day("msg_ts").alias("batch_day"), "kept", "reason"
-    ).distinct()
-    return per_message.groupBy("batch_day").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if("kept").alias("kept"),
-        *[F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS],
-    )
+    return CK.reject_rate_by_day(_messages(spark, folder))
 
 
 def required_field_completeness(spark: SparkSession, folder: str) -> DataFrame:
