@@ -81,11 +81,6 @@ def read_kafka_stream(
     )
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); rows landed twice are identical."""
-    return messages.select(*S.MESSAGE_SCHEMA.fieldNames()).distinct()
-
-
 def key_partition(key: Column, partitions: int) -> Column:
     """Target partition of a key: equal keys always share one."""
     return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")
