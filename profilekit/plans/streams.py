@@ -26,10 +26,18 @@ from profilekit.streaming import pipeline as SP
 TOPIC_PARTITIONS = 12
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """State partitions of a new stream: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def topic_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed topic from its earliest position into a copy, one row per position."""
     out = run_dir(spark, "topic_scan")
-    q = SP.start_topic_copy(Tables(spark, folder).messages_stream(), f"{out}/copy", f"{out}/checkpoint")
+    q = SP.start_topic_copy(
+        Tables(spark, folder).messages_stream(), f"{out}/copy", f"{out}/checkpoint",
+        partitions=_state_partitions(spark),
+    )
     SP.run(q)
     return spark.read.schema(S.MESSAGE_SCHEMA).parquet(f"{out}/copy")
 
@@ -78,7 +86,8 @@ def _profile_job(spark: SparkSession, folder: str, job: str, *, table: bool, log
         spark, f"{out}/table" if table else None, f"{out}/logs" if logs else None
     )
     q = SP.start_profile_job(
-        Tables(spark, folder).messages_stream(), sinks, f"{out}/checkpoint", suppress=suppress
+        Tables(spark, folder).messages_stream(), sinks, f"{out}/checkpoint", suppress=suppress,
+        partitions=_state_partitions(spark),
     )
     SP.run(q)
     return sinks.table, sinks.logs
@@ -114,7 +123,10 @@ def suppressed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_running_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running nationality and domain counts and overall mean age, from the stream."""
     out = run_dir(spark, "stream_running_totals")
-    q = SP.start_running_totals(Tables(spark, folder).messages_stream(), f"{out}/totals", f"{out}/checkpoint")
+    q = SP.start_running_totals(
+        Tables(spark, folder).messages_stream(), f"{out}/totals", f"{out}/checkpoint",
+        partitions=_state_partitions(spark),
+    )
     SP.run(q)
     totals = SP.RunningTable(spark, f"{out}/totals", ["metric", "label"], SP.RUNNING_TOTALS_SCHEMA).read()
     # The headline row exists from the start, at zero, before any message arrives.
@@ -134,7 +146,10 @@ def stream_running_totals(spark: SparkSession, folder: str) -> DataFrame:
 def stream_distinct_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Running exact count of distinct emails per nationality."""
     out = run_dir(spark, "stream_distinct_profiles")
-    q = SP.start_distinct_profiles(Tables(spark, folder).messages_stream(), f"{out}/counts", f"{out}/checkpoint")
+    q = SP.start_distinct_profiles(
+        Tables(spark, folder).messages_stream(), f"{out}/counts", f"{out}/checkpoint",
+        partitions=_state_partitions(spark),
+    )
     SP.run(q)
     return SP.RunningTable(spark, f"{out}/counts", ["nat"], SP.DISTINCT_PROFILES_SCHEMA).read()
 
@@ -143,7 +158,8 @@ def approx_stream_distinct_profiles(spark: SparkSession, folder: str) -> DataFra
     """Running approximate distinct emails per nationality with a fixed-size sketch."""
     out = run_dir(spark, "approx_stream_distinct_profiles")
     q = SP.start_approx_distinct_profiles(
-        Tables(spark, folder).messages_stream(), f"{out}/counts", f"{out}/checkpoint"
+        Tables(spark, folder).messages_stream(), f"{out}/counts", f"{out}/checkpoint",
+        partitions=_state_partitions(spark),
     )
     SP.run(q)
     return SP.RunningTable(spark, f"{out}/counts", ["nat"], SP.APPROX_PROFILES_SCHEMA).read()
@@ -153,7 +169,8 @@ def stream_rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Stream quarantine: each rejected message with its reason, once per position."""
     out = run_dir(spark, "stream_rejected_messages")
     q = SP.start_quarantine(
-        Tables(spark, folder).messages_stream(), f"{out}/quarantine", f"{out}/table", f"{out}/checkpoint"
+        Tables(spark, folder).messages_stream(), f"{out}/quarantine", f"{out}/table", f"{out}/checkpoint",
+        partitions=_state_partitions(spark),
     )
     SP.run(q)
     return SP.read_quarantine(spark, f"{out}/quarantine").select(

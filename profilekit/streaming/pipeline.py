@@ -16,6 +16,7 @@ later than that behind the newest event are treated as expired.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,26 @@ def flat_stream(messages: DataFrame) -> DataFrame:
     return P.kept_profiles(messages, S.FLAT_COLUMNS, distinct=False)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start streams inside this block with ``n`` state partitions.
+
+    A stream's stateful operators keep the shuffle partition count in force
+    when its checkpoint is created; this sets it for the start only and puts
+    the session setting back. ``None`` leaves the session setting.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _start(
     df: DataFrame,
     fn,
@@ -53,6 +74,7 @@ def _start(
     trigger: dict | None = None,
     output_mode: str = "append",
     name: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     writer = (
         df.writeStream.outputMode(output_mode)
@@ -62,7 +84,8 @@ def _start(
     )
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    with state_partitions(df.sparkSession, partitions):
+        return writer.start()
 
 
 def run(query: StreamingQuery) -> None:
@@ -116,6 +139,7 @@ def start_profile_job(
     *,
     horizon: str = DEFAULT_HORIZON,
     trigger: dict | None = None,
+    partitions: int | None = None,
     between: BatchHook | None = None,
     suppress: DataFrame | None = None,
 ) -> StreamingQuery:
@@ -134,6 +158,7 @@ def start_profile_job(
         lambda df, batch_id: sinks.write_batch(df, batch_id, between),
         checkpoint,
         trigger=trigger,
+        partitions=partitions,
     )
 
 
@@ -158,6 +183,7 @@ def start_running_totals(
     *,
     horizon: str = DEFAULT_HORIZON,
     trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep dashboard figures current: running counts per nationality and domain, and the mean age.
 
@@ -187,7 +213,9 @@ def start_running_totals(
     )
     table = RunningTable(spark, table_path, ["metric", "label"], RUNNING_TOTALS_SCHEMA)
     table.create_if_absent()
-    return _start(totals, table.write, checkpoint, trigger=trigger, output_mode="update")
+    return _start(
+        totals, table.write, checkpoint, trigger=trigger, output_mode="update", partitions=partitions
+    )
 
 
 RUNNING_TOTALS_SCHEMA = T.StructType(
@@ -230,7 +258,12 @@ class RunningTable:
 
 
 def start_distinct_profiles(
-    messages: DataFrame, table_path: str, checkpoint: str, *, trigger: dict | None = None
+    messages: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    *,
+    trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Running exact count of distinct emails per nationality.
 
@@ -243,7 +276,7 @@ def start_distinct_profiles(
     )
     table = RunningTable(messages.sparkSession, table_path, ["nat"], DISTINCT_PROFILES_SCHEMA)
     table.create_if_absent()
-    return _start(counts, table.write, checkpoint, trigger=trigger, output_mode="update")
+    return _start(counts, table.write, checkpoint, trigger=trigger, output_mode="update", partitions=partitions)
 
 
 def start_approx_distinct_profiles(
@@ -253,6 +286,7 @@ def start_approx_distinct_profiles(
     *,
     rsd: float = 0.02,
     trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Running approximate distinct emails per nationality, with a fixed-size sketch per key.
 
@@ -267,7 +301,7 @@ def start_approx_distinct_profiles(
     )
     table = RunningTable(messages.sparkSession, table_path, ["nat"], APPROX_PROFILES_SCHEMA)
     table.create_if_absent()
-    return _start(est, table.write, checkpoint, trigger=trigger, output_mode="update")
+    return _start(est, table.write, checkpoint, trigger=trigger, output_mode="update", partitions=partitions)
 
 
 def start_quarantine(
@@ -278,6 +312,7 @@ def start_quarantine(
     *,
     horizon: str = DEFAULT_HORIZON,
     trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Route each message as it arrives: rejects with their raw bytes and reason to a
     quarantine, kept messages to the profile table."""
@@ -312,7 +347,7 @@ def start_quarantine(
         finally:
             batch.unpersist()
 
-    return _start(classified, write, checkpoint, trigger=trigger)
+    return _start(classified, write, checkpoint, trigger=trigger, partitions=partitions)
 
 
 QUARANTINE_SCHEMA = (
@@ -328,16 +363,18 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 def start_topic_copy(
     messages: DataFrame, path: str, checkpoint: str, *, horizon: str = DEFAULT_HORIZON,
     trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Copy the topic stream to a Parquet folder, one row per position (exactly once)."""
-    return (
+    writer = (
         distinct_positions(messages, horizon)
         .writeStream.format("parquet")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    with state_partitions(messages.sparkSession, partitions):
+        return writer.start()
 
 
 DASHBOARD_ROLLUP_SCHEMA = T.StructType(
@@ -367,6 +404,7 @@ def start_dashboard_refresh(
     checkpoint: str,
     *,
     trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the dashboard's roll-up current as aggregate documents land.
 
@@ -378,7 +416,7 @@ def start_dashboard_refresh(
     rollup = MD.dashboard_rollup(docs)
     table = RunningTable(docs.sparkSession, table_path, ["collection", "label"], DASHBOARD_ROLLUP_SCHEMA)
     table.create_if_absent()
-    return _start(rollup, table.write, checkpoint, trigger=trigger, output_mode="update")
+    return _start(rollup, table.write, checkpoint, trigger=trigger, output_mode="update", partitions=partitions)
 
 
 def read_dashboard(spark: SparkSession, table_path: str) -> DataFrame:
