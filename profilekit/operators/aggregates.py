@@ -140,3 +140,18 @@ def age_quantiles(
         "ages",
         *[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(["p25", "p50", "p75", "p90"])],
     )
+
+
+def domain_case_variants(flat: DataFrame) -> DataFrame:
+    """Email domains seen under more than one spelling of case, with messages per spelling.
+
+    Counts per exact domain first (a partial aggregate), then compares the
+    spellings of each lower-cased domain on those few rows.
+    """
+    counts = domain_counts(flat)
+    keyed = counts.withColumn("domain_key", F.lower("email_domain"))
+    spellings = keyed.groupBy("domain_key").agg(F.count(F.lit(1)).alias("_spellings"))
+    return (
+        keyed.join(spellings.filter(F.col("_spellings") > 1), "domain_key")
+        .select("domain_key", "email_domain", F.col("domain_count").alias("messages"))
+    )

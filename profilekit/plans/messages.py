@@ -180,6 +180,11 @@ def domain_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def domain_case_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Email domains kept apart only by letter case, with kept messages per spelling."""
+    return A.domain_case_variants(_kept(spark, folder, ["email"]))
+
+
 def nationality_average_age(spark: SparkSession, folder: str) -> DataFrame:
     return A.nationality_average_age(_kept(spark, folder, ["age", "nat"]))
 
@@ -427,3 +432,11 @@ SELECT CAST(timezone('UTC', msg_ts) AS DATE) AS batch_day, count(*) AS messages,
        count(*) FILTER (WHERE NOT kept AND reason = 'missing_required') AS missing_required
 FROM classified GROUP BY 1
 """
+
+DOMAIN_CASE_VARIANTS_SQL = PARSED_MESSAGES_SQL + """
+, counts AS (SELECT email_domain, count(*) AS messages FROM flat GROUP BY email_domain)
+SELECT lower(email_domain) AS domain_key, email_domain, messages FROM counts
+WHERE lower(email_domain) IN (
+    SELECT lower(email_domain) FROM counts GROUP BY 1 HAVING count(*) > 1
+)
+"""

@@ -12,6 +12,7 @@ CASES = [
     ("average_age", M.average_age, M.AVERAGE_AGE_SQL),
     ("nationality_counts", M.nationality_counts, M.NATIONALITY_COUNTS_SQL),
     ("domain_counts", M.domain_counts, M.DOMAIN_COUNTS_SQL),
+    ("domain_case_variants", M.domain_case_variants, M.DOMAIN_CASE_VARIANTS_SQL),
     ("average_age_by_day", M.average_age_by_day, M.AVERAGE_AGE_BY_DAY_SQL),
     ("nationality_counts_by_day", M.nationality_counts_by_day, M.NATIONALITY_COUNTS_BY_DAY_SQL),
     ("domain_counts_by_day", M.domain_counts_by_day, M.DOMAIN_COUNTS_BY_DAY_SQL),
