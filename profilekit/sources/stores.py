@@ -134,8 +134,10 @@ class MetricLog:
         """Write the long-layout rows of one or more batches, replacing those batches."""
         self.create_if_absent()
         cols = [f.name for f in self._schema.fields]
-        # Aggregate rows are few; one task per (collection, batch) writes one file each.
-        clustered = rows.select(*cols).repartition("collection", self.batch)
+        # One file per (collection, batch) folder. An explicit task count keeps the
+        # files written in parallel rather than coalesced into one writing task.
+        tasks = self.spark.sparkContext.defaultParallelism
+        clustered = rows.select(*cols).repartition(tasks, "collection", self.batch)
         _overwrite_partitions(clustered, self.path, ["collection", self.batch])
 
     def scan(self) -> DataFrame:
