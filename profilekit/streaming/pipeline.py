@@ -36,8 +36,14 @@ DEFAULT_HORIZON = "30 days"
 BatchHook = Callable[[int, str], None]
 
 
-def distinct_positions(messages: DataFrame, horizon: str = DEFAULT_HORIZON) -> DataFrame:
-    """Drop rows landed twice (same topic, partition, offset) from a stream."""
+def distinct_positions(messages: DataFrame, horizon: str | None = DEFAULT_HORIZON) -> DataFrame:
+    """Drop rows landed twice (same topic, partition, offset) from a stream.
+
+    ``horizon=None`` keeps every row, for sources that deliver each position
+    once (a Kafka topic read directly), and holds no de-duplication state.
+    """
+    if horizon is None:
+        return messages
     return messages.withWatermark("msg_ts", horizon).dropDuplicatesWithinWatermark(S.POSITION)
 
 
@@ -137,7 +143,7 @@ def start_profile_job(
     sinks: ProfileSinks,
     checkpoint: str,
     *,
-    horizon: str = DEFAULT_HORIZON,
+    horizon: str | None = DEFAULT_HORIZON,
     trigger: dict | None = None,
     partitions: int | None = None,
     between: BatchHook | None = None,
@@ -181,7 +187,7 @@ def start_running_totals(
     table_path: str,
     checkpoint: str,
     *,
-    horizon: str = DEFAULT_HORIZON,
+    horizon: str | None = DEFAULT_HORIZON,
     trigger: dict | None = None,
     partitions: int | None = None,
 ) -> StreamingQuery:
@@ -310,7 +316,7 @@ def start_quarantine(
     table_path: str,
     checkpoint: str,
     *,
-    horizon: str = DEFAULT_HORIZON,
+    horizon: str | None = DEFAULT_HORIZON,
     trigger: dict | None = None,
     partitions: int | None = None,
 ) -> StreamingQuery:
@@ -361,7 +367,7 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_topic_copy(
-    messages: DataFrame, path: str, checkpoint: str, *, horizon: str = DEFAULT_HORIZON,
+    messages: DataFrame, path: str, checkpoint: str, *, horizon: str | None = DEFAULT_HORIZON,
     trigger: dict | None = None,
     partitions: int | None = None,
 ) -> StreamingQuery:
