@@ -100,6 +100,16 @@ def reconcile_tables(
     )
 
 
+def key_segments(rows: DataFrame, key: str, order: Sequence[str], segments: int) -> DataFrame:
+    """Adds ``seg``: rows range-partitioned on (key, order) into ``segments`` parts.
+
+    Segments hold about equal numbers of rows, so a key with many rows spans
+    several consecutive segments. Materialise the result (checkpoint or
+    write) before using ``seg`` twice: the ranges come from a sample.
+    """
+    return rows.repartitionByRange(segments, key, *order).withColumn("seg", F.spark_partition_id())
+
+
 def profile_versions(flat: DataFrame, segments: int | None = None) -> DataFrame:
     """Change history per email: a new version whenever the profile values change.
 
@@ -128,11 +138,7 @@ def profile_versions(flat: DataFrame, segments: int | None = None) -> DataFrame:
     order = ["msg_offset", "msg_partition"]
     n = segments or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = flat.select("email", *order, "msg_ts", F.struct(*values).alias("v"))
-    segmented = (
-        rows.repartitionByRange(n, "email", *order)
-        .withColumn("seg", F.spark_partition_id())
-        .checkpoint()
-    )
+    segmented = key_segments(rows, "email", order, n).checkpoint()
     w = Window.partitionBy("email", "seg").orderBy(*order)
     prev = F.lag("v").over(w)
     # The first row of a segment is settled below, against the previous segment.

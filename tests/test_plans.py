@@ -48,3 +48,23 @@ def test_time_filter_reaches_the_scan(spark, sf_small):
 def test_latest_row_uses_partial_group_limit(spark, sf_small):
     plan = _plan(TB.profile_table_as_of(spark, sf_small))
     assert "WindowGroupLimit" in plan, plan
+
+
+def test_hot_email_spreads_over_segments(spark, sf_mid):
+    """The busiest email's messages are cut into several balanced segments."""
+    from pyspark.sql import functions as F
+
+    from profilekit import schema as S
+    from profilekit.operators import parse as P
+    from profilekit.operators.profile_table import key_segments
+    from profilekit.sources.tables import Tables
+
+    flat = P.kept_profiles(Tables(spark, sf_mid).messages(), ["email"])
+    seg = key_segments(flat, "email", ["msg_offset", "msg_partition"], 32).checkpoint()
+    total = seg.count()
+    sizes = [r["count"] for r in seg.groupBy("seg").count().collect()]
+    hot = seg.groupBy("email").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("seg").alias("segs"))
+    top = hot.orderBy(F.desc("n")).first()
+    assert top["n"] > total / 32 * 2
+    assert top["segs"] >= 2
+    assert max(sizes) < 3 * total / 32
