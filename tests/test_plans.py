@@ -54,7 +54,6 @@ def test_hot_email_spreads_over_segments(spark, sf_mid):
     """The busiest email's messages are cut into several balanced segments."""
     from pyspark.sql import functions as F
 
-    from profilekit import schema as S
     from profilekit.operators import parse as P
     from profilekit.operators.profile_table import key_segments
     from profilekit.sources.tables import Tables
