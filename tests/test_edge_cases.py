@@ -260,3 +260,15 @@ def test_personal_data_patterns(spark, value, category, expected):
 
     got = spark.createDataFrame([(value,)], "v string").select(matches(F.col("v"), category)).first()[0]
     assert got is expected
+
+
+def test_keyed_table_compaction_keeps_the_current_table(spark, messages):
+    flat = P.flat_profiles(messages)
+    root = run_dir(spark, "compact-test")
+    table = KeyedTable(spark, f"{root}/changes")
+    table.upsert(flat.filter("msg_offset < 4"), 0)
+    table.upsert(flat.filter("msg_offset >= 4"), 1)
+    table.compact(f"{root}/compacted")
+    compacted = KeyedTable(spark, f"{root}/compacted")
+    assert Counter(map(tuple, compacted.read().collect())) == Counter(map(tuple, table.read().collect()))
+    assert compacted.changes().select("batch_id").distinct().count() == 1
