@@ -272,3 +272,21 @@ def test_keyed_table_compaction_keeps_the_current_table(spark, messages):
     compacted = KeyedTable(spark, f"{root}/compacted")
     assert Counter(map(tuple, compacted.read().collect())) == Counter(map(tuple, table.read().collect()))
     assert compacted.changes().select("batch_id").distinct().count() == 1
+
+
+def test_address_and_domain_rules(spark):
+    rows = [
+        ("1 Road", "Lyon", None, 69001, "France", "a@b.test"),
+        ("", None, "", None, None, "x@"),
+        (None, None, None, None, None, " x@y"),
+        ("2 Lane", "Oslo", "Viken", None, "Norway", "no-at-sign"),
+    ]
+    df = spark.createDataFrame(
+        rows, "street string, city string, state string, postcode int, country string, email string"
+    )
+    got = df.select(
+        C.full_address("street", "city", "state", "postcode", "country").alias("a"),
+        C.email_domain("email").alias("d"),
+    ).collect()
+    assert [r["a"] for r in got] == ["1 Road, Lyon, 69001, France", ", ", "", "2 Lane, Oslo, Viken, Norway"]
+    assert [r["d"] for r in got] == ["b.test", "", "y", "no-at-sign"]
