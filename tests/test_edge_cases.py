@@ -290,3 +290,12 @@ def test_address_and_domain_rules(spark):
     ).collect()
     assert [r["a"] for r in got] == ["1 Road, Lyon, 69001, France", ", ", "", "2 Lane, Oslo, Viken, Norway"]
     assert [r["d"] for r in got] == ["b.test", "", "y", "no-at-sign"]
+
+
+def test_keyed_table_ignores_batch_order(spark, messages):
+    """Later offsets written first, earlier ones in a later batch: the same table."""
+    flat = P.flat_profiles(messages)
+    table = KeyedTable(spark, f"{run_dir(spark, 'order-test')}/t")
+    table.upsert(flat.filter("msg_offset >= 5"), 0)
+    table.upsert(flat.filter("msg_offset < 5"), 1)
+    assert Counter(map(tuple, table.read().collect())) == Counter(map(tuple, PT.upsert_table(flat).collect()))
