@@ -48,3 +48,12 @@ def test_empty_input(spark, empty_tables, name, job):
         assert {(r["chart"], r["label"]) for r in rows} == {("average_age", "overall"), ("average_age", "first_batch")}
     else:
         assert rows == []
+
+
+def test_command_line_runs_a_job(spark, sf_small):
+    from profilekit.__main__ import jobs, main
+
+    assert set(jobs()) == {n for n, _ in _jobs()}
+    out = run_dir(spark, "cli-test")
+    assert main(["nationality_counts", sf_small, out], spark=spark) == 0
+    assert spark.read.parquet(out).count() > 0
