@@ -7,10 +7,10 @@ search picks the spelling that is likeliest under a character trigram model
 counted over the whole corpus. Plain words have one reading and are kept.
 
 The restored text is then scored. Strings of four to six characters carry the
-evidence that labelled documents give for them; the strongest place of a text
-decides, so a long text is not excused by its length. A logistic curve turns
-that evidence into a probability. It is fitted on evidence from which each
-document's own label was taken out, as if the document had not been seen.
+evidence that labelled documents give for them. A logistic regression weighs a
+text's strongest place, so a long text is not excused by its length, with all its
+evidence against that length. It is fitted on evidence from which each document's
+own label was taken out, as if the document had not been seen.
 """
 
 from __future__ import annotations
@@ -49,7 +49,9 @@ BUCKETS = 1 << 23
 # Labelled documents that the classifier is fitted on, at most.
 SAMPLE_ROWS = 20_000
 # Documents' worth of doubt about the evidence of a rare string.
-DOUBT = 8.0
+DOUBT = 2.0
+# A string counts if toxic texts have it this many times as often as clean ones.
+TELLING = 5
 
 
 def _codes(data: np.ndarray) -> np.ndarray:
@@ -150,7 +152,7 @@ def _buckets(data: np.ndarray) -> Iterator[np.ndarray]:
     value = np.zeros(len(data), np.uint32)
     for n in range(max(GRAMS)):
         value = value * np.uint32(0x01000193)
-        value[: len(data) - n] += data[n:] + np.uint32(1)
+        value[: max(0, len(data) - n)] += data[n:] + np.uint32(1)
         if n + 1 in GRAMS:
             mixed = (value ^ (value >> np.uint32(15))) * np.uint32(0x2C1B3C6D + 2 * n)
             yield (mixed >> np.uint32(32 - BUCKETS.bit_length() + 1)).astype(np.int32)
@@ -162,10 +164,10 @@ def _evidence(toxic: np.ndarray, clean: np.ndarray, rate: float) -> np.ndarray:
     return np.maximum(odds, 0).astype(np.float32)
 
 
-def _strongest(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """Each text's highest mean evidence of the strings that start at one place."""
+def _features(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """Per text: the highest mean evidence of the strings that start at one place, all evidence, and the length."""
     offsets, data = utf8_buffer(texts)
-    found = np.zeros(len(texts), np.float32)
+    found = np.zeros((len(texts), 3))
     if not len(data):
         return found
     at = np.zeros(len(data), np.float32)
@@ -173,9 +175,11 @@ def _strongest(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
         weight = weights[bucket]
         for back in range(1, n):  # strings that run into the next text do not count
             weight[np.maximum(offsets[1:] - back, 0)[offsets[1:] > 0]] = 0
-        at += weight
+        at += weight / np.float32(len(GRAMS))
     some = np.flatnonzero(np.diff(offsets))
-    found[some] = np.maximum.reduceat(at, offsets[some]) / len(GRAMS)
+    found[some, 0] = np.maximum.reduceat(at, offsets[some])
+    found[some, 1] = np.log1p(np.add.reduceat(at, offsets[some], dtype=np.float64))
+    found[:, 2] = np.log1p(np.diff(offsets))
     return found
 
 
@@ -185,7 +189,7 @@ class Model:
     def __init__(self, costs: np.ndarray, rate: float, buckets: np.ndarray, toxic: np.ndarray, clean: np.ndarray):
         self.costs, self.rate = costs, rate
         self.buckets, self.toxic, self.clean = buckets, toxic, clean
-        self.slope, self.shift = 1.0, math.log(rate / (1 - rate))
+        self.slopes, self.shift = np.zeros(3), math.log(rate / (1 - rate))
 
     def weights(self, without: int | None = None) -> np.ndarray:
         """Evidence per bucket; ``without`` takes out one document of that label."""
@@ -194,21 +198,29 @@ class Model:
         table[self.buckets] = _evidence(np.maximum(toxic, 0), np.maximum(clean, 0), self.rate)
         return table
 
-    def fit_curve(self, strength: np.ndarray, label: np.ndarray) -> None:
-        """Logistic regression on one feature by Newton steps, with a small penalty on the slope."""
-        x = np.stack([strength, np.ones(len(strength))], 1)
-        w = np.array([1.0, self.shift])
-        for _ in range(50):
+    def fit_curve(self, features: np.ndarray, label: np.ndarray) -> None:
+        """Logistic regression: Newton steps, halved until the loss falls."""
+        middle, scale = features.mean(0), np.maximum(features.std(0), 1e-6)
+        x = np.column_stack([(features - middle) / scale, np.ones(len(features))])
+        ridge = np.array([0.05, 0.05, 0.05, 1e-6])
+
+        def loss(w: np.ndarray) -> float:
+            return float(np.logaddexp(0, x @ w * (1 - 2 * label)).sum() + (ridge * w * w).sum() / 2)
+
+        w = np.array([0.0, 0.0, 0.0, self.shift])
+        for _ in range(100):
             p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-            gradient = x.T @ (p - label) + [0.1 * w[0], 0]
-            step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag([0.1, 1e-3]), gradient)
-            w -= np.clip(step, -2, 2)
+            step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge), x.T @ (p - label) + ridge * w)
+            while loss(w - step) > loss(w) and abs(step).max() > 1e-9:
+                step = step / 2
+            w = w - step
             if abs(step).max() < 1e-6:
                 break
-        self.slope, self.shift = max(0.0, float(w[0])), float(w[1])
+        self.slopes = w[:3] / scale
+        self.shift = float(w[3] - middle @ self.slopes)
 
-    def score(self, strength: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * strength.astype(np.float64) + self.shift, -30, 30)))
+    def score(self, features: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(features @ self.slopes + self.shift, -30, 30)))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -253,18 +265,20 @@ def train(docs: DataFrame, labels: DataFrame, *, sample_rows: int = SAMPLE_ROWS)
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
     )
     # Only strings that speak for a toxic text; at most BUCKETS, in practice some thousands.
-    telling = counted.filter((F.col("toxic") > 1) & (F.col("toxic") > 2 * rate * (F.col("toxic") + F.col("clean")))).toPandas()
+    telling = counted.filter((F.col("toxic") > 1) & (F.col("toxic") * (1 - rate) > TELLING * rate * F.col("clean"))).toPandas()
     model = Model(costs, rate, *(telling[c].to_numpy(np.int64) for c in ("bucket", "toxic", "clean")))
 
+    names = ["strongest", "sum", "length"]
+
     def unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = [model.weights(without=label) for label in (0, 1)]
         for batch in batches:
             label = batch.column(0).to_numpy()
-            strength = np.where(label == 1, *(_strongest(batch.column(1), tables[x]) for x in (1, 0)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(strength.astype(np.float32))], ["toxic", "strength"])
+            features = np.where(label[:, None] == 1, *(_features(batch.column(1), tables[x]) for x in (1, 0)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, features.T.copy())], ["toxic", *names])
 
-    points = sample.mapInArrow(unseen, "toxic int, strength float").toPandas()  # one number for each sampled row
-    model.fit_curve(points["strength"].to_numpy(np.float64), points["toxic"].to_numpy(np.float64))
+    points = sample.mapInArrow(unseen, "toxic int, strongest double, sum double, length double").toPandas()  # of sampled rows only
+    model.fit_curve(points[names].to_numpy(np.float64), points["toxic"].to_numpy(np.float64))
     return model
 
 
@@ -277,16 +291,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, *, sample_rows: int = SAM
     """
     model = train(docs, labels, sample_rows=sample_rows)
     narrow = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         if model:
             restorer, weights = Restorer(model.costs), model.weights()
         for batch in batches:
             score = np.zeros(len(batch))
             if model:
-                score = model.score(_strongest(restorer.column(batch.column(2)), weights))
+                score = model.score(_features(restorer.column(batch.column(2)), weights))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(score), pa.array((score >= 0.5).astype(np.int32))],
                 ["doc_id", "held_out", "score", "predicted"],
