@@ -54,11 +54,14 @@ def page_records(
         F.col(url_col).alias("url"),
         F.coalesce(F.col(body_col), F.lit("")).alias("body"),
     ).withColumns({"payload_bytes": F.octet_length("body").cast("long"), "payload_digest": sha1_base32(F.col("body"))})
-    first = measured.groupBy("payload_digest", "payload_bytes").agg(F.min("page_id").alias("first_id"))
-    other = ~F.col("first_id").eqNullSafe(F.col("page_id")) & (F.col("payload_bytes") >= least_bytes)
-    return measured.join(first, ["payload_digest", "payload_bytes"]).select(
-        "page_id", "url", "body", "payload_bytes", "payload_digest", F.when(other, F.col("first_id")).alias("refers_to")
-    )
+    narrow = measured.select("page_id", "payload_digest").filter(F.col("payload_bytes") >= least_bytes)
+    first = narrow.groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"))
+    # Written out, so that Spark knows its size and moves the bodies only if it is large.
+    folder = run_dir(pages.sparkSession, "revisits")
+    narrow.join(first, "payload_digest").filter(~F.col("refers_to").eqNullSafe(F.col("page_id"))).distinct().write.parquet(folder)
+    revisits = pages.sparkSession.read.parquet(folder).withColumnsRenamed({"page_id": "_id", "payload_digest": "_digest"})
+    same = F.col("page_id").eqNullSafe(F.col("_id")) & (F.col("payload_digest") == F.col("_digest"))
+    return measured.join(revisits, same, "left").drop("_id", "_digest")
 
 
 def _header(name: str, value: Column) -> Column:
@@ -139,7 +142,7 @@ def read_record(content: bytes) -> dict:
 def _pieces(spark: SparkSession, folder: str) -> DataFrame:
     """What follows each magic up to the next, in file order within each split."""
     return spark.read.option("lineSep", MAGIC).text(folder).select(
-        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").cast("binary").alias("piece"),
     )
