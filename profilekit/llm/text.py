@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,3 +31,13 @@ def utf8_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(len(column) + 1, np.int64), np.zeros(0, np.uint8)
     data = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     return offsets - offsets[0], data
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], column: int, most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that their texts hold about ``most_bytes``, or are a single text."""
+    for batch in batches:
+        offsets, start = utf8_buffer(batch.column(column))[0], 0
+        while start < len(batch):
+            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + most_bytes, "right")) - 1)
+            yield batch.slice(start, end - start)
+            start = end

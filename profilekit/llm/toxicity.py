@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profilekit.llm.text import utf8_buffer
+from profilekit.llm.text import small_batches, utf8_buffer
 from profilekit.session import run_dir
 
 # Letters that each symbol resembles.
@@ -66,7 +66,7 @@ def trigram_costs(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SIZE**3, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches, 0):
             code = _codes(utf8_buffer(batch.column(0))[1])
             if len(code) > 2:
                 total += np.bincount((code[:-2] * SIZE + code[1:-1]) * SIZE + code[2:], minlength=SIZE**3)
@@ -238,7 +238,7 @@ def train(docs: DataFrame, labels: DataFrame, *, sample_rows: int = SAMPLE_ROWS)
 
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(costs)
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             yield pa.RecordBatch.from_arrays([batch.column(0), restorer.column(batch.column(1))], ["toxic", "text"])
 
     picked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
@@ -272,7 +272,7 @@ def train(docs: DataFrame, labels: DataFrame, *, sample_rows: int = SAMPLE_ROWS)
 
     def unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = [model.weights(without=label) for label in (0, 1)]
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             label = batch.column(0).to_numpy()
             features = np.where(label[:, None] == 1, *(_features(batch.column(1), tables[x]) for x in (1, 0)))
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, features.T.copy())], ["toxic", *names])
@@ -295,7 +295,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, *, sample_rows: int = SAM
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if model:
             restorer, weights = Restorer(model.costs), model.weights()
-        for batch in batches:
+        for batch in small_batches(batches, 2):
             score = np.zeros(len(batch))
             if model:
                 score = model.score(_features(restorer.column(batch.column(2)), weights))
