@@ -46,9 +46,7 @@ def identifier_edges(messages: DataFrame) -> DataFrame:
     )
 
 
-def connected_emails(
-    messages: DataFrame, *, max_rounds: int = 100
-) -> DataFrame:
+def connected_emails(messages: DataFrame) -> DataFrame:
     """One row per email: ``subject`` (smallest email of its group) and ``emails`` (group size)."""
     spark = messages.sparkSession
     shared_dir(spark)  # makes sure reliable checkpoints have a folder
@@ -56,7 +54,7 @@ def connected_emails(
     # Phone and cell are required, so every kept email has at least one identifier.
     labels = edges.select("email").distinct().select("email", F.col("email").alias("label")).checkpoint()
 
-    for _ in range(max_rounds):
+    while True:
         ident_label = (
             edges.join(labels, "email")
             .groupBy("ident")
@@ -93,8 +91,6 @@ def connected_emails(
         labels = updated.drop("_changed")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"subject linkage did not converge in {max_rounds} rounds")
 
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("emails"))
     return labels.join(sizes, "label").select(

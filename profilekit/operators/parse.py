@@ -1,9 +1,9 @@
 """Decode, parse, validate and flatten landed profile messages.
 
-One JSON parse per message. The payload text is wrapped as ``[text]`` and
-parsed as an array of profiles: exactly one JSON value gives an array of one
-element, so trailing junk, truncation and a second value all fail inside the
-same parse. The parse sits inside a one-row generator, which stops Catalyst
+One JSON parse per message. The payload text is wrapped as ``[text, end mark]``
+and parsed as an array of profiles: exactly one JSON value gives two elements
+with the mark last, so trailing junk, a closing bracket too many, truncation and
+a second value all fail inside the same parse. The parse sits inside a one-row generator, which stops Catalyst
 from copying ``from_json`` into every pushed-down predicate (the plain
 ``select("data.*")`` then ``filter`` shape parses each message once per
 required field).
@@ -56,8 +56,12 @@ def payload_text(value: Column | str = "value") -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+# Stands behind the payload in the parsed array; a name that no profile has.
+END_MARK = "end of payload"
+
+
 def _wrapped(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit("]"))
+    return F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":true}}]'))
 
 
 def parse_payloads(
@@ -78,12 +82,16 @@ def parse_payloads(
     """
     doc_schema = S.payload_schema(leaves, postcode_type=postcode_type, keep_required=keep_required)
     text = payload_text("value")
-    docs = F.from_json(_wrapped(text), T.ArrayType(doc_schema), JSON_OPTIONS)
+    marked = T.StructType([*doc_schema.fields, T.StructField(END_MARK, T.BooleanType())])
+    docs = F.from_json(_wrapped(text), T.ArrayType(marked), JSON_OPTIONS)
     fields = [docs.alias("_docs")]
     if with_text:
         fields.append(text.alias("text"))
     parsed = messages.select(*carry, F.inline(F.array(F.struct(*fields))))
-    one = F.when(F.size("_docs") == 1, F.col("_docs")[0])
+    whole = (F.size("_docs") == 2) & F.col("_docs")[1][END_MARK] & F.col("_docs")[0][END_MARK].isNull()
+    first = F.col("_docs")[0]
+    fields = F.struct(*[first[name].alias(name) for name in doc_schema.fieldNames()])
+    one = F.when(whole & first.isNotNull(), fields if doc_schema.fields else first)
     out = [*carry, one.alias(DOC)]
     if with_text:
         out.append("text")
@@ -205,7 +213,7 @@ def reject_reason(doc: str = DOC, text: str = "text") -> Column:
     """
     value = F.col("value")
     raw = value.cast("string")
-    single_value = F.json_array_length(_wrapped(F.col(text))) == 1
+    single_value = F.json_array_length(_wrapped(F.col(text))) == 2
     return (
         F.when(value.isNull(), F.lit("null_value"))
         .when(~F.is_valid_utf8(raw), F.lit("invalid_utf8"))

@@ -205,7 +205,7 @@ def erasure_request_match(
 
 def erased_subject_flags(messages: DataFrame, requests: DataFrame) -> DataFrame:
     """Each message with ``erased`` (its key or payload email is erasable) and,
-    for erased ones, the matching normalised ``subject`` email.
+    for erased ones, the matching normalised emails as ``subjects``.
 
     Matching runs on narrow rows (position and candidate email); only the
     matched positions, a small set, are joined back to the full messages.
@@ -226,13 +226,13 @@ def erased_subject_flags(messages: DataFrame, requests: DataFrame) -> DataFrame:
     hits = (
         candidates.join(side if side is not None else erasable, "norm_email", "left_semi")
         .groupBy(*S.POSITION)
-        .agg(F.min("norm_email").alias("subject"))
+        .agg(F.collect_set("norm_email").alias("subjects"))
         .withColumn("erased", F.lit(True))
     )
     hit_side = bounded_broadcast(hits)
     flagged = parsed.select(*cols).join(hit_side if hit_side is not None else hits, S.POSITION, "left")
     return flagged.select(
-        *cols, F.coalesce(F.col("erased"), F.lit(False)).alias("erased"), "subject"
+        *cols, F.coalesce(F.col("erased"), F.lit(False)).alias("erased"), "subjects"
     )
 
 

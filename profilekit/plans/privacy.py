@@ -41,17 +41,14 @@ def erasure_request_match(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_purge(spark: SparkSession, folder: str, cutoff: str = PURGE_CUTOFF) -> DataFrame:
     """Classify stored rows; rewrite the store with kept rows; write counts and the suppression list.
 
-    The classification is written once and every output is derived from
-    that written copy, so the store is read and joined once.
+    Of erased and expired profiles only the email and class are written.
     """
     t = Tables(spark, folder)
     out = run_dir(spark, "personal_data_purge")
     classes = PR.purge_classes(t.stored_profiles(), t.erasure_requests(), cutoff)
-    classes.write.mode("overwrite").partitionBy("class").parquet(f"{out}/classified")
-    written = spark.read.schema(classes.schema).parquet(f"{out}/classified")
-    written.filter(F.col("class") == "kept").drop("class").write.mode("overwrite").parquet(
-        f"{out}/stored_profiles"
-    )
+    classes.select("email", "class").write.parquet(f"{out}/classified")
+    classes.filter(F.col("class") == "kept").drop("class").write.parquet(f"{out}/stored_profiles")
+    written = spark.read.parquet(f"{out}/classified")
     written.groupBy("class").count().write.mode("overwrite").json(f"{out}/class_counts")
     PR.erasable_emails(t.erasure_requests()).write.mode("overwrite").parquet(f"{out}/suppression")
     return written.select("email", "class")
@@ -60,27 +57,17 @@ def personal_data_purge(spark: SparkSession, folder: str, cutoff: str = PURGE_CU
 def message_log_erasure(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the landed topic without any message of an erased subject.
 
-    One job writes every distinct message into ``erased=false`` (the
-    rewritten topic) or ``erased=true``; the removed count per subject email
-    is then taken from the small erased part.
+    Nothing of an erased message is written but its subjects' emails, with the
+    number of messages removed for each.
     """
     t = Tables(spark, folder)
     out = run_dir(spark, "message_log_erasure")
     flagged = PR.erased_subject_flags(t.messages(), t.erasure_requests())
-    cols = ["key", "value", "topic", "msg_partition", "msg_offset", "msg_ts"]
-    positions = flagged.select(
-        *cols, "erased", F.when(F.col("erased"), F.col("subject")).alias("subject")
-    ).distinct()
-    positions.write.mode("overwrite").partitionBy("erased").parquet(f"{out}/topic")
-    written = spark.read.schema(positions.schema).parquet(f"{out}/topic")
-    (
-        written.filter(F.col("erased"))
-        .groupBy("subject")
-        .agg(F.count(F.lit(1)).alias("removed"))
-        .write.mode("overwrite")
-        .parquet(f"{out}/removed_counts")
-    )
-    return written.filter(~F.col("erased")).select(*cols)
+    removed = flagged.filter("erased").select(*S.POSITION, F.explode("subjects").alias("subject")).distinct()
+    removed.groupBy("subject").agg(F.count(F.lit(1)).alias("removed")).write.parquet(f"{out}/removed_counts")
+    remaining = flagged.filter(~F.col("erased")).select("key", "value", "topic", "msg_partition", "msg_offset", "msg_ts")
+    remaining.distinct().write.parquet(f"{out}/topic")
+    return spark.read.schema(remaining.schema).parquet(f"{out}/topic")
 
 
 def subject_linkage(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ and the same checkpoint, so a restart continues from the recorded position.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,13 +82,13 @@ def topic_rekey(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _profile_job(spark: SparkSession, folder: str, job: str, *, table: bool, logs: bool,
-                 suppress: DataFrame | None = None) -> tuple[KeyedTable | None, MetricLog | None]:
+                 requests: Callable[[], DataFrame] | None = None) -> tuple[KeyedTable | None, MetricLog | None]:
     out = run_dir(spark, job)
     sinks = SP.ProfileSinks(
         spark, f"{out}/table" if table else None, f"{out}/logs" if logs else None
     )
     q = SP.start_profile_job(
-        Tables(spark, folder).messages_stream(), sinks, f"{out}/checkpoint", suppress=suppress,
+        Tables(spark, folder).messages_stream(), sinks, f"{out}/checkpoint", requests=requests,
         partitions=_state_partitions(spark),
     )
     SP.run(q)
@@ -111,11 +113,46 @@ def profile_stream_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+class StoppedBetweenSinks(RuntimeError):
+    """Raised on purpose to stop a job after its first sink."""
+
+
+def profile_stream_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """A recovery drill: stop the job after the table of its first batch was written and
+    its logs were not, restart it from its checkpoint, and return the logs."""
+    logs, _ = stop_and_resume(spark, folder)
+    return logs
+
+
+def stop_and_resume(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The logs and the table after the drill; fails if there was a batch but no stop."""
+    out = run_dir(spark, "profile_stream_resume")
+    sinks = SP.ProfileSinks(spark, f"{out}/table", f"{out}/logs")
+    stopped = []
+
+    def stop(batch_id: int, sink: str) -> None:
+        stopped.append(batch_id)
+        raise StoppedBetweenSinks(f"stopped after the {sink} sink of batch {batch_id}")
+
+    for between in (stop, None):
+        q = SP.start_profile_job(
+            Tables(spark, folder).messages_stream(), sinks, f"{out}/checkpoint", between=between,
+            partitions=_state_partitions(spark),
+        )
+        try:
+            SP.run(q)
+        except Exception as err:  # the query reports the stop as its own failure
+            if between is None or "StoppedBetweenSinks" not in str(err):
+                raise
+    if not stopped and not sinks.table.changes().isEmpty():
+        raise RuntimeError("the job was not stopped between its sinks")
+    return sinks.logs.read(), sinks.table.read()
+
+
 def suppressed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream ingest into the keyed table that drops erased subjects before storing."""
-    suppress = SP.suppression_list(Tables(spark, folder).erasure_requests())
     table, _ = _profile_job(
-        spark, folder, "suppressed_stream_ingest", table=True, logs=False, suppress=suppress
+        spark, folder, "suppressed_stream_ingest", table=True, logs=False, requests=Tables(spark, folder).erasure_requests
     )
     return table.read()
 
@@ -226,3 +263,6 @@ STREAM_REJECTED_MESSAGES_SQL = REJECTED_MESSAGES_SQL
 PROFILE_STREAM_TO_TABLE_SQL = PROFILE_UPSERT_SQL
 PROFILE_STREAM_FANOUT_SQL = PROFILE_UPSERT_SQL
 PROFILE_STREAM_BATCH_METRICS_SQL = METRIC_LOG_APPEND_SQL
+
+# The resumed run's logs equal one uninterrupted run, which equals the per-day logs.
+PROFILE_STREAM_RESUME_SQL = METRIC_LOG_APPEND_SQL

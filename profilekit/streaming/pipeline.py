@@ -8,9 +8,8 @@ whichever sink it had reached, is written again without double counting,
 and one checkpoint serves both.
 
 Rows landed twice share a position; :func:`distinct_positions` drops the
-later copy with a deduplication state that expires after ``horizon`` of
-event time. ``horizon`` must exceed how late a message can arrive: rows
-later than that behind the newest event are treated as expired.
+later copy, however late it or any other message arrives. Jobs whose sinks keep
+only the latest row per email need no such step and hold no state.
 """
 
 from __future__ import annotations
@@ -30,21 +29,16 @@ from profilekit.operators import parse as P
 from profilekit.operators.privacy import erasable_emails
 from profilekit.sources.stores import KeyedTable, MetricLog, metric_rows, path_exists
 
-# How long a position is remembered for de-duplication, in event time.
-DEFAULT_HORIZON = "30 days"
-
 BatchHook = Callable[[int, str], None]
 
 
-def distinct_positions(messages: DataFrame, horizon: str | None = DEFAULT_HORIZON) -> DataFrame:
+def distinct_positions(rows: DataFrame) -> DataFrame:
     """Drop rows landed twice (same topic, partition, offset) from a stream.
 
-    ``horizon=None`` keeps every row, for sources that deliver each position
-    once (a Kafka topic read directly), and holds no de-duplication state.
+    There is no watermark: a message is never too late, so results do not depend
+    on how the topic was cut into batches. The state store keeps each position.
     """
-    if horizon is None:
-        return messages
-    return messages.withWatermark("msg_ts", horizon).dropDuplicatesWithinWatermark(S.POSITION)
+    return rows.dropDuplicates(S.POSITION)
 
 
 def flat_stream(messages: DataFrame) -> DataFrame:
@@ -143,25 +137,34 @@ def start_profile_job(
     sinks: ProfileSinks,
     checkpoint: str,
     *,
-    horizon: str | None = DEFAULT_HORIZON,
     trigger: dict | None = None,
     partitions: int | None = None,
     between: BatchHook | None = None,
-    suppress: DataFrame | None = None,
+    requests: Callable[[], DataFrame] | None = None,
+    deduplicate: bool = True,
 ) -> StreamingQuery:
     """Start the processing job: one read and one parse per micro-batch, both sinks.
 
-    ``suppress`` is a list of erasable normalised emails (``norm_email``);
-    messages of those subjects are dropped before any sink sees them.
+    ``requests`` reads the erasure requests; it is called for every micro-batch, so
+    one that lands while the job runs takes effect in the next batch. Messages of
+    erased subjects are dropped before any sink sees them. ``deduplicate=False`` is
+    for sources that deliver each position once, such as Kafka read directly.
     ``between`` is called after each sink of each batch (for monitoring).
     """
     sinks.create()
-    flat = flat_stream(distinct_positions(messages, horizon))
-    if suppress is not None:
-        flat = without_erased(flat, suppress)
+    flat = flat_stream(messages)
+    # The table keeps the latest row per email, so only the logs would count a copy twice.
+    if deduplicate and sinks.logs is not None:
+        flat = distinct_positions(flat)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if requests is not None:
+            batch = without_erased(batch, erasable_emails(requests()))
+        sinks.write_batch(batch, batch_id, between)
+
     return _start(
         flat,
-        lambda df, batch_id: sinks.write_batch(df, batch_id, between),
+        write,
         checkpoint,
         trigger=trigger,
         partitions=partitions,
@@ -169,7 +172,7 @@ def start_profile_job(
 
 
 def without_erased(flat: DataFrame, erasable: DataFrame) -> DataFrame:
-    """Rows whose normalised email is not on the suppression list (stream-static anti-join)."""
+    """Rows whose normalised email is not on the suppression list."""
     keyed = flat.withColumn("_norm", C.normalized_email("email"))
     out = keyed.join(
         erasable.select(F.col("norm_email").alias("_norm")), on="_norm", how="left_anti"
@@ -177,17 +180,11 @@ def without_erased(flat: DataFrame, erasable: DataFrame) -> DataFrame:
     return out.drop("_norm")
 
 
-def suppression_list(requests: DataFrame) -> DataFrame:
-    """Erasable normalised emails from the erasure requests."""
-    return erasable_emails(requests)
-
-
 def start_running_totals(
     messages: DataFrame,
     table_path: str,
     checkpoint: str,
     *,
-    horizon: str | None = DEFAULT_HORIZON,
     trigger: dict | None = None,
     partitions: int | None = None,
 ) -> StreamingQuery:
@@ -199,7 +196,7 @@ def start_running_totals(
     so a restart resumes from the checkpointed state.
     """
     spark = messages.sparkSession
-    flat = flat_stream(distinct_positions(messages, horizon))
+    flat = distinct_positions(flat_stream(messages))
     exploded = flat.select(
         F.explode(
             F.array(
@@ -316,7 +313,6 @@ def start_quarantine(
     table_path: str,
     checkpoint: str,
     *,
-    horizon: str | None = DEFAULT_HORIZON,
     trigger: dict | None = None,
     partitions: int | None = None,
 ) -> StreamingQuery:
@@ -328,7 +324,7 @@ def start_quarantine(
     if not path_exists(spark, quarantine_path):
         empty = spark.createDataFrame([], QUARANTINE_SCHEMA)
         empty.write.mode("overwrite").partitionBy("batch_id").parquet(quarantine_path)
-    classified = P.classified_messages(distinct_positions(messages, horizon), S.FLAT_LEAVES)
+    classified = P.classified_messages(distinct_positions(messages), S.FLAT_LEAVES)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -367,13 +363,13 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_topic_copy(
-    messages: DataFrame, path: str, checkpoint: str, *, horizon: str | None = DEFAULT_HORIZON,
+    messages: DataFrame, path: str, checkpoint: str, *,
     trigger: dict | None = None,
     partitions: int | None = None,
 ) -> StreamingQuery:
     """Copy the topic stream to a Parquet folder, one row per position (exactly once)."""
     writer = (
-        distinct_positions(messages, horizon)
+        distinct_positions(messages)
         .writeStream.format("parquet")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
