@@ -63,7 +63,7 @@ _NOTICES = [
     "{}", "Licensed under {}", "Licensed under the {}", "Released under the {}", "Released under {}", "Distributed under the {}",
     "This work is licensed under the {}", "This work is licensed under a {}", "This work is licensed under {}",
     "This software is licensed under the {}", "Available under the {}",
-]
+]
 
 LICENSE_TEXTS = [
     ("MIT", _MIT + _AS_IS),

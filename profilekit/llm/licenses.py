@@ -18,7 +18,7 @@ EQUIVALENTS = {
     "licence": "license", "licenced": "licensed", "sublicence": "sublicense", "acknowledgement": "acknowledgment",
     "favour": "favor", "fulfil": "fulfill", "merchantability": "merchantability", "non infringement": "noninfringement",
     "https": "http", "v": "version",
-}
+}
 COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[^\n]*$|^[^\p{L}\p{N}\n]*all rights reserved\W*$"
 
 

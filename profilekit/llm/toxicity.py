@@ -33,7 +33,7 @@ from profilekit.session import run_dir
 LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t",
-}
+}
 SYMBOL = "".join(map(re.escape, LOOKALIKES))
 # Words with such symbols beside letters, spaced single letters, and letters three times or more.
 DISGUISED = re.compile(

@@ -140,7 +140,7 @@ def test_archives(spark, folder):
 def test_exact_top_k(spark, folder):
     rows = spark.read.parquet(f"{folder}/embeddings.parquet").collect()
     sound = [(r.vec_id, [int(np.floor(256 * x)) for x in r.embedding]) for r in rows
-             if r.embedding is not None and all(x is not None and np.isfinite(x) for x in r.embedding)]
+             if r.embedding is not None and all(x is not None and np.isfinite(x) for x in r.embedding)]
     want = []
     for q, a in sound:
         if q % 50 == 0:
