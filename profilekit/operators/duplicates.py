@@ -1,54 +1,16 @@
 """Producer retries: messages repeating an earlier message's key and payload.
 
-Grouping by whole payloads would shuffle every payload. Instead:
-
-1. each distinct position is reduced to a fingerprint of its key and payload
-   (two 64-bit hashes and the lengths); positions are grouped by
-   (partition, fingerprint) on these narrow rows;
-2. every group with more than one member is checked byte for byte: the
-   smallest and largest (key, payload) of the group must be equal. That is a
-   min/max aggregate with a partial step, so payload bytes are compared
-   where they lie and never shuffled;
-3. members of checked groups get the group's lowest offset and size from a
-   join of narrow rows; a group whose bytes differ (a hash collision) is
-   regrouped by its exact bytes, and only its own rows take that path.
-
-The result is exact, and a payload repeated very many times only ever
-meets partial aggregates and a join against one row per group.
+Every position is reduced to one SHA-256 digest of its key and payload where it
+is read. Only positions and digests are shuffled, and a payload repeated very
+many times meets partial aggregates and a join against one row per group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profilekit.operators.joins import bounded_broadcast
-
-FINGERPRINT = ["_kh", "_vh", "_kl", "_vl"]
-GROUP = ["msg_partition", *FINGERPRINT]
-
-
-def _with_fingerprint(messages: DataFrame) -> DataFrame:
-    return messages.filter(F.col("value").isNotNull()).select(
-        "topic",
-        "msg_partition",
-        "msg_offset",
-        "key",
-        "value",
-        F.xxhash64("key").alias("_kh"),
-        F.xxhash64("value").alias("_vh"),
-        F.coalesce(F.length("key"), F.lit(-1)).alias("_kl"),
-        F.length("value").alias("_vl"),
-    )
-
-
-def _exact_bytes() -> Column:
-    return F.struct(F.col("key").isNull().alias("n"), F.col("key").alias("k"), F.col("value").alias("v"))
-
-
-def _small_or_shuffled(df: DataFrame) -> DataFrame:
-    side = bounded_broadcast(df)
-    return side if side is not None else df
+from profilekit import schema as S
 
 
 def retried_messages(messages: DataFrame) -> DataFrame:
@@ -58,39 +20,19 @@ def retried_messages(messages: DataFrame) -> DataFrame:
     offset) and copies (the group's size). Rows landed twice are one message;
     a null key equals a null key.
     """
-    rows = _with_fingerprint(messages)
-    prints = rows.select("topic", "msg_partition", "msg_offset", *FINGERPRINT).distinct()
-    groups = (
-        prints.groupBy(*GROUP)
-        .agg(F.count(F.lit(1)).alias("copies"), F.min("msg_offset").alias("first_offset"))
-        .filter(F.col("copies") > 1)
-    )
-    checked = (
-        rows.join(_small_or_shuffled(groups.select(*GROUP)), GROUP, "left_semi")
-        .groupBy(*GROUP)
-        .agg(F.min(_exact_bytes()).alias("_lo"), F.max(_exact_bytes()).alias("_hi"))
-        .select(*GROUP, (F.col("_lo") == F.col("_hi")).alias("_uniform"))
-    )
-    verdict = groups.join(checked, GROUP)
-    uniform = verdict.filter("_uniform").drop("_uniform")
-    members = prints.join(_small_or_shuffled(uniform), GROUP).filter(
-        F.col("msg_offset") != F.col("first_offset")
-    )
-    out = members.select("msg_partition", "msg_offset", "first_offset", "copies")
-
-    # Fingerprint groups whose bytes differ: regroup exactly, on their rows only.
-    mixed = verdict.filter(~F.col("_uniform")).select(*GROUP)
-    exact = (
-        rows.join(_small_or_shuffled(mixed), GROUP, "left_semi")
-        .select("topic", "msg_partition", "msg_offset", _exact_bytes().alias("_bytes"))
+    key_and_value = F.concat(F.coalesce(F.sha2("key", 256), F.lit("")), F.sha2("value", 256))
+    digests = (
+        messages.filter(F.col("value").isNotNull())
+        .select(*S.POSITION, F.unhex(F.sha2(key_and_value, 256)).alias("digest"))
         .distinct()
     )
-    stats = exact.groupBy("msg_partition", "_bytes").agg(
-        F.min("msg_offset").alias("first_offset"), F.count(F.lit(1)).alias("copies")
+    groups = (
+        digests.groupBy("msg_partition", "digest")
+        .agg(F.min("msg_offset").alias("first_offset"), F.count(F.lit(1)).alias("copies"))
+        .filter(F.col("copies") > 1)
     )
-    regrouped = (
-        exact.join(stats, ["msg_partition", "_bytes"])
-        .filter((F.col("msg_offset") != F.col("first_offset")))
+    return (
+        digests.join(groups, ["msg_partition", "digest"])
+        .filter(F.col("msg_offset") != F.col("first_offset"))
         .select("msg_partition", "msg_offset", "first_offset", "copies")
     )
-    return out.unionByName(regrouped)

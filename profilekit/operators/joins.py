@@ -1,63 +1,33 @@
-"""Join helpers: broadcast only behind a size check, with a shuffle join beyond it."""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is shipped whole to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame | None:
-    """``broadcast(small)`` when it has at most ``max_rows`` rows, else None.
-
-    The check runs one count over ``small``; callers pass a side that is
-    itself an aggregate or a filtered table, so the count is cheap.
-    """
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(small)
-    return None
-
 
 def time_range_join(
-    events: DataFrame,
-    windows: DataFrame,
-    ts: str,
-    start: str,
-    end: str,
-    *,
-    max_rows: int = BROADCAST_MAX_ROWS,
-    bucket_seconds: int = 60,
+    events: DataFrame, windows: DataFrame, ts: str, start: str, end: str, *, bucket_seconds: int = 60
 ) -> DataFrame:
     """Events joined to the windows with ``start < ts <= end`` (start null = open).
 
-    Few windows: broadcast them and filter, with no shuffle of the events.
-    Many windows: expand each window into the time buckets it touches and
-    equi-join on bucket. Buckets tile the time axis, so the expanded side has
-    about (time span / bucket) + windows rows whatever the event volume, and
-    the events shuffle over that many keys.
+    Each window is expanded into the time buckets it touches, so this is an equality
+    join whose method Spark picks from the sizes. Buckets tile the time axis: the
+    expanded side has about (time span / bucket) + windows rows whatever the event
+    volume. Events before every bound share the first bucket, where open windows begin.
     """
-    cond = (F.col(start).isNull() | (F.col(ts) > F.col(start))) & (F.col(ts) <= F.col(end))
-    small = bounded_broadcast(windows, max_rows)
-    if small is not None:
-        return events.join(small, cond)
 
     def bucket(c: Column) -> Column:
         return F.floor(F.unix_micros(c) / F.lit(bucket_seconds * 1_000_000)).cast("long")
 
-    first = events.agg(F.min(ts).alias("_first"))
-    # One-row side: the earliest event time bounds the open first window.
-    expanded = (
-        windows.crossJoin(F.broadcast(first))
-        .withColumn(
-            "_bucket",
-            F.explode(F.sequence(bucket(F.coalesce(F.col(start), F.col("_first"))), bucket(F.col(end)))),
-        )
-        .drop("_first")
-    )
-    keyed = events.withColumn("_bucket", bucket(F.col(ts)))
-    return keyed.join(expanded, on="_bucket").filter(cond).drop("_bucket")
+    def first() -> Column:
+        return windows.agg(F.min(bucket(F.least(start, end)))).scalar()
+
+    touched = F.sequence(F.coalesce(bucket(F.col(start)), first()), bucket(F.col(end)))
+    expanded = windows.withColumn("_bucket", F.explode(touched))
+    keyed = events.withColumn("_bucket", F.greatest(bucket(F.col(ts)), first()))
+    inside = (F.col(start).isNull() | (F.col(ts) > F.col(start))) & (F.col(ts) <= F.col(end))
+    return keyed.join(expanded, on="_bucket").filter(inside).drop("_bucket")
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:

@@ -165,9 +165,11 @@ def reconcile_docs(docs: DataFrame, flat: DataFrame) -> DataFrame:
     """Compare each stored batch's documents with the aggregates its messages imply.
 
     One row per (batch, collection, label): stored and expected counts
-    (messages per label; ages counted for average_age) and a status of
-    missing (expected only), extra (stored only), differs or same. Only the
-    latest write of a re-written batch counts.
+    (messages per label; ages counted for average_age), mean ages, and a status
+    of missing (expected only), extra (stored only), differs or same. The sum of
+    ages is compared too. Legacy documents hold a mean age without its count and
+    sum, so only the mean is compared. Only the latest write of a re-written
+    batch counts.
     """
     latest = dedupe_docs(docs)
     stored = latest.select(
@@ -177,6 +179,8 @@ def reconcile_docs(docs: DataFrame, flat: DataFrame) -> DataFrame:
         .when(F.col("collection") == S.DOMAIN_COUNTS, F.col("email_domain"))
         .alias("label"),
         F.coalesce("user_count", "domain_count", "age_count").alias("stored_n"),
+        "age_sum",
+        F.col("avg_age").alias("stored_avg"),
         F.lit(True).alias("_in_stored"),
     )
     windowed = time_range_join(flat, stored_batches(latest), "msg_ts", "covers_from", "covers_to")
@@ -187,6 +191,8 @@ def reconcile_docs(docs: DataFrame, flat: DataFrame) -> DataFrame:
         F.when(F.col("collection") == S.AVERAGE_AGE, F.col("age_count"))
         .otherwise(F.col("n"))
         .alias("expected_n"),
+        "age_sum",
+        F.col("avg_age").alias("expected_avg"),
         F.lit(True).alias("_in_expected"),
     )
     keys = ["batch", "collection", "label"]
@@ -194,15 +200,20 @@ def reconcile_docs(docs: DataFrame, flat: DataFrame) -> DataFrame:
         stored.alias("s"), null_safe_on(expected, stored, keys), "full_outer"
     )
     in_e, in_s = F.col("e._in_expected").isNotNull(), F.col("s._in_stored").isNotNull()
+    untold = (F.col("s.collection") == S.AVERAGE_AGE) & F.col("s.stored_n").isNull() & F.col("s.age_sum").isNull()
+    figures = F.col("e.expected_n").eqNullSafe(F.col("s.stored_n")) & F.col("e.age_sum").eqNullSafe(F.col("s.age_sum"))
+    means = F.round("e.expected_avg", 9).eqNullSafe(F.round("s.stored_avg", 9))
     status = (
         F.when(~in_s, F.lit("missing"))
         .when(~in_e, F.lit("extra"))
-        .when(~F.col("e.expected_n").eqNullSafe(F.col("s.stored_n")), F.lit("differs"))
+        .when(~((untold | figures) & means), F.lit("differs"))
         .otherwise(F.lit("same"))
     )
     return joined.select(
         *[F.coalesce(F.col(f"e.{k}"), F.col(f"s.{k}")).alias(k) for k in keys],
         F.col("s.stored_n").alias("stored_n"),
         F.col("e.expected_n").alias("expected_n"),
+        F.col("s.stored_avg").alias("stored_avg"),
+        F.col("e.expected_avg").alias("expected_avg"),
         status.alias("status"),
     )

@@ -18,7 +18,6 @@ from profilekit import schema as S
 from profilekit.functions import columns as C
 from profilekit.functions.patterns import CATEGORIES, EMAIL_IN_TEXT, matches
 from profilekit.operators import parse as P
-from profilekit.operators.joins import bounded_broadcast
 
 
 def personal_data_register(rules: DataFrame) -> DataFrame:
@@ -143,10 +142,9 @@ def erasable_emails(requests: DataFrame) -> DataFrame:
 def _flag_erasable(df: DataFrame, norm: Column, flag: str, erasable: DataFrame) -> DataFrame:
     """Adds boolean ``flag``: the row's normalised email is erasable."""
     marked = erasable.select(F.col("norm_email").alias(f"_{flag}_key"), F.lit(True).alias(flag))
-    side = bounded_broadcast(marked)
     keyed = df.withColumn(f"_{flag}_norm", norm)
     joined = keyed.join(
-        side if side is not None else marked,
+        marked,
         keyed[f"_{flag}_norm"] == F.col(f"_{flag}_key"),
         "left",
     )
@@ -203,36 +201,69 @@ def erasure_request_match(
     )
 
 
-def erased_subject_flags(messages: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each message with ``erased`` (its key or payload email is erasable) and,
-    for erased ones, the matching normalised emails as ``subjects``.
-
-    Matching runs on narrow rows (position and candidate email); only the
-    matched positions, a small set, are joined back to the full messages.
-    """
-    cols = S.MESSAGE_SCHEMA.fieldNames()
-    parsed = P.parse_payloads(messages, ["email"], carry=cols, keep_required=False)
+def erased_messages(messages: DataFrame, requests: DataFrame) -> DataFrame:
+    """Position and normalised email (``subject``) of each message whose key or payload
+    email is erasable, once per email that matches."""
+    parsed = P.parse_payloads(messages, ["email"], carry=["key", *S.POSITION], keep_required=False)
     key_text = F.when(F.is_valid_utf8(F.col("key").cast("string")), F.col("key").cast("string"))
-    candidates = parsed.select(
-        *S.POSITION,
-        F.explode(
-            F.array_compact(
-                F.array(C.normalized_email(key_text), C.normalized_email(P.field("email")))
-            )
-        ).alias("norm_email"),
-    )
-    erasable = erasable_emails(requests)
-    side = bounded_broadcast(erasable)
-    hits = (
-        candidates.join(side if side is not None else erasable, "norm_email", "left_semi")
-        .groupBy(*S.POSITION)
-        .agg(F.collect_set("norm_email").alias("subjects"))
-        .withColumn("erased", F.lit(True))
-    )
-    hit_side = bounded_broadcast(hits)
-    flagged = parsed.select(*cols).join(hit_side if hit_side is not None else hits, S.POSITION, "left")
-    return flagged.select(
-        *cols, F.coalesce(F.col("erased"), F.lit(False)).alias("erased"), "subjects"
+    emails = F.array_compact(F.array(C.normalized_email(key_text), C.normalized_email(P.field("email"))))
+    candidates = parsed.select(*S.POSITION, F.explode(emails).alias("subject"))
+    erasable = erasable_emails(requests).withColumnRenamed("norm_email", "subject")
+    return candidates.join(erasable, "subject", "left_semi").select(*S.POSITION, "subject").distinct()
+
+
+# The payload leaves that feed each column of the stored table; a whole object stands for its leaves.
+COLUMN_LEAVES = {
+    "email": "email",
+    "gender": "gender",
+    "full_name": "name",
+    "birthdate": "dob.date",
+    "age": "dob.age",
+    "street": "location.street",
+    "city": "location.city",
+    "state": "location.state",
+    "country": "location.country",
+    "postcode": "location.postcode",
+    "timezone": "location.timezone",
+    "nat": "nat",
+}
+
+
+def due_columns(stored: DataFrame, rules: DataFrame, as_of: str) -> DataFrame:
+    """Stored rows with ``due``: per column, whether its value may no longer be kept at ``as_of``.
+
+    A column is due when a rule of any of its leaves is personal and not needed, allows
+    no days, or allows fewer days than have passed since the row was written. Without a
+    rule, a limit or a time of writing nothing is due.
+    """
+    days = F.when(F.col("personal") & ~F.col("needed"), F.lit(0)).otherwise(F.col("retention_days"))
+    path = F.col("field_path")
+    limits = rules.agg(
+        *[F.min(F.when((path == p) | path.startswith(f"{p}."), days)).alias(c) for c, p in COLUMN_LEAVES.items()]
+    ).select(F.struct(*COLUMN_LEAVES).alias("limits"))
+    age = F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros("written_at")
+
+    def due(column: str) -> Column:
+        limit = F.col("limits")[column].cast("long")
+        return F.coalesce((limit <= 0) | (age > limit * F.lit(86_400_000_000)), F.lit(False)).alias(column)
+
+    # One-row side: the limits are a single aggregate row.
+    return stored.crossJoin(F.broadcast(limits)).withColumn("due", F.struct(*map(due, COLUMN_LEAVES))).drop("limits")
+
+
+def without_due_columns(marked: DataFrame) -> DataFrame:
+    """The rows of ``due_columns`` with due values emptied; a row whose email is due goes whole."""
+    kept = marked.filter(~F.col("due.email"))
+    values = {c: F.when(~F.col("due")[c], F.col(c)) for c in COLUMN_LEAVES if c != "email"}
+    return kept.withColumns(values).drop("due")
+
+
+def emptied_counts(marked: DataFrame) -> DataFrame:
+    """One row: ``removed_rows``, and per column the values emptied in rows that stay."""
+    gone = F.col("due.email")
+    return marked.agg(
+        F.count_if(gone).alias("removed_rows"),
+        *[F.count_if(~gone & F.col("due")[c] & F.col(c).isNotNull()).alias(c) for c in COLUMN_LEAVES if c != "email"],
     )
 
 

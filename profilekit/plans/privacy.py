@@ -14,6 +14,8 @@ from profilekit.sources.tables import Tables
 
 # Stored rows last written before this moment have outlived their retention.
 PURGE_CUTOFF = "2026-03-08T00:00:00Z"
+# The moment at which the retention period of every stored value is judged.
+RETENTION_AS_OF = "2028-03-16T00:00:00Z"
 
 
 def personal_data_register(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,18 +56,29 @@ def personal_data_purge(spark: SparkSession, folder: str, cutoff: str = PURGE_CU
     return written.select("email", "class")
 
 
+def retention_column_purge(spark: SparkSession, folder: str, as_of: str = RETENTION_AS_OF) -> DataFrame:
+    """Rewrite the stored table without values that are not needed or older than their
+    retention period; write how many were emptied per column and how many rows went."""
+    t = Tables(spark, folder)
+    out = run_dir(spark, "retention_column_purge")
+    marked = PR.due_columns(t.stored_profiles(), t.retention_rules(), as_of)
+    PR.without_due_columns(marked).write.parquet(f"{out}/stored_profiles")
+    PR.emptied_counts(marked).write.json(f"{out}/emptied")
+    return spark.read.schema(S.STORED_PROFILE_SCHEMA).parquet(f"{out}/stored_profiles")
+
+
 def message_log_erasure(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the landed topic without any message of an erased subject.
 
-    Nothing of an erased message is written but its subjects' emails, with the
-    number of messages removed for each.
+    Nothing of an erased message is written but its position and its subjects' emails,
+    with the number of messages removed for each.
     """
     t = Tables(spark, folder)
     out = run_dir(spark, "message_log_erasure")
-    flagged = PR.erased_subject_flags(t.messages(), t.erasure_requests())
-    removed = flagged.filter("erased").select(*S.POSITION, F.explode("subjects").alias("subject")).distinct()
+    PR.erased_messages(t.messages(), t.erasure_requests()).write.parquet(f"{out}/removed")
+    removed = spark.read.parquet(f"{out}/removed")
     removed.groupBy("subject").agg(F.count(F.lit(1)).alias("removed")).write.parquet(f"{out}/removed_counts")
-    remaining = flagged.filter(~F.col("erased")).select("key", "value", "topic", "msg_partition", "msg_offset", "msg_ts")
+    remaining = t.messages().join(removed, S.POSITION, "left_anti").select(*S.MESSAGE_SCHEMA.fieldNames())
     remaining.distinct().write.parquet(f"{out}/topic")
     return spark.read.schema(remaining.schema).parquet(f"{out}/topic")
 
@@ -106,6 +119,25 @@ SELECT field_path, category, personal, needed, retention_days,
 FROM retention_rules
 """
 
+_LIMITS_SQL = ", ".join(
+    f"min(days) FILTER (field_path = '{p}' OR starts_with(field_path, '{p}.')) AS {c}" for c, p in PR.COLUMN_LEAVES.items()
+)
+
+
+def _due_sql(column: str) -> str:
+    passed = f"written_at < TIMESTAMPTZ '{RETENTION_AS_OF}' - to_hours(24 * l.{column})"
+    return f"coalesce(l.{column} <= 0 OR {passed}, false)"
+
+
+RETENTION_COLUMN_PURGE_SQL = f"""
+WITH limits AS (
+    SELECT {_LIMITS_SQL}
+    FROM (SELECT field_path, CASE WHEN personal AND NOT needed THEN 0 ELSE retention_days END AS days FROM retention_rules)
+)
+SELECT s.email, {", ".join(f"CASE WHEN NOT {_due_sql(c)} THEN s.{c} END AS {c}" for c in S.PROFILE_VALUE_COLUMNS)}, s.written_at
+FROM stored_profiles s, limits l WHERE NOT {_due_sql("email")}
+"""
+
 _CATEGORIES_SQL = "(SELECT unnest(['email', 'phone', 'birth_date']) AS category)"
 
 STORED_PERSONAL_DATA_SCAN_SQL = (

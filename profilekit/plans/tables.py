@@ -149,7 +149,7 @@ def load_topic(messages: DataFrame, target: str) -> DataFrame:
     ``status`` partitions of one folder: ``status=profile`` holds the flat
     rows, ``status=quarantine`` the rejects with their raw key and value and
     reason. Returns the written rows; ``target/counts`` holds the number of
-    messages per status.
+    messages per status, and as ``read`` the rows read, repeats included.
     """
     spark = messages.sparkSession
     kept = F.col("kept")
@@ -169,7 +169,8 @@ def load_topic(messages: DataFrame, target: str) -> DataFrame:
     classified.write.mode("overwrite").partitionBy("status").parquet(f"{target}/load")
     written = spark.read.schema(classified.schema).parquet(f"{target}/load")
     counts = written.groupBy("status").agg(F.count(F.lit(1)).alias("messages"))
-    counts.write.mode("overwrite").json(f"{target}/counts")
+    read = messages.agg(F.count(F.lit(1)).alias("messages")).select(F.lit("read").alias("status"), "messages")
+    counts.unionByName(read).write.mode("overwrite").json(f"{target}/counts")
     return written
 
 

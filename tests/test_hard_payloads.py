@@ -27,7 +27,7 @@ def message(value: bytes, offset: int, day: int = 1) -> tuple:
     [(PROFILE, None), (PROFILE + b"]", "invalid_json"), (PROFILE + b"] junk", "invalid_json"),
      (PROFILE + b"]x[" + PROFILE, "invalid_json"), (PROFILE + b"," + PROFILE, "invalid_json"),
      (b"1] junk", "invalid_json"), (b"null]", "invalid_json"), (b"null", "not_object"), (b"1", "not_object")],
-)
+)
 def test_exactly_one_json_value(spark, value, reason):
     rows = P.classified_messages(spark.createDataFrame([message(value, 0)], S.MESSAGE_SCHEMA)).collect()
     assert [(r.kept, r.reason) for r in rows] == [(reason is None, reason)]

@@ -44,18 +44,12 @@ def test_matches_reference_sql(spark, request, which, name, job, sql):
     assert_same(job(spark, folder), duck(folder), sql)
 
 
-def test_duplicates_exact_when_fingerprints_collide(spark, odd, monkeypatch):
-    """Force every payload of a partition into one fingerprint group."""
-    from pyspark.sql import functions as F
-
-    from profilekit.operators import duplicates as D
-
-    original = D._with_fingerprint
-
-    def colliding(messages):
-        return original(messages).withColumns(
-            {"_kh": F.lit(0).cast("long"), "_vh": F.lit(0).cast("long"), "_kl": F.lit(0), "_vl": F.lit(0)}
-        )
-
-    monkeypatch.setattr(D, "_with_fingerprint", colliding)
-    assert_same(M.message_duplicates(spark, odd), duck(odd), M.MESSAGE_DUPLICATES_SQL)
+def test_duplicates_tell_near_misses_apart(spark):
+    """Equal bytes split otherwise between key and payload, null and empty keys, and null payloads are no repeats."""
+    from profilekit import schema as S
+    from profilekit.operators.duplicates import retried_messages
+
+    pairs = [(b"ab", b"c"), (b"a", b"bc"), (None, b"abc"), (b"", b"abc"), (b"k", None), (b"k", None), (None, b"abc"), (b"ab", b"c")]
+    rows = [{"key": k, "value": v, "topic": "t", "msg_partition": 0, "msg_offset": i} for i, (k, v) in enumerate(pairs)]
+    found = retried_messages(spark.createDataFrame([*rows, rows[-1]], S.MESSAGE_SCHEMA)).collect()
+    assert sorted(map(tuple, found)) == [(0, 6, 2, 2), (0, 7, 0, 2)]

@@ -13,6 +13,7 @@ CASES = [
     ("stored_personal_data_scan", PR.stored_personal_data_scan, PR.STORED_PERSONAL_DATA_SCAN_SQL),
     ("personal_data_scan", PR.personal_data_scan, PR.PERSONAL_DATA_SCAN_SQL),
     ("personal_data_purge", PR.personal_data_purge, PR.PERSONAL_DATA_PURGE_SQL),
+    ("retention_column_purge", PR.retention_column_purge, PR.RETENTION_COLUMN_PURGE_SQL),
     ("erasure_request_match", PR.erasure_request_match, PR.ERASURE_REQUEST_MATCH_SQL),
     ("message_log_erasure", PR.message_log_erasure, PR.MESSAGE_LOG_ERASURE_SQL),
     ("document_personal_data_scan", PR.document_personal_data_scan, PR.DOCUMENT_PERSONAL_DATA_SCAN_SQL),

@@ -154,7 +154,7 @@ def test_metric_log_reconcile_statuses(spark, sf_small):
     assert len(keys) == len(set(keys))
 
 
-def test_time_range_join_fallback_equals_broadcast(spark):
+def test_time_range_join_finds_every_window(spark):
     import datetime as dt
 
     from profilekit.operators.joins import time_range_join
@@ -171,13 +171,54 @@ def test_time_range_join_fallback_equals_broadcast(spark):
         ],
         "w string, start timestamp, stop timestamp",
     )
-    small = time_range_join(events, windows, "ts", "start", "stop")
-    large = time_range_join(events, windows, "ts", "start", "stop", max_rows=1)
-    def pick(df):
-        return sorted((r["id"], r["w"]) for r in df.collect())
+    found = time_range_join(events, windows, "ts", "start", "stop")
+    stops = [("w0", 20 * 60), ("w1", 75 * 60), ("w2", 190 * 60)]
+    expected = [(i, next(w for w, m in stops if 37 * i <= m)) for i in range(300) if 37 * i <= 190 * 60]
+    assert sorted((r["id"], r["w"]) for r in found.collect()) == expected
+    assert "NestedLoop" not in found._jdf.queryExecution().executedPlan().toString()
 
-    assert pick(small) == pick(large)
-    assert len(pick(small)) == sum(1 for i in range(300) if 37 * i <= 190 * 60)
+
+def test_reconcile_sees_a_wrong_mean(spark):
+    import datetime as dt
+
+    from profilekit.operators.metric_docs import reconcile_docs
+
+    at = dt.datetime(2026, 3, 1, 12)
+    flat = spark.createDataFrame(
+        [("a@x.test", age, "NL", at) for age in (20, 40)], "email string, age int, nat string, msg_ts timestamp"
+    )
+
+    def status(mean, total, count, run="r"):
+        doc = {"doc_id": "1", "collection": S.AVERAGE_AGE, "written_at": at + dt.timedelta(minutes=1), "run_id": run,
+               "batch_id": 0 if run else None, "avg_age": mean, "age_sum": total, "age_count": count}
+        docs = spark.createDataFrame([doc], S.METRIC_DOC_SCHEMA)
+        return {r["collection"]: r["status"] for r in reconcile_docs(docs, flat).collect()}[S.AVERAGE_AGE]
+
+    assert status(30.0, 60, 2) == "same"
+    assert status(31.0, 60, 2) == "differs"
+    assert status(30.0, 61, 2) == "differs"
+    assert status(30.0, None, None, run=None) == "same"  # legacy
+
+
+def test_retention_purge_empties_only_what_is_due(spark):
+    import datetime as dt
+
+    from profilekit.operators.privacy import due_columns, emptied_counts, without_due_columns
+
+    rules = spark.createDataFrame(
+        [("name.first", "name", True, False, None), ("location.city", "address", True, True, 10), ("nat", "origin", True, True, None)],
+        S.RETENTION_RULE_SCHEMA,
+    )
+    rows = [
+        {"email": e, "full_name": "Ann", "city": "Ede", "nat": "NL", "written_at": t}
+        for e, t in [("old", dt.datetime(2026, 3, 1)), ("new", dt.datetime(2026, 3, 15)), ("edge", dt.datetime(2026, 3, 10)), ("none", None)]
+    ]
+    marked = due_columns(spark.createDataFrame(rows, S.STORED_PROFILE_SCHEMA), rules, "2026-03-20T00:00:00Z")
+    left = {r["email"]: (r["full_name"], r["city"], r["nat"]) for r in without_due_columns(marked).collect()}
+    stays = (None, "Ede", "NL")  # the name is not needed
+    assert left == {"old": (None, None, "NL"), "new": stays, "edge": stays, "none": stays}
+    counts = emptied_counts(marked).first()
+    assert (counts["removed_rows"], counts["full_name"], counts["city"], counts["nat"]) == (0, 4, 1, 0)
 
 
 def test_parse_and_expand_agree_with_filter(spark, odd):
