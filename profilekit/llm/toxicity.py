@@ -6,8 +6,9 @@ resembles, repeated letters for one or two, spaced letters for a word. A Viterbi
 search picks the spelling that is likeliest under a character trigram model
 counted over the whole corpus. Plain words have one reading and are kept.
 
-The restored text is then scored. Strings of four to six characters carry the
-evidence that labelled documents give for them. A logistic regression weighs a
+The restored text is then scored. Strings of five to eight characters carry the
+evidence that labelled documents give for them, apart for strings that a text
+repeats: what clean texts hold now and then may mark a toxic one by its number. A logistic regression weighs a
 text's strongest place, so a long text is not excused by its length, with all its
 evidence against that length. It is fitted on evidence from which each document's
 own label was taken out, as if the document had not been seen.
@@ -43,15 +44,17 @@ DISGUISED = re.compile(
 
 # The character model: a-z, any other letter or sign, and the word border.
 SIZE, OTHER, BORDER = 28, 26, 27
-GRAMS = (4, 5, 6)
+GRAMS = (5, 6, 8)
 BUCKETS = 1 << 23
+# A string counts apart when a text holds it once, twice, four times and eight times.
+LEVELS = 4
 
 # Labelled documents that the classifier is fitted on, at most.
 SAMPLE_ROWS = 20_000
 # Documents' worth of doubt about the evidence of a rare string.
 DOUBT = 2.0
 # A string counts if toxic texts have it this many times as often as clean ones.
-TELLING = 5
+TELLING = 12
 
 
 def _codes(data: np.ndarray) -> np.ndarray:
@@ -164,7 +167,12 @@ def _evidence(toxic: np.ndarray, clean: np.ndarray, rate: float) -> np.ndarray:
     return np.maximum(odds, 0).astype(np.float32)
 
 
-def _features(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+def _at_level(bucket: np.ndarray, level: np.ndarray | int) -> np.ndarray:
+    """Where the evidence of a string lies that a text holds at least 2^level times."""
+    return (bucket + level * 0x2F0B4D) & (BUCKETS - 1)
+
+
+def _features(texts: pa.Array, weights: np.ndarray, telling: np.ndarray) -> np.ndarray:
     """Per text: the highest mean evidence of the strings that start at one place, all evidence, and the length."""
     offsets, data = utf8_buffer(texts)
     found = np.zeros((len(texts), 3))
@@ -172,10 +180,13 @@ def _features(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
         return found
     at = np.zeros(len(data), np.float32)
     for n, bucket in zip(GRAMS, _buckets(data)):
-        weight = weights[bucket]
-        for back in range(1, n):  # strings that run into the next text do not count
-            weight[np.maximum(offsets[1:] - back, 0)[offsets[1:] > 0]] = 0
-        at += weight / np.float32(len(GRAMS))
+        place = np.flatnonzero(telling[bucket])
+        row = np.searchsorted(offsets, place, "right") - 1
+        inside = place + n <= offsets[row + 1]  # strings that run into the next text do not count
+        place, row = place[inside], row[inside]
+        _, string, times = np.unique(row * BUCKETS + bucket[place], return_inverse=True, return_counts=True)
+        level = np.minimum(np.log2(times).astype(np.int64), LEVELS - 1)[string]
+        at[place] += weights[_at_level(bucket[place], level)] / np.float32(len(GRAMS))
     some = np.flatnonzero(np.diff(offsets))
     found[some, 0] = np.maximum.reduceat(at, offsets[some])
     found[some, 1] = np.log1p(np.add.reduceat(at, offsets[some], dtype=np.float64))
@@ -191,12 +202,15 @@ class Model:
         self.buckets, self.toxic, self.clean = buckets, toxic, clean
         self.slopes, self.shift = np.zeros(3), math.log(rate / (1 - rate))
 
-    def weights(self, without: int | None = None) -> np.ndarray:
-        """Evidence per bucket; ``without`` takes out one document of that label."""
+    def weights(self, without: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Evidence per bucket and level, and which buckets have any; ``without`` takes out one document of that label."""
         toxic, clean = self.toxic - (without == 1), self.clean - (without == 0)
         table = np.zeros(BUCKETS, np.float32)
         table[self.buckets] = _evidence(np.maximum(toxic, 0), np.maximum(clean, 0), self.rate)
-        return table
+        telling = np.zeros(BUCKETS, bool)
+        for level in range(LEVELS):
+            telling[_at_level(self.buckets, -level)] = True
+        return table, telling
 
     def fit_curve(self, features: np.ndarray, label: np.ndarray) -> None:
         """Logistic regression: Newton steps, halved until the loss falls."""
@@ -255,7 +269,9 @@ def train(docs: DataFrame, labels: DataFrame, *, sample_rows: int = SAMPLE_ROWS)
             for label, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data = np.frombuffer(text.as_py().encode(), np.uint8)
                 for n, bucket in zip(GRAMS, _buckets(data)):
-                    counts[label, np.unique(bucket[: max(0, len(data) - n + 1)])] += 1
+                    string, times = np.unique(bucket[: max(0, len(data) - n + 1)], return_counts=True)
+                    for level in range(LEVELS):
+                        counts[label, _at_level(string[times >= 1 << level], level)] += 1
         some = np.flatnonzero(counts.any(0))
         for at in range(0, len(some), 500_000):
             part = some[at : at + 500_000]
@@ -274,7 +290,7 @@ def train(docs: DataFrame, labels: DataFrame, *, sample_rows: int = SAMPLE_ROWS)
         tables = [model.weights(without=label) for label in (0, 1)]
         for batch in small_batches(batches, 1):
             label = batch.column(0).to_numpy()
-            features = np.where(label[:, None] == 1, *(_features(batch.column(1), tables[x]) for x in (1, 0)))
+            features = np.where(label[:, None] == 1, *(_features(batch.column(1), *tables[x]) for x in (1, 0)))
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, features.T.copy())], ["toxic", *names])
 
     points = sample.mapInArrow(unseen, "toxic int, strongest double, sum double, length double").toPandas()  # of sampled rows only
@@ -298,7 +314,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, *, sample_rows: int = SAM
         for batch in small_batches(batches, 2):
             score = np.zeros(len(batch))
             if model:
-                score = model.score(_features(restorer.column(batch.column(2)), weights))
+                score = model.score(_features(restorer.column(batch.column(2)), *weights))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(score), pa.array((score >= 0.5).astype(np.int32))],
                 ["doc_id", "held_out", "score", "predicted"],
