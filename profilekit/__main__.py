@@ -5,12 +5,17 @@
 Under spark-submit, ship the package with ``--py-files`` and call
 ``profilekit.__main__.main()`` from the submitted script.
 ``python -m profilekit --list`` prints the job names.
+
+    python -m profilekit serve settings.json
+
+runs the continuous job until it is stopped; see ``profilekit.streaming.service``.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
 from collections.abc import Callable
 
@@ -18,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from profilekit.plans import messages, privacy, streams, tables
 from profilekit.session import build_session
+from profilekit.streaming.service import serve
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -34,7 +40,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     parser = argparse.ArgumentParser(prog="profilekit", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name, see --list")
-    parser.add_argument("folder", nargs="?", help="folder holding the input tables as <name>.parquet")
+    parser.add_argument("folder", nargs="?", help="folder holding the input tables as <name>.parquet; for serve, the settings file")
     parser.add_argument("output", nargs="?", help="where to write the result (Parquet); omit to print")
     parser.add_argument("--list", action="store_true", help="print the job names")
     args = parser.parse_args(argv)
@@ -42,6 +48,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if args.list:
         print("\n".join(available))
         return 0
+    if args.job == "serve" and args.folder:
+        with open(args.folder) as file:
+            serve(spark or build_session(), json.load(file))
+        return 0
     if args.job not in available or not args.folder:
         parser.error(f"give a job ({', '.join(available)}) and an input folder")
     session = spark or build_session()

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from profilekit.functions import columns as C
@@ -155,3 +155,34 @@ def domain_case_variants(flat: DataFrame) -> DataFrame:
         keyed.join(spellings.filter(F.col("_spellings") > 1), "domain_key")
         .select("domain_key", "email_domain", F.col("domain_count").alias("messages"))
     )
+
+
+# Offsets of one partition that are put in order together.
+LATENESS_SPAN = 100_000
+
+
+def lateness_by_day(arrivals: DataFrame, *, span: int = LATENESS_SPAN) -> DataFrame:
+    """Per UTC day: messages, how many came late by how much, and the greatest lateness.
+
+    A message is late by the time between the newest message so far in its partition
+    and itself. Partitions are cut into spans of offsets, whose newest times are
+    carried forward first, so no task holds a whole partition.
+    """
+    rows = arrivals.distinct().withColumn("span", F.floor(F.col("msg_offset") / span))
+    partition = ["topic", "msg_partition"]
+    earlier = Window.partitionBy(*partition).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = rows.groupBy(*partition, "span").agg(F.max("msg_ts").alias("newest")).select(
+        *partition, "span", F.max("newest").over(earlier).alias("before")
+    )
+    so_far = Window.partitionBy(*partition, "span").orderBy("msg_offset").rowsBetween(Window.unboundedPreceding, 0)
+    late = rows.withColumn("newest", F.max("msg_ts").over(so_far)).join(spans, [*partition, "span"]).select(
+        C.utc_day("msg_ts").alias("day"),
+        (F.unix_micros(F.greatest("newest", "before")) - F.unix_micros("msg_ts")).alias("late"),
+    )
+    hour = 3_600_000_000
+    limits = {"late_1h": hour, "late_1d": 24 * hour, "late_7d": 7 * 24 * hour, "late_30d": 30 * 24 * hour}
+    return late.groupBy("day").agg(
+        F.count(F.lit(1)).alias("messages"),
+        *[F.count_if(F.col("late") > limit).alias(name) for name, limit in limits.items()],
+        F.max("late").alias("max_lateness_us"),
+    )

@@ -46,42 +46,37 @@ def identifier_edges(messages: DataFrame) -> DataFrame:
     )
 
 
-def connected_emails(messages: DataFrame) -> DataFrame:
-    """One row per email: ``subject`` (smallest email of its group) and ``emails`` (group size)."""
-    spark = messages.sparkSession
-    shared_dir(spark)  # makes sure reliable checkpoints have a folder
-    edges = identifier_edges(messages).checkpoint()
-    # Phone and cell are required, so every kept email has at least one identifier.
-    labels = edges.select("email").distinct().select("email", F.col("email").alias("label")).checkpoint()
-
+def smallest_linked(edges: DataFrame) -> DataFrame:
+    """``node, label`` for checkpointed edges ``node, via``: the smallest node reachable over shared ``via`` values."""
+    labels = edges.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
     while True:
-        ident_label = (
-            edges.join(labels, "email")
-            .groupBy("ident")
+        via_label = (
+            edges.join(labels, "node")
+            .groupBy("via")
             .agg(F.min("label").alias("label"))
         )
         offered = (
-            edges.join(ident_label, "ident")
-            .groupBy("email")
+            edges.join(via_label, "via")
+            .groupBy("node")
             .agg(F.min("label").alias("offer"))
         )
-        proposed = labels.join(offered, "email", "left").select(
-            "email",
+        proposed = labels.join(offered, "node", "left").select(
+            "node",
             "label",
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("_new"),
         )
-        # Pointer jumping: an email also takes its new label's own new label,
+        # Pointer jumping: a node also takes its new label's own new label,
         # which halves long chains each round.
-        parents = proposed.select(F.col("email").alias("_parent"), F.col("_new").alias("_grand"))
+        parents = proposed.select(F.col("node").alias("_parent"), F.col("_new").alias("_grand"))
         updated = (
             proposed.join(parents, proposed["_new"] == parents["_parent"], "left")
             .select(
-                "email",
+                "node",
                 F.least(F.col("_new"), F.coalesce(F.col("_grand"), F.col("_new"))).alias("_next"),
                 "label",
             )
             .select(
-                "email",
+                "node",
                 F.col("_next").alias("label"),
                 (F.col("_next") < F.col("label")).alias("_changed"),
             )
@@ -90,8 +85,15 @@ def connected_emails(messages: DataFrame) -> DataFrame:
         changed = updated.filter(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
-            break
+            return labels
 
+
+def connected_emails(messages: DataFrame) -> DataFrame:
+    """One row per email: ``subject`` (smallest email of its group) and ``emails`` (group size)."""
+    shared_dir(messages.sparkSession)  # makes sure reliable checkpoints have a folder
+    # Phone and cell are required, so every kept email has at least one identifier.
+    edges = identifier_edges(messages).select(F.col("email").alias("node"), F.col("ident").alias("via")).checkpoint()
+    labels = smallest_linked(edges).withColumnRenamed("node", "email")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("emails"))
     return labels.join(sizes, "label").select(
         "email", F.col("label").alias("subject"), "emails"

@@ -129,10 +129,15 @@ def stored_personal_data_scan(stored: DataFrame) -> DataFrame:
     return out.select(F.col("name").alias("column_name"), "category", "rows", "matches")
 
 
+def open_erasures(requests: DataFrame) -> DataFrame:
+    """Erase requests that were not rejected."""
+    return requests.filter((F.col("action") == "erase") & (F.col("status") != "rejected"))
+
+
 def erasable_emails(requests: DataFrame) -> DataFrame:
     """Normalised emails of erase requests that were not rejected, each once."""
     return (
-        requests.filter((F.col("action") == "erase") & (F.col("status") != "rejected"))
+        open_erasures(requests)
         .select(C.normalized_email("email").alias("norm_email"))
         .filter(F.col("norm_email").isNotNull())
         .distinct()

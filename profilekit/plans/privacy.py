@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from profilekit import schema as S
 from profilekit.operators import linkage as L
+from profilekit.operators import minimise as MI
 from profilekit.operators import privacy as PR
+from profilekit.operators import subjects as SU
 from profilekit.plans.messages import PARSED_MESSAGES_SQL
 from profilekit.session import run_dir
 from profilekit.sources.tables import Tables
@@ -87,6 +89,74 @@ def subject_linkage(spark: SparkSession, folder: str) -> DataFrame:
     return L.connected_emails(Tables(spark, folder).messages())
 
 
+def data_subject_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase every requested person from the stored table and the topic, under all their emails.
+
+    Rewrites both without them, writes their emails as the suppression list for ingest,
+    and reports per request what was removed.
+    """
+    t = Tables(spark, folder)
+    out = run_dir(spark, "data_subject_erasure")
+    requests = PR.open_erasures(t.erasure_requests())
+    asked, idents = SU.requested_subjects(requests, SU.linked_identifiers(t.messages()))
+    asked.write.parquet(f"{out}/subjects")
+    idents.write.parquet(f"{out}/identifiers")
+    asked, idents = spark.read.parquet(f"{out}/subjects"), spark.read.parquet(f"{out}/identifiers")
+
+    emails = idents.filter(F.col("email").isNotNull())
+    emails.select("email").distinct().write.parquet(f"{out}/suppression")
+    stored = t.stored_profiles()
+    stored.withColumn("ident", SU.email_ident("email")).join(emails, "ident", "left_anti").select(
+        *stored.columns
+    ).write.parquet(f"{out}/stored_profiles")
+    SU.message_positions_of(t.messages(), idents, kept_only=False).write.parquet(f"{out}/removed")
+    removed = spark.read.parquet(f"{out}/removed")
+    t.messages().join(removed, S.POSITION, "left_anti").select(*S.MESSAGE_SCHEMA.fieldNames()).distinct().write.parquet(
+        f"{out}/topic"
+    )
+
+    counts = (
+        emails.groupBy("subject").agg(F.sort_array(F.collect_set("email")).alias("emails"))
+        .join(SU.stored_rows_of(stored, emails).groupBy("subject").agg(F.count(F.lit(1)).alias("stored_rows")), "subject", "left")
+        .join(removed.groupBy("subject").agg(F.count(F.lit(1)).alias("messages")), "subject", "left")
+    )
+    return requests.select("request_id").join(asked.join(counts, "subject"), "request_id", "left").select(
+        "request_id",
+        F.coalesce("emails", F.array().cast("array<string>")).alias("emails"),
+        F.coalesce("stored_rows", F.lit(0)).cast("long").alias("stored_rows"),
+        F.coalesce("messages", F.lit(0)).cast("long").alias("messages"),
+    )
+
+
+def subject_access_export(spark: SparkSession, folder: str) -> DataFrame:
+    """A copy of all stored rows and kept messages of every person who asked for one."""
+    t = Tables(spark, folder)
+    out = run_dir(spark, "subject_access_export")
+    asked, idents = SU.requested_subjects(t.access_requests(), SU.linked_identifiers(t.messages()))
+    asked.write.parquet(f"{out}/subjects")
+    idents.write.parquet(f"{out}/identifiers")
+    asked, idents = spark.read.parquet(f"{out}/subjects"), spark.read.parquet(f"{out}/identifiers")
+
+    stored = SU.stored_rows_of(t.stored_profiles(), idents).withColumnRenamed("written_at", "held_at")
+    positions = SU.message_positions_of(t.messages(), idents, kept_only=True)
+    held = stored.withColumn("source", F.lit("stored_profile")).unionByName(
+        SU.exported_messages(t.messages(), positions).withColumn("source", F.lit("message")), allowMissingColumns=True
+    )
+    values = [c for c in S.FLAT_COLUMNS if c != "email"]
+    return asked.join(held, "subject").select(
+        "request_id", "source", "email", "msg_partition", "msg_offset", "held_at", *values, "value"
+    )
+
+
+def topic_data_minimisation(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the topic without personal data that the processing does not need; replays give the same profiles."""
+    t = Tables(spark, folder)
+    out = run_dir(spark, "topic_data_minimisation")
+    rows = MI.minimised_messages(t.messages(), MI.needless_leaves(t.retention_rules()))
+    rows.select("topic", "msg_partition", "msg_offset", "msg_ts", "key", "value", "emptied").write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # Reference SQL (DuckDB) over the input tables registered as views by name.
 
 _WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
@@ -219,3 +289,57 @@ SELECT doc_id, len(a) AS addresses, len(list_distinct(list_transform(a, lambda x
            AS distinct_addresses
 FROM found WHERE len(a) > 0
 """
+
+
+def _idents_sql(email: str, payload: str) -> list[str]:
+    leaves = {"login": "login.uuid", "phone": "phone", "cell": "cell"}
+    return [f"'email:' || {normalized_email_sql(email)}"] + [
+        f"'{kind}:' || nullif({payload}->>'$.{path}', '')" for kind, path in leaves.items()
+    ]
+
+
+def _subjects_sql(requests: str) -> str:
+    """Every identifier that a request reaches, as ``reach(request_id, ident)``."""
+    return PARSED_MESSAGES_SQL.replace("WITH", "WITH RECURSIVE", 1) + f"""
+, records AS MATERIALIZED (
+    SELECT row_number() OVER () AS record, idents
+    FROM (SELECT DISTINCT [{", ".join(_idents_sql("j->>'$.email'", "j"))}] AS idents FROM flat)
+), edges AS MATERIALIZED (
+    SELECT record, ident FROM (SELECT record, unnest(idents) AS ident FROM records) WHERE ident IS NOT NULL
+), requests AS ({requests}), reach AS (
+    SELECT request_id, 'email:' || {normalized_email_sql('email')} AS ident FROM requests
+    WHERE {normalized_email_sql('email')} IS NOT NULL
+    UNION
+    SELECT r.request_id, b.ident FROM reach r JOIN edges a ON a.ident = r.ident JOIN edges b ON b.record = a.record
+)"""
+
+
+DATA_SUBJECT_ERASURE_SQL = _subjects_sql(
+    "SELECT request_id, email FROM erasure_requests WHERE action = 'erase' AND status <> 'rejected'"
+) + f"""
+, held AS (
+    SELECT topic, msg_partition, msg_offset, unnest([{", ".join(_idents_sql("j->>'$.email'", "j"))},
+        'email:' || {normalized_email_sql("try(decode(key))")}]) AS ident FROM parsed
+)
+SELECT q.request_id,
+       coalesce((SELECT list(substr(ident, 7) ORDER BY ident) FROM reach r
+                 WHERE r.request_id = q.request_id AND starts_with(ident, 'email:')), []) AS emails,
+       (SELECT count(*) FROM stored_profiles s JOIN reach r ON r.ident = 'email:' || {normalized_email_sql("s.email")}
+        WHERE r.request_id = q.request_id) AS stored_rows,
+       (SELECT count(DISTINCT (topic, msg_partition, msg_offset)) FROM held h JOIN reach r ON r.ident = h.ident
+        WHERE r.request_id = q.request_id) AS messages
+FROM requests q
+"""
+
+_VALUES = [c for c in S.FLAT_COLUMNS if c != "email"]
+SUBJECT_ACCESS_EXPORT_SQL = _subjects_sql("SELECT request_id, email FROM access_requests") + f"""
+, held AS (
+    SELECT DISTINCT topic, msg_partition, msg_offset, unnest([{", ".join(_idents_sql("j->>'$.email'", "j"))}]) AS ident
+    FROM flat
+), hits AS (SELECT DISTINCT request_id, topic, msg_partition, msg_offset FROM held JOIN reach USING (ident))
+SELECT request_id, 'message' AS source, email, msg_partition, msg_offset, msg_ts AS held_at, {", ".join(_VALUES)}, value
+FROM hits JOIN flat USING (topic, msg_partition, msg_offset)
+UNION ALL
+SELECT request_id, 'stored_profile', email, NULL, NULL, written_at, {", ".join(_VALUES)}, NULL
+FROM stored_profiles s JOIN reach r ON r.ident = 'email:' || {normalized_email_sql("s.email")}
+"""

@@ -12,9 +12,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from profilekit import schema as S
 from profilekit.operators import parse as P
+from profilekit.operators.aggregates import lateness_by_day
 from profilekit.plans.messages import PARSED_MESSAGES_SQL, REJECTED_MESSAGES_SQL
 from profilekit.plans.privacy import ERASABLE_EMAILS_CTE, normalized_email_sql
 from profilekit.plans.tables import METRIC_LOG_APPEND_SQL, PROFILE_UPSERT_SQL
@@ -23,6 +25,7 @@ from profilekit.sources import topic as TP
 from profilekit.sources.stores import KeyedTable, MetricLog
 from profilekit.sources.tables import Tables
 from profilekit.streaming import pipeline as SP
+from profilekit.streaming import service
 
 # Target partitions of a re-keyed or published topic.
 TOPIC_PARTITIONS = 12
@@ -44,6 +47,21 @@ def topic_scan(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(S.MESSAGE_SCHEMA).parquet(f"{out}/copy")
 
 
+def stream_late_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how many messages reached the stream late and by how much."""
+    out = run_dir(spark, "stream_late_messages")
+    SP.run(SP.start_arrival_log(Tables(spark, folder).messages_stream(), f"{out}/arrivals", f"{out}/checkpoint"))
+    columns = [f for f in S.MESSAGE_SCHEMA.fields if f.name in (*S.POSITION, "msg_ts")]
+    return lateness_by_day(spark.read.schema(T.StructType(columns)).parquet(f"{out}/arrivals"))
+
+
+def profile_service(spark: SparkSession, folder: str) -> DataFrame:
+    """The continuous job over the landed topic, ended once it has consumed all of it: its dashboard figures."""
+    settings = {"source": {"folder": Tables(spark, folder).path("profile_messages")}, "work": run_dir(spark, "profile_service")}
+    service.serve(spark, settings, until_consumed=True)
+    return service.latest_figures(spark, settings)
+
+
 def topic_consumer_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per partition: messages, rows, offset range and unreadable payloads; no payload text."""
     messages = Tables(spark, folder).messages()
@@ -266,3 +284,22 @@ PROFILE_STREAM_BATCH_METRICS_SQL = METRIC_LOG_APPEND_SQL
 
 # The resumed run's logs equal one uninterrupted run, which equals the per-day logs.
 PROFILE_STREAM_RESUME_SQL = METRIC_LOG_APPEND_SQL
+
+STREAM_LATE_MESSAGES_SQL = """
+WITH rows AS (SELECT DISTINCT topic, msg_partition, msg_offset, msg_ts FROM profile_messages), late AS (
+    SELECT CAST(timezone('UTC', msg_ts) AS DATE) AS day,
+           epoch_us(max(msg_ts) OVER (PARTITION BY topic, msg_partition ORDER BY msg_offset)) - epoch_us(msg_ts) AS us
+    FROM rows
+)
+SELECT day, count(*), count(*) FILTER (us > 3600000000), count(*) FILTER (us > 24 * 3600000000),
+       count(*) FILTER (us > 7 * 24 * 3600000000), count(*) FILTER (us > 30 * 24 * 3600000000), max(us)
+FROM late GROUP BY day
+"""
+
+PROFILE_SERVICE_SQL = PARSED_MESSAGES_SQL + """
+SELECT 'nationality' AS chart, nat AS label, count(*)::DOUBLE AS value FROM flat GROUP BY nat
+UNION ALL
+SELECT 'domain_share', email_domain, count(*) / (SELECT count(*) FROM flat)::DOUBLE FROM flat GROUP BY email_domain
+UNION ALL
+SELECT 'average_age', 'overall', sum(age)::BIGINT / nullif(count(age), 0)::DOUBLE FROM flat
+"""

@@ -149,6 +149,15 @@ ERASURE_REQUEST_SCHEMA = T.StructType(
     ]
 )
 
+ACCESS_REQUEST_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("email", T.StringType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("channel", T.StringType()),
+    ]
+)
+
 RETENTION_RULE_SCHEMA = T.StructType(
     [
         T.StructField("field_path", T.StringType()),

@@ -10,6 +10,7 @@ tests here.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from profilekit import schema as S
@@ -23,14 +24,15 @@ def upsert_cassandra(rows: DataFrame, keyspace: str, table: str, **options: str)
     """Write the latest row per email of a batch to a Cassandra table keyed by email.
 
     Cassandra writes are upserts on the primary key, so a replayed batch
-    leaves the table as it was. Within a batch only the latest row per email
-    is sent, so the order of writes inside the batch cannot matter.
+    leaves the table as it was. Each row is written with its message position as
+    the write time, so an older message in a later batch never replaces a newer one.
     """
     winners = latest_per_key(rows.select(*TABLE_COLUMNS))
+    position = (F.col("msg_offset") * 4096 + F.col("msg_partition")).alias("write_time")
     (
-        winners.select(*S.FLAT_COLUMNS)
+        winners.select(*S.FLAT_COLUMNS, position)
         .write.format(CASSANDRA)
-        .options(keyspace=keyspace, table=table, **options)
+        .options(keyspace=keyspace, table=table, writetime="write_time", **options)
         .mode("append")
         .save()
     )
@@ -87,3 +89,43 @@ def read_mongodb(
         .option("collection", collection)
         .load()
     )
+
+
+class CassandraTable:
+    """The keyed profile table in Cassandra, as a sink of the processing job."""
+
+    def __init__(self, spark: SparkSession, keyspace: str, table: str, **options: str):
+        self.spark, self.place, self.options = spark, (keyspace, table), options
+
+    def create_if_absent(self) -> None:
+        """The keyspace and table are set up by whoever runs the database."""
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        upsert_cassandra(rows, *self.place, **self.options)
+
+    def read(self) -> DataFrame:
+        return read_cassandra(self.spark, *self.place, **self.options)
+
+
+class MongoLogs:
+    """The three aggregate collections in MongoDB, as a sink of the processing job."""
+
+    schema = T.StructType([*S.METRIC_LOG_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+
+    def __init__(self, spark: SparkSession, uri: str, database: str):
+        self.spark, self.uri, self.database = spark, uri, database
+
+    def create_if_absent(self) -> None:
+        """MongoDB creates collections on the first write."""
+
+    def append(self, rows: DataFrame) -> None:
+        named = rows.withColumn("label", F.coalesce("label", F.lit("overall")))
+        for collection in S.COLLECTIONS:
+            upsert_mongodb(
+                named.filter(F.col("collection") == collection), self.uri, self.database, collection,
+                id_fields=("batch_id", "batch_day", "label"),
+            )
+
+    def scan(self) -> DataFrame:
+        parts = [read_mongodb(self.spark, self.uri, self.database, c, self.schema) for c in S.COLLECTIONS]
+        return parts[0].unionByName(parts[1]).unionByName(parts[2])

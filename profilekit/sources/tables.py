@@ -27,6 +27,11 @@ def read_erasure_requests(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(S.ERASURE_REQUEST_SCHEMA).parquet(path)
 
 
+def read_access_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Requests for a copy of one's data, one row per request."""
+    return spark.read.schema(S.ACCESS_REQUEST_SCHEMA).parquet(path)
+
+
 def read_retention_rules(spark: SparkSession, path: str) -> DataFrame:
     """Declared category and retention per payload leaf."""
     return spark.read.schema(S.RETENTION_RULE_SCHEMA).parquet(path)
@@ -59,6 +64,9 @@ class Tables:
     def erasure_requests(self) -> DataFrame:
         return read_erasure_requests(self.spark, self.path("erasure_requests"))
 
+    def access_requests(self) -> DataFrame:
+        return read_access_requests(self.spark, self.path("access_requests"))
+
     def retention_rules(self) -> DataFrame:
         return read_retention_rules(self.spark, self.path("retention_rules"))
 

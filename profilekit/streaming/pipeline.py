@@ -27,6 +27,7 @@ from profilekit.functions import columns as C
 from profilekit.operators import metric_docs as MD
 from profilekit.operators import parse as P
 from profilekit.operators.privacy import erasable_emails
+from profilekit.sources.connectors import CassandraTable, MongoLogs
 from profilekit.sources.stores import KeyedTable, MetricLog, metric_rows, path_exists
 
 BatchHook = Callable[[int, str], None]
@@ -99,9 +100,11 @@ def run(query: StreamingQuery) -> None:
 class ProfileSinks:
     """The keyed table and the aggregate logs, written together per micro-batch."""
 
-    def __init__(self, spark: SparkSession, table_path: str | None, log_path: str | None):
-        self.table = KeyedTable(spark, table_path) if table_path else None
-        self.logs = MetricLog(spark, log_path, batch="batch_id") if log_path else None
+    def __init__(self, spark: SparkSession, table_path: str | None = None, log_path: str | None = None, *,
+                 table: CassandraTable | None = None, logs: MongoLogs | None = None):
+        """Parquet stores at the given paths, or stores of another kind."""
+        self.table = KeyedTable(spark, table_path) if table_path else table
+        self.logs = MetricLog(spark, log_path, batch="batch_id") if log_path else logs
 
     def write_batch(self, flat: DataFrame, batch_id: int, between: BatchHook | None = None) -> None:
         """Write one micro-batch to every sink; errors propagate and fail the batch.
@@ -362,6 +365,20 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
 
 
+def start_arrival_log(
+    messages: DataFrame, path: str, checkpoint: str, *, trigger: dict | None = None
+) -> StreamingQuery:
+    """Log position and time of every landed row; copies are left to the reader, so no state is held."""
+    return (
+        messages.select(*S.POSITION, "msg_ts")
+        .writeStream.format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
 def start_topic_copy(
     messages: DataFrame, path: str, checkpoint: str, *,
     trigger: dict | None = None,

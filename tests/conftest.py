@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from profilekit.session import RECOMMENDED_CONF
 
 TABLES = [
-    "profile_messages", "stored_profiles", "metric_docs", "erasure_requests",
+    "profile_messages", "stored_profiles", "metric_docs", "erasure_requests", "access_requests",
     "retention_rules", "documents",
 ]
 

@@ -12,6 +12,8 @@ from tests.conftest import duck
 
 CASES = [
     ("topic_scan", ST.topic_scan, ST.TOPIC_SCAN_SQL),
+    ("stream_late_messages", ST.stream_late_messages, ST.STREAM_LATE_MESSAGES_SQL),
+    ("profile_service", ST.profile_service, ST.PROFILE_SERVICE_SQL),
     ("topic_consumer_audit", ST.topic_consumer_audit, ST.TOPIC_CONSUMER_AUDIT_SQL),
     ("topic_rekey", ST.topic_rekey, ST.TOPIC_REKEY_SQL),
     ("stream_running_totals", ST.stream_running_totals, ST.STREAM_RUNNING_TOTALS_SQL),
@@ -119,3 +121,42 @@ def test_dashboard_refresh_stream_equals_one_refresh(spark, odd):
     docs = spark.readStream.schema(S.METRIC_DOC_SCHEMA).parquet(stream_path(f"{odd}/metric_docs.parquet"))
     SP.run(SP.start_dashboard_refresh(docs, f"{out}/rollup", f"{out}/checkpoint"))
     assert_same(SP.read_dashboard(spark, f"{out}/rollup"), duck(odd), DASHBOARD_DATASETS_SQL)
+
+
+def test_service_refreshes_on_a_timer_and_resumes(spark, odd):
+    """Two refreshes of a running job, then a stop, and a second start that counts nothing twice."""
+    import threading
+    import time
+
+    from profilekit.streaming import service
+
+    work = run_dir(spark, "service-test")
+    settings = {"source": {"folder": f"{odd}/profile_messages.parquet"}, "work": work, "refresh_seconds": 2}
+    runner = threading.Thread(target=service.serve, args=(spark, settings))
+    runner.start()
+    deadline = time.time() + 120
+    while time.time() < deadline:
+        time.sleep(2)
+        try:
+            kept = spark.read.schema(service.FIGURES_SCHEMA).parquet(f"{work}/figures")
+            if kept.filter("chart = 'nationality'").select("refreshed_at").distinct().count() >= 2:
+                break
+        except Exception:  # no refresh has been written yet
+            continue
+    for query in spark.streams.active:
+        query.stop()
+    runner.join(60)
+    assert not runner.is_alive()
+    service.serve(spark, settings, until_consumed=True)
+    assert_same(service.latest_figures(spark, settings), duck(odd), ST.PROFILE_SERVICE_SQL)
+
+
+def test_stores_of_another_kind_are_chosen_by_setting(spark):
+    from profilekit.sources.connectors import CassandraTable, MongoLogs
+    from profilekit.streaming.service import open_sinks
+
+    sinks = open_sinks(spark, {
+        "work": "unused", "table": {"keyspace": "people", "table": "profiles"},
+        "collections": {"uri": "mongodb://db.example", "database": "figures"},
+    })
+    assert isinstance(sinks.table, CassandraTable) and isinstance(sinks.logs, MongoLogs)
