@@ -12,7 +12,6 @@ text or id is shuffled.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +25,10 @@ from profilekit.llm.tokens import UnitEncoder
 GROUP_ROWS = 8192
 # Cost of a piece of n tokens: n + n^2 / QUADRATIC.
 QUADRATIC = 4096
+# Ids of full sequences that a task gathers before it hands them on, a bound on its memory.
+HELD_IDS = 2_000_000
 
-PIECE = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+PIECE = "start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long"
 
 
 def deal(lengths: list[int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -63,11 +64,11 @@ def pack(
     capacity: int = 1024,
     end_id: int = 0,
 ) -> DataFrame:
-    """One row per piece: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``.
+    """One row per piece: ``doc_id, start, length, ids, doc_tokens, sequence_id, offset``.
 
     A document is its token ids and then ``end_id``, so null and empty texts are one
-    token. ``start`` counts the document's ids before the piece and ``offset`` the
-    sequence's; ``ids_crc32`` is over the piece's ids as little-endian 32-bit numbers.
+    token. ``ids`` are the piece's own, ``start`` counts the document's ids before them
+    and ``offset`` the sequence's: a sequence is the ids of its pieces by ``offset``.
     Repeated rows are packed each on their own. An empty table gives an empty result.
     """
     narrow = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -78,24 +79,32 @@ def pack(
         encoder = UnitEncoder(tokenizer)
         next_id = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
+        parts: list[np.ndarray] = []
         tails: list[tuple] = []
         id_type = pa.int64()
 
         def piece(doc, ids, start, size, total, sequence, offset, base=0):
-            crc = zlib.crc32(ids[start : start + size].astype("<u4").tobytes())
-            rows.append((doc, base + start, size, crc, total, sequence, offset))
+            parts.append(ids[start : start + size])
+            rows.append((doc, base + start, size, total, sequence, offset))
+
+        def ready() -> pa.RecordBatch:
+            nonlocal rows, parts
+            doc, *numbers = list(zip(*rows)) or [()] * 6
+            start, size, *rest = (pa.array(c, pa.int64()) for c in numbers)
+            ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *parts], dtype=np.int32, casting="unsafe"))
+            rows, parts = [], []
+            return pa.RecordBatch.from_arrays([pa.array(doc, id_type), start, size, ids, *rest], names)
 
         def flush() -> pa.RecordBatch:
-            nonlocal next_id, rows, tails
+            nonlocal next_id, tails
             placed = deal([len(t[1]) for t in tails], capacity)
             for i, start, size, to, offset in placed:
                 doc, ids, base, total = tails[i]
                 piece(doc, ids, start, size, total, next_id + to, offset, base)
             next_id += 1 + max((p[3] for p in placed), default=-1)
-            columns = list(zip(*rows)) or [()] * len(names)
-            out = pa.RecordBatch.from_arrays([pa.array(c, id_type if i == 0 else pa.int64()) for i, c in enumerate(columns)], names)
-            rows, tails = [], []
-            return out
+            tails = []
+            return ready()
 
         for batch in batches:
             id_type = batch.schema.field(0).type
@@ -105,9 +114,11 @@ def pack(
                 for start in range(0, full, capacity):
                     piece(doc, ids, start, capacity, len(ids), next_id, 0)
                     next_id += 1
+                    if len(rows) * capacity >= HELD_IDS:
+                        yield ready()
                 if full < len(ids):
                     tails.append((doc, ids[full:].copy(), full, len(ids)))
-                if len(tails) >= GROUP_ROWS or len(rows) >= 100_000:
+                if len(tails) >= GROUP_ROWS:
                     yield flush()
         yield flush()
 

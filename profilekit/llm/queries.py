@@ -5,6 +5,10 @@ Every function takes ``(spark, folder)`` and works on whole tables and whole tex
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,8 +64,22 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in training sequences of 1,024 tokens."""
-    return pack(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_path(), capacity=1024, end_id=0)
+    """Where each piece of each document lies in training sequences of 1,024 tokens.
+
+    ``ids_crc32`` is over the piece's ids as little-endian 32-bit numbers.
+    """
+    packed = pack(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_path(), capacity=1024, end_id=0)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            data, ends = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_pylist()
+            sums = pa.array([zlib.crc32(data[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
+            yield batch.set_column(batch.schema.get_field_index("ids"), "ids_crc32", sums)
+
+    kind = packed.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+    return packed.mapInArrow(digest, schema)
 
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
