@@ -19,7 +19,7 @@ from __future__ import annotations
 import functools
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +55,8 @@ SAMPLE_ROWS = 20_000
 DOUBT = 2.0
 # A string counts if toxic texts have it this many times as often as clean ones.
 TELLING = 12
+# The score from which a text is predicted toxic.
+TOXIC = 0.5
 
 
 def _codes(data: np.ndarray) -> np.ndarray:
@@ -298,6 +300,14 @@ def train(docs: DataFrame, labels: DataFrame, *, sample_rows: int = SAMPLE_ROWS)
     return model
 
 
+def _scorer(model: Model | None) -> Callable[[pa.Array], np.ndarray]:
+    """Scores of texts, with what a task needs for them set up once."""
+    if not model:
+        return lambda texts: np.zeros(len(texts))
+    restorer, weights = Restorer(model.costs), model.weights()
+    return lambda texts: model.score(_features(restorer.column(texts), *weights))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, *, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every document, from its whole text alone.
 
@@ -309,14 +319,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, *, sample_rows: int = SAM
     narrow = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if model:
-            restorer, weights = Restorer(model.costs), model.weights()
+        scores = _scorer(model)
         for batch in small_batches(batches, 2):
-            score = np.zeros(len(batch))
-            if model:
-                score = model.score(_features(restorer.column(batch.column(2)), *weights))
+            score = scores(batch.column(2))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(score), pa.array((score >= 0.5).astype(np.int32))],
+                [batch.column(0), batch.column(1), pa.array(score), pa.array((score >= TOXIC).astype(np.int32))],
                 ["doc_id", "held_out", "score", "predicted"],
             )
 
@@ -324,7 +331,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, *, sample_rows: int = SAM
     return narrow.mapInArrow(run, f"doc_id {kind}, held_out boolean, score double, predicted int")
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """The documents that are not predicted toxic, all columns unchanged."""
-    rejected = score_toxicity(docs, labels, **options).filter("predicted = 1").select(F.col("doc_id").alias("_rejected")).distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(F.col("_rejected")), "left_anti")
+def drop_toxic(docs: DataFrame, labels: DataFrame, *, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """The documents that are not predicted toxic, all columns unchanged.
+
+    Every row is judged by its own text, whatever other rows share its id or lack one.
+    """
+    model = train(docs, labels, sample_rows=sample_rows)
+    text = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores = _scorer(model)
+        for batch in small_batches(batches, text):
+            yield batch.filter(pa.array(scores(batch.column(text)) < TOXIC))
+
+    return docs.mapInArrow(keep, docs.schema)
