@@ -9,7 +9,7 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilekit.llm.exact_dedup import find_copies
@@ -20,7 +20,7 @@ from profilekit.llm.simhash import near_duplicates
 from profilekit.llm.tokens import token_counts, tokenizer_path
 from profilekit.llm.toxicity import score_toxicity
 from profilekit.llm.vector_search import top_k
-from profilekit.llm.warc import page_records, read_archives, write_archives
+from profilekit.llm.warc import page_records, read_archives, sha1_base32, write_archives
 from profilekit.session import run_dir
 
 
@@ -86,6 +86,17 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as web archives, equal payloads once, and report what the archives hold."""
     archives = f"{run_dir(spark, 'archives')}/warc"
     write_archives(page_records(spark.read.parquet(f"{folder}/pages.parquet")), archives)
+    revisit = F.col("type") == "revisit"
+
+    def page(uri: str) -> Column:
+        return F.regexp_extract(uri, r"^urn:page:(-?[0-9]+)$", 1).try_cast("long")
+
+    # A revisit repeats the length and digest of the payload that it refers to.
+    stated = F.regexp_extract("http_headers", r"(?im)^content-length:\s*([0-9]+)", 1).try_cast("long")
     return read_archives(spark, archives).select(
-        "page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "refers_to"
+        page("record_id").alias("page_id"),
+        F.when(revisit, stated).otherwise(F.octet_length("payload")).alias("payload_bytes"),
+        F.when(revisit, F.regexp_replace("payload_digest", "^sha1:", "")).otherwise(sha1_base32(F.col("payload"))).alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        page("refers_to").alias("refers_to"),
     )

@@ -5,9 +5,9 @@ Records of equal payload are stored once: the page with the smallest id as a
 written and read by Spark's own text files, so they can lie in any store and a
 large archive is read by many tasks.
 
-Reading cuts a file wherever the record magic stands. Every cut is a candidate
+Reading cuts a file wherever the mark stands that begins every record of WARC 1.0 and 1.1. Every cut is a candidate
 record that names its successor: its own offset plus the length its header
-states. A payload may hold the magic too, even with a perfect header behind it,
+states. A payload may hold the mark too, even with a perfect header behind it,
 so a candidate counts only if the chain of successors from the start of the file
 reaches it. Pointer jumping finds those in a logarithmic number of rounds, and
 what lies between two of them is payload.
@@ -15,8 +15,6 @@ what lies between two of them is payload.
 
 from __future__ import annotations
 
-import base64
-import hashlib
 import re
 from collections.abc import Iterator
 
@@ -26,7 +24,8 @@ from pyspark.sql import functions as F
 
 from profilekit.session import run_dir
 
-MAGIC = "WARC/1.1\r\n"
+# Records of either version start with this, the last digit of their version and a line break.
+MARK = "WARC/1."
 BREAK = "\r\n\r\n"
 BASE32HEX = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -84,7 +83,7 @@ def write_archives(records: DataFrame, folder: str, *, date: str = "2026-01-01T0
     )
     block = F.when(revisit, http).otherwise(F.concat(http, F.col("body")))
     record = F.concat(
-        F.lit(MAGIC),
+        F.lit(f"{MARK}1\r\n"),
         _header("WARC-Type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
         _header("WARC-Record-ID", F.coalesce(_page_uri(F.col("page_id")), F.lit("<urn:page:>"))),
         _header("WARC-Date", F.lit(date)),
@@ -100,48 +99,58 @@ def write_archives(records: DataFrame, folder: str, *, date: str = "2026-01-01T0
     records.select(record.alias("value")).write.option("lineSep", BREAK).text(folder)
 
 
-CANDIDATE = (
-    "file string, split long, offset long, size long, length long, type string, page_id long, refers_to long, "
-    "payload_digest string, payload_bytes long"
-)
-HEADER_LINE = re.compile(rb"^([A-Za-z-]+):[ \t]*(.*?)[ \t]*$", re.M)
+CANDIDATE = "file string, split long, offset long, size long, length long"
+CONTENT = "type string, record_id string, target_uri string, refers_to string, payload_digest string, http_headers string, payload binary"
+HEADER_LINE = re.compile(rb"^([^\s:]+)[ \t]*:[ \t]*(.*?)[ \t\r]*$", re.M)
+
+
+def _header_fields(head: bytes) -> dict[bytes, bytes]:
+    """Header values by lower-case name; a value may go on in further lines that start with white space."""
+    return {k.lower(): v for k, v in HEADER_LINE.findall(re.sub(rb"\r\n[ \t]+", b" ", head))}
+
+
+def record_length(content: bytes) -> int | None:
+    """Bytes from a record's mark to the next, as the text behind the mark states; None if that is no record."""
+    head = content.partition(BREAK.encode())[0]
+    stated = _header_fields(head).get(b"content-length", b"")
+    if not re.match(rb"[0-9]\r\n", head) or not re.fullmatch(rb"[0-9]{1,18}", stated):
+        return None
+    return len(MARK) + len(head) + int(stated) + 2 * len(BREAK)
 
 
 def read_record(content: bytes) -> dict:
-    """What one record says, from the text behind its magic; absent figures are None.
+    """What one record holds, from the text behind its mark; what it does not state is None.
 
-    A response is measured itself, without its HTTP headers; a revisit has no
-    payload and repeats the digest and length of the payload it refers to.
+    The payload of an HTTP message is its body, that of any other record the whole
+    block. A revisit has none: it states the digest of the one it refers to.
     """
     head, _, block = content.partition(BREAK.encode())
-    fields = {k.lower(): v.rstrip(b"\r") for k, v in HEADER_LINE.findall(head)}
-
-    def number(value: bytes | None) -> int | None:
-        digits = re.fullmatch(rb"(?:<urn:page:)?(-?[0-9]{1,18})>?", value or b"")
-        return int(digits[1]) if digits else None
-
-    stated = number(fields.get(b"content-length"))
-    http, _, payload = block[:stated].partition(BREAK.encode())
-    kind = fields.get(b"warc-type", b"").decode(errors="replace")
-    if kind == "revisit":
-        lengths = {k.lower(): v.rstrip(b"\r") for k, v in HEADER_LINE.findall(http)}
-        digest = fields.get(b"warc-payload-digest", b"").removeprefix(b"sha1:").decode(errors="replace")
-        size = number(lengths.get(b"content-length"))
-    else:
-        digest, size = base64.b32encode(hashlib.sha1(payload).digest()).decode(), len(payload)
+    fields = _header_fields(head)
+
+    def text(name: bytes) -> str | None:
+        return fields[name].decode(errors="replace") if name in fields else None
+
+    def uri(name: bytes) -> str | None:
+        value = text(name)
+        return value[1:-1] if value and value[0] == "<" and value[-1] == ">" else value
+
+    payload, http, kind = block[: int(fields.get(b"content-length", b"0"))], None, text(b"warc-type")
+    if fields.get(b"content-type", b"").lower().startswith(b"application/http"):
+        http, _, payload = payload.partition(BREAK.encode())
     return {
-        "length": None if stated is None else len(MAGIC) + len(head) + stated + 2 * len(BREAK),
         "type": kind,
-        "page_id": number(fields.get(b"warc-record-id")),
-        "refers_to": number(fields.get(b"warc-refers-to")),
-        "payload_digest": digest,
-        "payload_bytes": size,
+        "record_id": uri(b"warc-record-id"),
+        "target_uri": uri(b"warc-target-uri"),
+        "refers_to": uri(b"warc-refers-to"),
+        "payload_digest": text(b"warc-payload-digest"),
+        "http_headers": None if http is None else http.decode(errors="replace"),
+        "payload": None if kind == "revisit" else payload,
     }
 
 
 def _pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """What follows each magic up to the next, in file order within each split."""
-    return spark.read.option("lineSep", MAGIC).text(folder).select(
+    """What follows each mark up to the next, in file order within each split."""
+    return spark.read.option("lineSep", MARK).text(folder).select(
         F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").cast("binary").alias("piece"),
@@ -156,44 +165,56 @@ def _with_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int,
             if (file, split) != at:
                 at, offset = (file, split), 0
             yield file, split, offset, piece
-            offset += len(piece) + len(MAGIC)
+            offset += len(piece) + len(MARK)
 
 
-def _rows(rows: Iterator[dict], schema: pa.Schema, most: int = 2000) -> Iterator[pa.RecordBatch]:
+def _rows(rows: Iterator[dict], columns: str, most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    kinds = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
+    schema = pa.schema([(n, kinds[k]) for n, k in (c.split() for c in columns.split(", "))])
     ready: list[dict] = []
+    held = 0
     for row in rows:
         ready.append(row)
-        if len(ready) == most:
+        held += 500 + sum(len(v) for v in row.values() if isinstance(v, bytes))
+        if held >= most_bytes:
             yield pa.RecordBatch.from_pylist(ready, schema)
-            ready = []
+            ready, held = [], 0
     yield pa.RecordBatch.from_pylist(ready, schema)
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kinds = {"string": pa.string(), "long": pa.int64()}
-    schema = pa.schema([(n, kinds[k]) for n, k in (c.split() for c in CANDIDATE.split(", "))])
     found = (
-        {"file": f, "split": s, "offset": o, "size": len(p) + len(MAGIC), **read_record(p)}
+        {"file": f, "split": s, "offset": o, "size": len(p) + len(MARK), "length": record_length(p)}
         for f, s, o, p in _with_offsets(batches)
     )
-    yield from _rows(found, schema)
+    yield from _rows(found, CANDIDATE)
+
+
+PLACE = "file string, split long, offset long"
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("file", pa.string()), ("split", pa.int64()), ("offset", pa.int64()), ("piece", pa.binary())])
-    yield from _rows(({"file": f, "split": s, "offset": o, "piece": p} for f, s, o, p in _with_offsets(batches)), schema, 100)
+    found = ({"file": f, "split": s, "offset": o, "piece": p} for f, s, o, p in _with_offsets(batches))
+    yield from _rows(found, f"{PLACE}, piece binary")
 
 
-def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("file", pa.string()), ("start", pa.int64()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64())])
+def _single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found = (
+        {"file": f, "split": s, "offset": o, **read_record(p)}
+        for f, s, o, p in _with_offsets(batches)
+        if record_length(p) is not None
+    )
+    yield from _rows(found, f"{PLACE}, {CONTENT}")
+
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def whole() -> Iterator[dict]:
         for batch in batches:
-            for row in batch.to_pylist():
-                read = read_record(MAGIC.encode().join(p["piece"] for p in row["pieces"]))
-                yield {k: row.get(k, read.get(k)) for k in schema.names}
+            for file, start, pieces in zip(*(batch.column(i) for i in range(3))):
+                content = MARK.encode().join(p["piece"] for p in pieces.as_py())
+                yield {"file": file.as_py(), "start": start.as_py(), **read_record(content)}
 
-    yield from _rows(whole(), schema)
+    yield from _rows(whole(), f"file string, start long, {CONTENT}")
 
 
 def reachable(candidates: DataFrame) -> DataFrame:
@@ -237,39 +258,44 @@ def reachable(candidates: DataFrame) -> DataFrame:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record: ``file, start, type, page_id, refers_to, payload_digest, payload_bytes``.
+    """One row per record of WARC 1.0 or 1.1: ``file, start, type, record_id, target_uri, refers_to,
+    payload_digest, http_headers, payload``.
 
-    Digest and length of responses are those of the payload read. Only payloads
-    that hold the magic are put together from several pieces; all others are
-    measured where they are read and never move. An empty folder gives no rows.
+    URIs stand without angle brackets and the digest as the record states it. Only
+    payloads that hold the mark are put together from several pieces; all others
+    are returned where they are read and never move. An empty folder gives no rows.
     """
     work = run_dir(spark, "warc_read")
     _pieces(spark, folder).mapInArrow(_candidates, CANDIDATE).write.parquet(f"{work}/candidates")
     found = spark.read.parquet(f"{work}/candidates")
     earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = found.groupBy("file", "split").agg(F.sum("size").alias("split_size")).select(
+    found.groupBy("file", "split").agg(F.sum("size").alias("split_size")).select(
         "file", "split", F.coalesce(F.sum("split_size").over(earlier), F.lit(0)).alias("before")
-    )
-    # What stands before a file's first magic would start before the file.
-    placed = found.join(splits, ["file", "split"]).withColumn("start", F.col("before") + F.col("offset") - len(MAGIC)).filter("start >= 0")
+    ).write.parquet(f"{work}/splits")
+    splits = spark.read.parquet(f"{work}/splits")
+    start = F.col("before") + F.col("offset") - len(MARK)
+    # What stands before a file's first mark would start before the file.
+    placed = found.join(splits, ["file", "split"]).withColumn("start", start).filter("start >= 0")
     chain = reachable(placed.select("file", "start", (F.col("start") + F.col("length")).alias("successor")))
     up_to_here = Window.partitionBy("file").orderBy("start")
     placed.join(chain.withColumn("is_record", F.lit(True)), ["file", "start"], "left").withColumn(
         "record", F.last(F.when(F.col("is_record"), F.col("start")), ignorenulls=True).over(up_to_here)
     ).withColumn("pieces", F.count(F.lit(1)).over(Window.partitionBy("file", "record"))).write.parquet(f"{work}/placed")
-    placed = spark.read.parquet(f"{work}/placed")
-    records = placed.filter("is_record").select(
-        "file", "start", "type", "page_id", "refers_to", "payload_digest", "payload_bytes", "pieces"
-    )
-    placed.filter("pieces > 1 and record is not null").select("file", "split", "offset", "start", "record").write.parquet(f"{work}/parts")
+    # Few, and written out so that Spark knows it: pieces that are not a record each.
+    spark.read.parquet(f"{work}/placed").filter("pieces > 1 or record is null").select(
+        "file", "split", "offset", "start", "record"
+    ).write.parquet(f"{work}/parts")
     parts = spark.read.parquet(f"{work}/parts")
-    texts = _pieces(spark, folder).mapInArrow(_texts, "file string, split long, offset long, piece binary")
-    joined = (
-        texts.join(parts, ["file", "split", "offset"])
+    single = (
+        _pieces(spark, folder).mapInArrow(_single, f"{PLACE}, {CONTENT}")
+        .join(parts, ["file", "split", "offset"], "left_anti")
+        .join(splits, ["file", "split"]).withColumn("start", start).filter("start >= 0")
+    )
+    several = (
+        _pieces(spark, folder).mapInArrow(_texts, f"{PLACE}, piece binary")
+        .join(parts.filter("record is not null"), ["file", "split", "offset"])
         .groupBy("file", F.col("record").alias("start"))
         .agg(F.sort_array(F.collect_list(F.struct("start", "piece"))).alias("pieces"))
-        .mapInArrow(_joined, "file string, start long, payload_digest string, payload_bytes long")
+        .mapInArrow(_joined, f"file string, start long, {CONTENT}")
     )
-    single = records.filter("pieces = 1").drop("pieces")
-    several = records.filter("pieces > 1").drop("pieces", "payload_digest", "payload_bytes").join(joined, ["file", "start"])
-    return single.unionByName(several)
+    return single.select(several.columns).union(several)
