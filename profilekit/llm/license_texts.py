@@ -1,4 +1,9 @@
-"""Known licence texts and the one-line notices that declare a licence, by SPDX identifier."""
+"""Known licence texts and the one-line notices that declare a licence, by SPDX identifier.
+
+Long licences lie whole in ``license_files``, short ones are given here.
+"""
+
+from importlib.resources import files
 
 _AS_IS = (
     'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO '
@@ -65,13 +70,37 @@ _NOTICES = [
     "This software is licensed under the {}", "Available under the {}",
 ]
 
+_SHORT = {
+    "MIT": _MIT + _AS_IS,
+    "ISC": _ISC_GRANT + ", provided that the above copyright notice and this permission notice appear in all copies. " + _ISC_WARRANTY,
+    "0BSD": _ISC_GRANT + ". " + _ISC_WARRANTY,
+    "BSD-2-Clause": _BSD_START + _BSD_WARRANTY,
+    "BSD-3-Clause": _BSD_START + _BSD_NAMES + _BSD_WARRANTY,
+}
+_WHOLE = {
+    spdx: files("profilekit.llm").joinpath("license_files", f"{spdx}.txt").read_text(encoding="utf-8")
+    for spdx in [
+        "Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0",
+    ]
+}
+_END = "END OF TERMS AND CONDITIONS"
+
+
+def _editions(text: str) -> list[str]:
+    """A long licence as published, and without the advice on its use that many copies leave out."""
+    terms, end, _ = text.partition(_END)
+    found = [text, terms, terms + end] if end else [text]
+    if text.count("\n=====") == 3:  # Creative Commons puts its advice before and after the licence
+        found.append(text.split("\n=====")[2])
+    # The address that the Free Software Foundation had until 2005.
+    former = ("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA 02111-1307")
+    return found + [t.replace(*former) for t in found if former[0] in t]
+
+
 LICENSE_TEXTS = [
-    ("MIT", _MIT + _AS_IS),
-    ("MIT", "MIT License " + _MIT + _AS_IS),
-    ("ISC", _ISC_GRANT + ", provided that the above copyright notice and this permission notice appear in all copies. " + _ISC_WARRANTY),
-    ("0BSD", _ISC_GRANT + ". " + _ISC_WARRANTY),
-    ("BSD-2-Clause", _BSD_START + _BSD_WARRANTY),
-    ("BSD-3-Clause", _BSD_START + _BSD_NAMES + _BSD_WARRANTY),
+    *_SHORT.items(),
+    ("MIT", "MIT License " + _SHORT["MIT"]),
+    *((spdx, edition) for spdx, text in _WHOLE.items() for edition in _editions(text)),
     *((spdx, notice.format(name)) for spdx, names in _NAMES.items() for name in names for notice in _NOTICES),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
 ]
