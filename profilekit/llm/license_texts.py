@@ -77,6 +77,20 @@ _SHORT = {
     "BSD-2-Clause": _BSD_START + _BSD_WARRANTY,
     "BSD-3-Clause": _BSD_START + _BSD_NAMES + _BSD_WARRANTY,
 }
+# What usually stands above a short text, which does not name itself.
+_HEADINGS = {
+    "MIT": ["MIT License", "The MIT License", "MIT License (MIT)", "The MIT License (MIT)", "MIT", "Expat License"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)", "ISC"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "Zero-Clause BSD License", "BSD Zero Clause License (0BSD)", "0BSD"],
+    "BSD-2-Clause": [
+        "BSD 2-Clause License", "The BSD 2-Clause License", "The 2-Clause BSD License", "Simplified BSD License", "BSD License",
+        'BSD 2-Clause "Simplified" License',
+    ],
+    "BSD-3-Clause": [
+        "BSD 3-Clause License", "The BSD 3-Clause License", "The 3-Clause BSD License", "New BSD License", "Modified BSD License",
+        "BSD License", 'BSD 3-Clause "New" or "Revised" License',
+    ],
+}
 _WHOLE = {
     spdx: files("profilekit.llm").joinpath("license_files", f"{spdx}.txt").read_text(encoding="utf-8")
     for spdx in [
@@ -99,7 +113,7 @@ def _editions(text: str) -> list[str]:
 
 LICENSE_TEXTS = [
     *_SHORT.items(),
-    ("MIT", "MIT License " + _SHORT["MIT"]),
+    *((spdx, f"{heading} {_SHORT[spdx]}") for spdx, headings in _HEADINGS.items() for heading in headings),
     *((spdx, edition) for spdx, text in _WHOLE.items() for edition in _editions(text)),
     *((spdx, notice.format(name)) for spdx, names in _NAMES.items() for name in names for notice in _NOTICES),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),

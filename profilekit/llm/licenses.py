@@ -19,7 +19,15 @@ EQUIVALENTS = {
     "favour": "favor", "fulfil": "fulfill", "merchantability": "merchantability", "non infringement": "noninfringement",
     "https": "http", "v": "version",
 }
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[^\n]*$|^[^\p{L}\p{N}\n]*all rights reserved\W*$"
+# A statement names a year or a holder. Wrapped licence wording can start a line with
+# "copyright notice", "COPYRIGHT HOLDERS" or a clause "(c)" too, and stays.
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n]*(?:"
+    r"(?i:copyright)[ \t:,]*(?:\([cC]\)|[©<\[{\p{N}]|(?i:by)\b"
+    r"|(?!(?i:notices?|holders?|owners?|licen[cs]es?|laws?|acts?|treaty|statements?|interests?|and|or|in|is|to|the above)\b)\p{Lu})"
+    r"|©|\([cC]\)[ \t]*(?:(?i:copyright)\b|[^\n]*\b(?:19|20)\p{N}{2}\b)"
+    r")[^\n]*$|^[^\p{L}\p{N}\n]*(?i:all rights reserved)\W*$"
+)
 
 
 def canonical(text: Column) -> Column:
