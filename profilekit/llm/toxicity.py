@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profilekit.llm.text import small_batches, utf8_buffer
+from profilekit.llm.tokens import LETTER
 from profilekit.session import run_dir
 
 # Letters that each symbol resembles.
@@ -42,6 +43,8 @@ DISGUISED = re.compile(
     rf"|[^\W\d_]*(?:[^\W\d_][{SYMBOL}]|[{SYMBOL}][^\W\d_]|([^\W\d_])\1\1)[^\W_{SYMBOL}]*(?:[{SYMBOL}]+[^\W_]+)*"
 )
 
+DIGIT = np.isin(np.arange(256), [*b"0123456789"])
+
 # The character model: a-z, any other letter or sign, and the word border.
 SIZE, OTHER, BORDER = 28, 26, 27
 GRAMS = (5, 6, 8)
@@ -89,6 +92,23 @@ def trigram_costs(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return -np.log((counts + 5 * pairs[None]) / (counts.sum(2, keepdims=True) + 5)).astype(np.float32)
 
 
+def _spaced(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Where three single letters or digits begin that stand one sign apart, at least all such places."""
+    first = np.flatnonzero((data & 0xC0) != 0x80)  # of each character
+    sign = np.append(data[first], np.uint8(32))
+    begins = np.zeros(len(data) + 1, bool)
+    begins[offsets] = True
+    begins = begins[np.append(first, len(data))]
+    plain, gap = LETTER[sign], np.isin(np.arange(256), [*b" .*_-"])[sign]
+    word = plain | DIGIT[sign] | (sign >= 128)
+    if len(sign) < 6:
+        return first[:0]
+    found = word[:-5] & gap[1:-4] & word[2:-3] & gap[3:-2] & word[4:-1]
+    found &= ~(plain | DIGIT[sign])[5:] | begins[5:]
+    found[1:] &= ~plain[:-6] | begins[1:-5]
+    return first[:-4][found]
+
+
 class Restorer:
     """Replaces disguised spans by their likeliest spelling."""
 
@@ -138,8 +158,7 @@ class Restorer:
         odd = np.zeros(len(data), bool)
         odd[1:] = letter[1:] & symbol[:-1] | letter[:-1] & symbol[1:]
         odd[2:] |= letter[2:] & (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2])
-        alone = letter[1:-1] & ~letter[:-2] & ~letter[2:]  # single letters two places apart
-        odd[3:-1] |= alone[2:] & alone[:-2]
+        odd[_spaced(offsets, data)] = True
         rows = np.unique(np.searchsorted(offsets, np.flatnonzero(odd), "right") - 1)
         if not len(rows):
             return texts

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from profilekit.llm.toxicity import drop_toxic
+import numpy as np
+import pyarrow as pa
+
+from profilekit.llm.toxicity import SIZE, Restorer, drop_toxic
 
 
 def test_rows_that_share_or_lack_an_id_are_judged_apart(spark):
@@ -15,3 +18,14 @@ def test_rows_that_share_or_lack_an_id_are_judged_apart(spark):
     kept = drop_toxic(docs, known)
     assert kept.schema == docs.schema
     assert sorted(map(tuple, kept.collect()), key=lambda r: r[2]) == [r for r in rows if r[0] % 2 == 0] + [twins[1], twins[3]]
+
+
+def test_spaced_spelling_with_digits_is_restored():
+    # Made up for the test; each text is restored alone and beside others.
+    restorer = Restorer(np.ones((SIZE, SIZE, SIZE), np.float32))
+    restorer.decode = lambda span: "<>"
+    texts = ["1 d 1 0 t", "so 1 d 1 0 t", "é 1 é", "“a b c”", "a b c", "Plain words at a time", "1 2", "", "x"]
+    want = [restorer.restore(t.lower()) for t in texts]
+    assert want[:5] == ["<>", "so <>", "<>", "“<>”", "<>"]
+    assert restorer.column(pa.array(texts)).to_pylist() == want
+    assert [restorer.column(pa.array([t]))[0].as_py() for t in texts] == want
