@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,3 +30,15 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         labels = moved.drop("moved")
         if moved.filter("moved").isEmpty():
             return labels
+
+
+def spanning_links(a: np.ndarray, b: np.ndarray, nodes: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most one link for each of the nodes 0, 1, ... that connect them as all links ``(a, b)`` do."""
+    label = np.arange(nodes)
+    while len(a := a[apart := label[a] != label[b]]):
+        b = b[apart]
+        np.minimum.at(label, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))
+        while (label != label[label]).any():
+            label = label[label]
+    linked = np.flatnonzero(label != np.arange(nodes))
+    return linked, label[linked]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from profilekit.llm.exact_dedup import find_copies
 from profilekit.llm.licenses import scan_licenses
 from profilekit.llm.mixing import mix_sources
+from profilekit.llm.ngram_join import ngram_classes
 from profilekit.llm.packing import pack
 from profilekit.llm.simhash import near_duplicates
 from profilekit.llm.tokens import token_counts, tokenizer_path
@@ -82,6 +83,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packed.mapInArrow(digest, schema)
 
 
+def similar_ngram_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose four-word shingles overlap by 85% or more of their union."""
+    return ngram_classes(spark.read.parquet(f"{folder}/documents.parquet"), words=4, percent=85)
+
+
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as web archives, equal payloads once, and report what the archives hold."""
     archives = f"{run_dir(spark, 'archives')}/warc"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterator
 
@@ -41,3 +42,32 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: int, most_bytes: in
             end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + most_bytes, "right")) - 1)
             yield batch.slice(start, end - start)
             start = end
+
+
+def span_mask(accepts: str) -> np.ndarray:
+    """Which of the 256 byte values belong to words, by a regular expression over single ASCII characters."""
+    return np.array([b >= 128 or bool(re.fullmatch(accepts, chr(b))) for b in range(256)])
+
+
+WORD_BYTES = span_mask(WORD)
+
+
+def split_words(texts: pa.Array, inside: np.ndarray = WORD_BYTES, lower: bool = True) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Words of a batch of texts: ``(first word of each row and the end, entry of each word, distinct words)``.
+
+    A word is a longest run of bytes that ``inside`` accepts; with ``lower``, A-Z alone are lower-cased.
+    """
+    offsets, data = utf8_buffer(texts)
+    kept = inside[data]
+    starts = kept.copy()
+    starts[1:] &= ~kept[:-1]
+    edges = offsets[:-1][offsets[:-1] < len(data)]
+    starts[edges] = kept[edges]  # rows stand next to each other without a gap
+    rows = np.searchsorted(np.flatnonzero(starts), offsets)
+    packed = data[kept]
+    if lower:
+        packed = packed + 32 * ((packed >= 65) & (packed <= 90)).astype(np.uint8)
+    spans = np.append(np.flatnonzero(starts[kept]), len(packed))
+    words = pa.Array.from_buffers(pa.large_binary(), len(spans) - 1, [None, pa.py_buffer(spans), pa.py_buffer(packed)])
+    found = words.dictionary_encode()
+    return rows, found.indices.to_numpy(), found.dictionary.to_pylist()
