@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilekit.llm.exact_dedup import find_copies
+from profilekit.llm.lexical_search import rank_documents
 from profilekit.llm.licenses import scan_licenses
 from profilekit.llm.mixing import mix_sources
 from profilekit.llm.ngram_join import ngram_classes
@@ -83,6 +84,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packed.mapInArrow(digest, schema)
 
 
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by terms in common."""
+    return rank_documents(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"), k=20)
+
+
 def similar_ngram_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose four-word shingles overlap by 85% or more of their union."""
     return ngram_classes(spark.read.parquet(f"{folder}/documents.parquet"), words=4, percent=85)
