@@ -78,7 +78,7 @@ def _lists(parts: list[np.ndarray]) -> pa.ListArray:
 
 
 def sets_with_partners(narrow: DataFrame, named: DataFrame, words: int, percent: int) -> DataFrame:
-    """``name`` of every set that may have a similar one, and of few others.
+    """The rows of ``named`` whose set may have a similar one, and few others.
 
     A prefix of about 30% of a set goes to buckets by n-gram. One that stands in two
     sets counts for both; a set with too few of them is left out. An n-gram that
@@ -132,7 +132,7 @@ def sets_with_partners(narrow: DataFrame, named: DataFrame, words: int, percent:
     found = posted.groupBy("bucket").applyInArrow(shared, "name long, times long").groupBy("name").agg(F.sum("times").alias("times"))
     least = F.expr(f"ceil({percent} * size / 100)")  # the smallest size of a partner
     needed = F.floor(least - F.ceil(least * percent / 100)) + 1
-    return named.join(found, "name").filter(F.col("times") >= needed).select("name")
+    return named.join(found, "name").filter(F.col("times") >= needed)
 
 
 def index_keys(grams: np.ndarray, kind: np.ndarray, percent: int) -> np.ndarray:
@@ -236,16 +236,21 @@ def similar(sizes: np.ndarray, owner: np.ndarray, grams: np.ndarray, percent: in
     return a, b
 
 
-def links_within(clustered: DataFrame, percent: int) -> DataFrame:
-    """Links ``(a, b)`` that connect the sets of each cluster as all similar pairs would."""
+def links_within(sets: DataFrame, clustered: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that connect the sets of each cluster as all similar pairs would.
+
+    Places are worked out on narrow rows, so the sets themselves move twice at most.
+    """
     parts = clustered.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("name"), F.col("parts")).cast("int")
-    blocks = (
+    places = (
         clustered.join(parts, "cluster")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "name", "grams")
+        .select("name", F.struct("cluster", F.least("own", "other"), F.greatest("own", "other")).alias("place"))
+        .groupBy("name").agg(F.collect_list("place").alias("places"))
     )
+    blocks = sets.join(places, "name").select(F.explode("places").alias("place"), "name", "grams")
 
     def compare(block: pa.Table) -> pa.Table:
         names, lists = block.column("name").to_numpy(), block.column("grams").combine_chunks()
@@ -254,7 +259,7 @@ def links_within(clustered: DataFrame, percent: int) -> DataFrame:
         a, b = spanning_links(a, b, len(sizes))
         return pa.table({"a": names[a], "b": names[b]})
 
-    return blocks.groupBy("cluster", "i", "j").applyInArrow(compare, "a long, b long")
+    return blocks.groupBy("place").applyInArrow(compare, "a long, b long")
 
 
 def ngram_classes(
@@ -286,18 +291,20 @@ def ngram_classes(
     narrow.mapInArrow(describe, f"doc_id {kind}, name long, size long").write.parquet(f"{folder}/named")
     marked = spark.read.parquet(f"{folder}/named")
     named = marked.filter("size > 0").groupBy("name").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.min("size").alias("size"))
-    partners = sets_with_partners(narrow, named.select("name", "size"), words, percent).checkpoint()
+    # Written, so that Spark knows its size and need not move the texts to meet a short list.
+    sets_with_partners(narrow, named, words, percent).select("name", "first_id").write.parquet(f"{folder}/partners")
+    partners = spark.read.parquet(f"{folder}/partners")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 0):
             sets = list(ngram_sets(batch.column(0), words))
             yield pa.RecordBatch.from_arrays([pa.array(map(set_name, sets), pa.int64()), _lists(sets)], ["name", "grams"])
 
-    ids = named.join(partners, "name").select(F.col("first_id").alias("_first"))
-    texts = narrow.join(ids, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi").select("text")
-    texts.mapInArrow(whole, "name long, grams array<long>").join(partners, "name").dropDuplicates(["name"]).write.parquet(f"{folder}/sets")
+    texts = narrow.join(partners, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").select("text")
+    found = texts.mapInArrow(whole, "name long, grams array<long>")
+    found.join(partners, "name", "left_semi").dropDuplicates(["name"]).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    links = links_within(sets.join(clusters(sets, percent), "name"), percent)
+    links = links_within(sets, clusters(sets, percent), percent)
     labels = smallest_reachable(links).withColumnRenamed("node", "name")
     grouped = named.join(labels, "name", "left").withColumn("label", F.coalesce("label", "name"))
     sizes = grouped.groupBy("label").agg(F.min("first_id").alias("component_id"), F.sum("copies").alias("component_size"))
