@@ -34,6 +34,8 @@ BUCKET_ENTRIES = 2_000_000
 FREQUENT, VERY_FREQUENT = 32, 512
 # Frequent n-grams that every task knows. With more, only the most frequent are treated as such.
 KNOWN_FREQUENT = 2_000_000
+# Sets that may have a partner, up to which their ids are sent to all tasks (24 bytes each).
+SHORT_LIST = 2_000_000
 # Sets of a cluster in one block; a task compares two blocks.
 BLOCK_SETS = 1024
 
@@ -77,6 +79,19 @@ def _lists(parts: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64))
 
 
+def _entries(bucket, grams: list[np.ndarray], names: list[np.ndarray]) -> pa.RecordBatch:
+    columns = [pa.array(bucket, pa.int64()), _lists(grams), _lists([n.view(np.uint64) for n in names])]
+    return pa.RecordBatch.from_arrays(columns, ["bucket", "grams", "names"])
+
+
+def _dealt(grams: np.ndarray, names: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """One row for each bucket that n-grams go to, by their hash."""
+    where = (grams % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(where, kind="stable")
+    cuts = np.flatnonzero(np.diff(where[order], prepend=-1))
+    return _entries(where[order][cuts], np.split(grams[order], cuts[1:]), np.split(names[order], cuts[1:]))
+
+
 def sets_with_partners(narrow: DataFrame, named: DataFrame, words: int, percent: int) -> DataFrame:
     """The rows of ``named`` whose set may have a similar one, and few others.
 
@@ -103,15 +118,8 @@ def sets_with_partners(narrow: DataFrame, named: DataFrame, words: int, percent:
             # Where several sets of the batch hold it, the entry is for others to see, under no set's name.
             names[several] = 0
             grams, names = grams[~again], names[~again]
-            where = (grams % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(where, kind="stable")
-            cuts = np.flatnonzero(np.diff(where[order], prepend=-1))
-            if len(cuts):
-                yield _entries(where[order][cuts], np.split(grams[order], cuts[1:]), np.split(names[order], cuts[1:]))
-
-    def _entries(bucket, grams: list[np.ndarray], names: list[np.ndarray]) -> pa.RecordBatch:
-        columns = [pa.array(bucket, pa.int64()), _lists(grams), _lists([n.view(np.uint64) for n in names])]
-        return pa.RecordBatch.from_arrays(columns, ["bucket", "grams", "names"])
+            if len(grams):
+                yield _dealt(grams, names, buckets)
 
     def shared(bucket: pa.Table) -> pa.Table:
         names = bucket.column("names").combine_chunks().flatten().to_numpy()
@@ -135,26 +143,31 @@ def sets_with_partners(narrow: DataFrame, named: DataFrame, words: int, percent:
     return named.join(found, "name").filter(F.col("times") >= needed)
 
 
-def index_keys(grams: np.ndarray, kind: np.ndarray, percent: int) -> np.ndarray:
-    """The keys of a set: ``kind`` tells of each n-gram how many of it make one (1: rare).
+def index_keys(size: int, grams: np.ndarray, held: np.ndarray, percent: int) -> np.ndarray:
+    """The keys of a set of ``size`` n-grams, of which ``grams`` are held by ``held`` sets and the others by it alone.
 
     Whatever n-grams a similar set lacks, one key is left in both. A set takes n-grams
-    in order, rare ones first, until those it can lack cannot break every key. To keep
-    combinations few, frequent n-grams only combine within groups, whose number goes by
-    the size of the set; one that can have a partner of the next larger class of sizes has
-    keys of that class too. Sets too small for a combination are similar to equal ones alone.
+    in order, those of fewest sets first, until the ones it can lack cannot break every key. One that
+    no other set holds makes no key. A frequent one makes keys in combination with one or
+    two others of its group; groups keep combinations few, and their number goes by the size of the set. One that
+    can have a partner of the next larger class of sizes has keys of that class too. Sets
+    too small for a combination are similar to equal ones alone.
     """
-    lacks = most_missing(len(grams), percent)
-    order = np.lexsort((grams, kind))
-    grams, kind = grams[order], kind[order]
-    if (kind[: lacks + 1] == 1).all():
-        return grams[: lacks + 1]
+    lacks = most_missing(size, percent)
+    alone = size - len(grams)
+    if alone > lacks:
+        return grams[:0]
+    order = np.lexsort((grams, held))
+    grams, held = grams[order], held[order]
+    if (held[: lacks + 1 - alone] <= FREQUENT).all():
+        return grams[: lacks + 1 - alone]
+    makes = 1 + (held > FREQUENT) + (held > VERY_FREQUENT)
     found = []
-    for scale in {len(grams).bit_length(), (len(grams) * 100 // percent).bit_length()}:
+    for scale in {size.bit_length(), (size * 100 // percent).bit_length()}:
         group_count = 1 + most_missing(1 << scale, percent) // 4
         groups: dict[tuple[int, int], list[int]] = {}
-        breaks = 0  # n-grams to take away before no key is left
-        for gram, k in zip(grams.tolist(), kind.tolist()):
+        breaks = alone  # n-grams to take away before no key is left
+        for gram, k in zip(grams.tolist(), makes.tolist()):
             if k == 1:
                 found.append([gram])
                 breaks += 1
@@ -169,7 +182,7 @@ def index_keys(grams: np.ndarray, kind: np.ndarray, percent: int) -> np.ndarray:
 
 
 def frequent_ngrams(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """N-grams of more than ``FREQUENT`` sets in hash order, and how many of them make a key."""
+    """N-grams of more than ``FREQUENT`` sets in hash order, and how many hold them."""
     counts = sets.select(F.explode("grams").alias("gram")).groupBy("gram").count().filter(F.col("count") > FREQUENT).checkpoint()
     by_size = counts.groupBy(F.floor(F.log2("count")).alias("power")).count().orderBy(F.desc("power")).collect()
     known, above = 0, 0
@@ -179,27 +192,67 @@ def frequent_ngrams(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             above = 2 ** (power + 1)
             break
     table = counts.filter(F.col("count") >= above).toArrow()
-    grams, held = table.column("gram").to_numpy().view(np.uint64), table.column("count").to_numpy()
-    order = np.argsort(grams)
-    return grams[order], np.where(held[order] > VERY_FREQUENT, 3, 2)
+    order = np.argsort(grams := table.column("gram").to_numpy().view(np.uint64))
+    return grams[order], table.column("count").to_numpy()[order]
 
 
-def clusters(sets: DataFrame, percent: int) -> DataFrame:
-    """``name, cluster``: sets that a chain of common keys connects. Sets without one are left out."""
+def shared_ngrams(sets: DataFrame) -> DataFrame:
+    """``name, grams, held``: each set's n-grams that others hold too, in several rows, with the number of holders.
+
+    Every task knows the frequent ones; the others meet in buckets, where none has many holders.
+    """
     frequent = sets.sparkSession.sparkContext.broadcast(frequent_ngrams(sets))
+    buckets = 1 + (sets.agg(F.sum(F.size("grams"))).first()[0] or 0) // BUCKET_ENTRIES
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = frequent.value[0]
+        for batch in batches:
+            lists = batch.column("grams")
+            grams = lists.flatten().to_numpy().view(np.uint64)
+            names = np.repeat(batch.column("name").to_numpy(), np.diff(lists.offsets.to_numpy()))
+            often = known[np.searchsorted(known, grams).clip(max=len(known) - 1)] == grams if len(known) else np.zeros(len(grams), bool)
+            if often.any():  # a bucket of their own, not to meet anyone
+                yield _entries([-1 - int(grams[0] >> np.uint64(2))], [grams[often]], [names[often]])
+            if not often.all():
+                yield _dealt(grams[~often], names[~often], buckets)
+
+    def count(bucket: pa.Table) -> pa.Table:
+        grams = bucket.column("grams").combine_chunks().flatten().to_numpy().view(np.uint64)
+        names = bucket.column("names").combine_chunks().flatten().to_numpy()
+        if bucket.column("bucket")[0].as_py() < 0:
+            held = frequent.value[1][np.searchsorted(frequent.value[0], grams)]
+        else:
+            order = np.lexsort((names, grams))
+            grams, names = grams[order], names[order]
+            new = np.append(True, (grams[1:] != grams[:-1]) | (names[1:] != names[:-1]))  # a set may come twice
+            grams, names = grams[new], names[new]
+            first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+            held = np.repeat(holders := np.diff(np.append(first, len(grams))), holders)
+        order = np.argsort(names, kind="stable")
+        order = order[held[order] > 1]
+        cuts = np.flatnonzero(np.append(True, np.diff(names[order]) != 0)) if len(order) else order
+        split = lambda values: np.split(values[order], cuts[1:]) if len(order) else []
+        return pa.table({"name": names[order][cuts], "grams": _lists(split(grams)), "held": _lists([h.view(np.uint64) for h in split(held)])})
+
+    met = sets.select("name", "grams").mapInArrow(deal, "bucket long, grams array<long>, names array<long>")
+    return met.groupBy("bucket").applyInArrow(count, "name long, grams array<long>, held array<long>")
+
+
+def clusters(sets: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """``name, cluster``: sets that a chain of common keys connects. Sets without one are left out."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, makes = frequent.value
         for batch in batches:
+            rows = zip(batch.column("size").to_pylist(), batch.column("grams"), batch.column("held"))
             lists = []
-            for s in batch.column("grams"):
-                own = s.values.to_numpy().view(np.uint64)
-                at = np.searchsorted(grams, own).clip(max=max(0, len(grams) - 1))
-                kind = np.where(grams[at] == own, makes[at], 1) if len(grams) else np.ones(len(own), np.int64)
-                lists.append(index_keys(own, kind, percent))
+            for size, grams, held in rows:
+                own, first = np.unique(grams.values.to_numpy().view(np.uint64), return_index=True)
+                lists.append(index_keys(size, own, held.values.to_numpy()[first], percent))
             yield pa.RecordBatch.from_arrays([batch.column("name"), _lists(lists)], ["name", "keys"])
 
-    posted = sets.select("name", "grams").mapInArrow(keys, "name long, keys array<long>").select("name", F.explode("keys").alias("key")).checkpoint()
+    gathered = shared_ngrams(sets).groupBy("name").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("grams", "held")])
+    posted = gathered.join(sizes, "name").select("name", "size", "grams", "held").mapInArrow(keys, "name long, keys array<long>")
+    posted = posted.select("name", F.explode("keys").alias("key")).checkpoint()
     first = posted.groupBy("key").agg(F.min("name").alias("b"), F.max("name").alias("last")).filter("b <> last").select("key", "b")
     joined = posted.join(first, "key").select(F.col("name").alias("a"), "b")
     return smallest_reachable(joined).select(F.col("node").alias("name"), F.col("label").alias("cluster"))
@@ -291,8 +344,7 @@ def ngram_classes(
     narrow.mapInArrow(describe, f"doc_id {kind}, name long, size long").write.parquet(f"{folder}/named")
     marked = spark.read.parquet(f"{folder}/named")
     named = marked.filter("size > 0").groupBy("name").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.min("size").alias("size"))
-    # Written, so that Spark knows its size and need not move the texts to meet a short list.
-    sets_with_partners(narrow, named, words, percent).select("name", "first_id").write.parquet(f"{folder}/partners")
+    sets_with_partners(narrow, named, words, percent).select("name", "first_id", "size").write.parquet(f"{folder}/partners")
     partners = spark.read.parquet(f"{folder}/partners")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -300,11 +352,12 @@ def ngram_classes(
             sets = list(ngram_sets(batch.column(0), words))
             yield pa.RecordBatch.from_arrays([pa.array(map(set_name, sets), pa.int64()), _lists(sets)], ["name", "grams"])
 
-    texts = narrow.join(partners, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").select("text")
-    found = texts.mapInArrow(whole, "name long, grams array<long>")
-    found.join(partners, "name", "left_semi").dropDuplicates(["name"]).write.parquet(f"{folder}/sets")
+    # A short list goes to the texts; only a long one is worth moving them for.
+    ids = F.broadcast(partners) if partners.count() <= SHORT_LIST else partners
+    texts = narrow.join(ids, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").select("text")
+    texts.mapInArrow(whole, "name long, grams array<long>").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    links = links_within(sets, clusters(sets, percent), percent)
+    links = links_within(sets, clusters(sets, partners.select("name", "size"), percent), percent)
     labels = smallest_reachable(links).withColumnRenamed("node", "name")
     grouped = named.join(labels, "name", "left").withColumn("label", F.coalesce("label", "name"))
     sizes = grouped.groupBy("label").agg(F.min("first_id").alias("component_id"), F.sum("copies").alias("component_size"))

@@ -79,11 +79,16 @@ def test_few_frequent_ngrams_known(spark, rows, monkeypatch):
 
 def test_similar_sets_share_a_key():
     pick = np.random.default_rng(3)
-    kind = pick.choice([1, 2, 3], 5000, p=[0.1, 0.5, 0.4])
-    for _ in range(500):
-        grams = pick.choice(5000, pick.integers(1, 120), replace=False).astype(np.uint64)
-        other = np.unique(np.append(pick.permutation(grams)[: int(len(grams) * 0.95)], pick.choice(5000, len(grams) // 20)).astype(np.uint64))
+    held = pick.choice([1, 2, 20, 100, 900], 5000, p=[0.05, 0.05, 0.1, 0.5, 0.3])
+    tried = 0
+    for _ in range(800):
+        grams = pick.choice(5000, pick.integers(1, 120), replace=False)
+        other = np.unique(np.append(pick.permutation(grams)[: int(len(grams) * 0.95)], pick.choice(5000, len(grams) // 20)))
+        held[np.intersect1d(grams, other)] = np.maximum(held[np.intersect1d(grams, other)], 2)
         common = len(np.intersect1d(grams, other))
         if len(other) and common < len(grams) and 100 * common >= 80 * (len(grams) + len(other) - common):
-            keys = [J.index_keys(np.unique(s), kind[np.unique(s).astype(int)], 80) for s in (grams, other)]
+            tried += 1
+            shared = [s[held[s] > 1] for s in (grams, other)]
+            keys = [J.index_keys(len(s), own.astype(np.uint64), held[own], 80) for s, own in zip((grams, other), shared)]
             assert len(np.intersect1d(*keys))
+    assert tried > 300
