@@ -41,7 +41,8 @@ def text_part(text: Column) -> Column:
 
 
 def _placeholder(part: Column, number: Column) -> Column:
-    return F.concat(F.lit("<|"), part["type"], F.lit(":"), number.cast("string"), F.lit("|>"))
+    plain = F.regexp_replace(part["type"], "[<|>&]", "_")
+    return F.concat(F.lit("<|"), plain, F.lit(":"), number.cast("string"), F.lit("|>"))
 
 
 def format_chats(
@@ -64,17 +65,23 @@ def format_chats(
     """
     parts = F.coalesce(F.col(parts_col), F.array().cast(f"array<{PART}>"))
     attached = F.filter(parts, lambda p: p["type"] != "text")
-    # The visitor: texts are escaped, the n-th attachment becomes placeholder n.
+    # The visitor: the n-th attachment becomes placeholder n. Texts between two attachments are
+    # escaped as one, as a control string could be spread over them.
     body = F.aggregate(
         parts,
-        F.struct(F.lit("").alias("text"), F.lit(0).alias("seen")),
-        lambda done, p: F.when(
+        F.struct(F.lit("").alias("done"), F.lit("").alias("open"), F.lit(0).alias("seen")),
+        lambda now, p: F.when(
             F.coalesce(p["type"], F.lit("text")) == "text",
-            F.struct(F.concat(done["text"], escape(F.coalesce(p["text"], F.lit("")))).alias("text"), done["seen"].alias("seen")),
+            F.struct(now["done"].alias("done"), F.concat(now["open"], F.coalesce(p["text"], F.lit(""))).alias("open"), now["seen"].alias("seen")),
         ).otherwise(
-            F.struct(F.concat(done["text"], _placeholder(p, done["seen"] + 1)).alias("text"), (done["seen"] + 1).alias("seen"))
+            F.struct(
+                F.concat(now["done"], escape(now["open"]), _placeholder(p, now["seen"] + 1)).alias("done"),
+                F.lit("").alias("open"),
+                (now["seen"] + 1).alias("seen"),
+            )
         ),
-    )["text"]
+        lambda now: F.concat(now["done"], escape(now["open"])),
+    )
     per_unit = F.create_map(*[F.lit(x) for pair in TOKENS_PER_UNIT.items() for x in pair])
     references = F.transform(
         attached,
@@ -124,9 +131,9 @@ def read_chats(formatted: DataFrame) -> DataFrame:
     """
     text = F.array_join(F.transform("segments", lambda s: s["text"]), "")
     joined = formatted.select("conv_id", "segments", text.alias("text"))
-    pieces = F.slice(F.split("text", r"<\|turn\|>"), 2, 2**31 - 1)
+    pieces = F.split("text", r"<\|turn\|>")
     turns = F.transform(
-        pieces,
+        F.filter(pieces, lambda _, i: i > 0),
         lambda p: F.struct(
             unescape(F.substring_index(p, BODY, 1)).alias("role"),
             unescape(F.substring_index(F.substring_index(p, BODY, -1), END, 1)).alias("text"),
