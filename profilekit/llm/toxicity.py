@@ -40,11 +40,14 @@ SYMBOL = "".join(map(re.escape, LOOKALIKES))
 # Words with such symbols beside letters, spaced single letters, and letters three times or more.
 DISGUISED = re.compile(
     rf"(?<![^\W\d_])(?:[^\W_][ .*_-]){{2,}}[^\W_](?![^\W_])"
-    rf"|[^\W\d_]*(?:[^\W\d_][{SYMBOL}]|[{SYMBOL}][^\W\d_]|([^\W\d_])\1\1)[^\W_{SYMBOL}]*(?:[{SYMBOL}]+[^\W_]+)*"
+    rf"|(?<![^\W\d_])[^\W\d_]*(?:[^\W\d_][{SYMBOL}]|[{SYMBOL}][^\W\d_]|([^\W\d_])\1\1)[^\W_{SYMBOL}]*(?:[{SYMBOL}]+[^\W_]+)*"
 )
 
 DIGIT = np.isin(np.arange(256), [*b"0123456789"])
 
+# Longer disguised spans are restored each time they occur, so that a worker remembers little.
+LONGEST_REMEMBERED = 64
+
 # The character model: a-z, any other letter or sign, and the word border.
 SIZE, OTHER, BORDER = 28, 26, 27
 GRAMS = (5, 6, 8)
@@ -114,7 +117,10 @@ class Restorer:
 
     def __init__(self, costs: np.ndarray):
         self.costs = costs.tolist()
-        self.decode = functools.lru_cache(100_000)(self._decode)
+        self.remembered = functools.lru_cache(100_000)(self._decode)
+
+    def decode(self, span: str) -> str:
+        return self.remembered(span) if len(span) <= LONGEST_REMEMBERED else self._decode(span)
 
     def _decode(self, span: str) -> str:
         letters = [span[::2]] if re.fullmatch(r"(?:\w[ .*_-])+\w", span) else [span]
@@ -128,10 +134,11 @@ class Restorer:
             for letter in LOOKALIKES.get(sign, ""):
                 readings += [(letter, 0.5), *([(letter * 2, 1.0)] if times > 1 else [])]
             lattice.append(readings)
-        best = {(BORDER, BORDER): (0.0, "")}
+        # For each last pair of letters the lowest cost, and its readings from the last to the first.
+        best: dict[tuple[int, int], tuple[float, tuple]] = {(BORDER, BORDER): (0.0, ())}
         for readings in [*lattice, [(" ", 0.0)]]:
-            after: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, text) in best.items():
+            after: dict[tuple[int, int], tuple[float, tuple]] = {}
+            for (a, b), (cost, path) in best.items():
                 for reading, price in readings:
                     x, y, total = a, b, cost + price
                     for sign in reading:
@@ -139,9 +146,13 @@ class Restorer:
                         total += self.costs[x][y][z]
                         x, y = y, z
                     if total < after.get((x, y), (math.inf,))[0]:
-                        after[x, y] = total, text + reading
+                        after[x, y] = total, (reading, path)
             best = after
-        return min(best.values())[1].rstrip(" ")
+        path, spelling = min(best.values(), key=lambda found: found[0])[1], []
+        while path:
+            reading, path = path
+            spelling.append(reading)
+        return "".join(reversed(spelling)).rstrip(" ")
 
     def restore(self, text: str) -> str:
         return DISGUISED.sub(lambda m: self.decode(m[0]), text)

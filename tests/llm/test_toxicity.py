@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pyarrow as pa
 
@@ -29,3 +31,13 @@ def test_spaced_spelling_with_digits_is_restored():
     assert want[:5] == ["<>", "so <>", "<>", "“<>”", "<>"]
     assert restorer.column(pa.array(texts)).to_pylist() == want
     assert [restorer.column(pa.array([t]))[0].as_py() for t in texts] == want
+
+
+def test_very_long_unbroken_texts_are_restored_in_linear_time():
+    # Letters without a disguise, with one at the end, and spaced ones; all made up for the test.
+    restorer = Restorer(np.ones((SIZE, SIZE, SIZE), np.float32))
+    plain = "abcdefghij" * 50_000
+    texts = [plain, plain + "xxx", "a " * 100_000 + "b"]
+    begin = time.process_time()
+    assert restorer.column(pa.array([*texts, "sooo"])).to_pylist() == [plain, plain + "x", "ab", "so"]
+    assert time.process_time() - begin < 60
