@@ -91,10 +91,23 @@ def _by(group: str, order: str):
 
 
 def drop_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay, all columns unchanged; repeats of a whole row stay together."""
-    kept = find_copies(docs, id_col=id_col, text_col=text_col).filter("kept")
-    kept = kept.select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_sha")).distinct()
-    on = docs[id_col].eqNullSafe(F.col("_kept_id")) & (
-        F.sha2(ascii_lower(docs[text_col]), 256) == F.col("_kept_sha")
-    )
-    return docs.join(kept, on, "left_semi")
+    """One document of each group of equal texts, with the largest id, all columns unchanged.
+
+    Of rows that share that id and text, or all lack an id, any one stays.
+    """
+    spark = docs.sparkSession
+    folder = run_dir(spark, "drop_copies")
+    staying = find_copies(docs, id_col=id_col, text_col=text_col).filter("kept")
+    staying.groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")).count().write.parquet(folder)
+    kept = spark.read.parquet(folder)
+    sha = F.sha2(ascii_lower(docs[text_col]), 256)
+
+    def rows(which: DataFrame) -> DataFrame:
+        return docs.join(which, docs[id_col].eqNullSafe(which["_id"]) & (sha == which["_sha"]), "left_semi")
+
+    repeated = kept.filter("count > 1")
+    if repeated.isEmpty():
+        return rows(kept)
+    whole = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    one_each = rows(repeated).select(whole, docs[id_col].alias("_id"), sha.alias("_sha")).dropDuplicates(["_id", "_sha"])
+    return rows(kept.filter("count = 1")).union(one_each.select("row.*"))

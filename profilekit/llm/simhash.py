@@ -18,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from profilekit.llm.components import smallest_reachable
 from profilekit.session import run_dir, shared_dir
@@ -97,6 +98,21 @@ def near_links(bits: DataFrame, radius: int, tile_rows: int = TILE_ROWS) -> Data
     return visits.groupBy(*keys, "part").applyInArrow(compare, "a long, b long")
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, radius: int) -> DataFrame:
+    """``doc_id, bits, label, component_id, component_size``; ``label`` tells the groups apart."""
+    spark = docs.sparkSession
+    shared_dir(spark)
+    folder = run_dir(spark, "simhash")
+    fingerprints(docs, id_col=id_col, text_col=text_col, shingle_words=shingle_words).write.parquet(folder)
+    marked = spark.read.parquet(folder)
+    distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")).checkpoint()
+    labels = smallest_reachable(near_links(distinct.select("bits"), radius))
+    grouped = distinct.join(labels.withColumnRenamed("node", "bits"), "bits", "left").withColumn("label", F.coalesce("label", "bits"))
+    sizes = grouped.groupBy("label").agg(F.min("first_id").alias("component_id"), F.sum("copies").alias("component_size"))
+    found = grouped.join(sizes, "label").select("bits", "label", "component_id", "component_size")
+    return marked.join(found, "bits").select("doc_id", "bits", "label", "component_id", "component_size")
+
+
 def near_duplicates(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, radius: int = 2
 ) -> DataFrame:
@@ -107,23 +123,39 @@ def near_duplicates(
     texts have fingerprint zero and link like any other. Rows that repeat an id each
     return a row. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    shared_dir(spark)
-    folder = run_dir(spark, "simhash")
-    fingerprints(docs, id_col=id_col, text_col=text_col, shingle_words=shingle_words).write.parquet(folder)
-    marked = spark.read.parquet(folder)
-    distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")).checkpoint()
-    labels = smallest_reachable(near_links(distinct.select("bits"), radius))
-    grouped = distinct.join(labels.withColumnRenamed("node", "bits"), "bits", "left").withColumn("label", F.coalesce("label", "bits"))
-    sizes = grouped.groupBy("label").agg(F.min("first_id").alias("component_id"), F.sum("copies").alias("component_size"))
-    found = grouped.join(sizes, "label").select("bits", "component_id", "component_size")
-    return marked.join(found, "bits").select(
+    return _grouped(docs, id_col, text_col, shingle_words, radius).select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id", "component_size"
     )
 
 
-def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents with the smallest id of their group, all columns unchanged."""
-    kept = near_duplicates(docs, id_col=id_col, **options).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = kept.select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(F.col("_kept_id")), "left_semi")
+def drop_near_duplicates(
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, radius: int = 2
+) -> DataFrame:
+    """One document of each group, with the smallest id, all columns unchanged.
+
+    Rows whose id is null or repeated are told apart by their fingerprints; of those that
+    agree in both, any one stays.
+    """
+    spark = docs.sparkSession
+    folder = run_dir(spark, "drop_near_duplicates")
+    _grouped(docs, id_col, text_col, shingle_words, radius).select("doc_id", "bits", "label").write.parquet(folder)
+    marked = spark.read.parquet(folder)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "bits")).alias("first")
+    kept = marked.groupBy("label").agg(first).select(F.col("first.doc_id").alias("_id"), F.col("first.bits").alias("_bits"))
+    unclear = marked.groupBy("doc_id").count().filter("count > 1 or doc_id is null").select(F.col("doc_id").alias("_unclear")).checkpoint()
+    if unclear.isEmpty():
+        return docs.join(kept, docs[id_col] == kept["_id"], "left_semi")
+    same = docs[id_col].eqNullSafe(unclear["_unclear"])
+    clear = docs.join(unclear, same, "left_anti").join(kept, docs[id_col] == kept["_id"], "left_semi")
+    whole = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    others = docs.join(unclear, same, "left_semi").select(whole)
+    text = docs.columns.index(text_col)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = [fingerprint(t.as_py(), shingle_words) for t in batch.column(0).field(text)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.array(bits, np.uint64).view(np.int64))], ["row", "bits"])
+
+    told = others.mapInArrow(mark, T.StructType([*others.schema, T.StructField("bits", T.LongType())]))
+    found = told.join(kept, told["row"][id_col].eqNullSafe(kept["_id"]) & (told["bits"] == kept["_bits"]))
+    return clear.union(found.dropDuplicates(["_id", "_bits"]).select("row.*"))
