@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from profilekit.llm.text import small_batches
 from profilekit.llm.tokens import UnitEncoder
 
 GROUP_ROWS = 8192
@@ -106,7 +107,7 @@ def pack(
             tails = []
             return ready()
 
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             id_type = batch.schema.field(0).type
             for doc, ids in zip(batch.column(0).to_pylist(), encoder.ids(batch.column(1))):
                 ids = np.append(ids, np.uint32(end_id))

@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profilekit.llm.text import utf8_buffer
+from profilekit.llm.text import small_batches, utf8_buffer
 
 BATCH_BYTES = 4_000_000
-# Distinct units that a worker remembers, a bound on its memory.
-REMEMBERED = 1_000_000
+# Memory for units and their ids that a worker remembers, and what an entry takes besides them.
+REMEMBERED_BYTES, ENTRY_BYTES = 100_000_000, 200
 
 SPACE = np.isin(np.arange(256), [*b" \t\n\r\v\f"])
 LETTER = np.isin(np.arange(256), [*b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"])
@@ -48,6 +48,7 @@ class UnitEncoder:
         # Text on either side of an added token is encoded apart, so one can stand between units.
         self.border = next(iter(added.items()), None)
         self.known: dict[bytes, bytes] = {}  # ids as 32-bit numbers
+        self.used = 0
 
     def _cuts(self, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
         cut = np.zeros(len(data) + 1, bool)
@@ -61,8 +62,8 @@ class UnitEncoder:
         return np.flatnonzero(cut)
 
     def _learn(self, units: list[bytes]) -> None:
-        if len(self.known) + len(units) > REMEMBERED:
-            self.known = {}
+        if self.used > REMEMBERED_BYTES:
+            self.known, self.used = {}, 0
         units = [u for u in units if u not in self.known]
         plain = [u for u in units if self.border and not self.special.search(u)]
         for at in range(0, len(plain), 50_000):
@@ -76,6 +77,7 @@ class UnitEncoder:
         rest = [u for u in units if u not in self.known]
         for u, e in zip(rest, self.tokenizer.encode_batch([u.decode(errors="replace") for u in rest], add_special_tokens=False)):
             self.known[u] = np.array(e.ids, np.uint32).tobytes()
+        self.used += sum(ENTRY_BYTES + len(u) + len(self.known[u]) for u in units)
 
     def _units(self, cuts: np.ndarray, data: np.ndarray) -> Iterator[tuple[int, np.ndarray, list[bytes]]]:
         """For about ``BATCH_BYTES`` at a time: the first unit, each unit's entry, and the entries' ids."""
@@ -136,7 +138,7 @@ def token_counts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = UnitEncoder(tokenizer)
-        for batch in batches:
+        for batch in small_batches(batches, 1, BATCH_BYTES):
             counts = encoder.counts(batch.column(1))
             sizes = np.diff(utf8_buffer(batch.column(1))[0])
             yield pa.RecordBatch.from_arrays(
