@@ -29,7 +29,7 @@ from profilekit.llm.text import small_batches, split_words
 from profilekit.session import run_dir, shared_dir
 
 # Prefix entries that one task looks through for shared n-grams.
-BUCKET_ENTRIES = 2_000_000
+BUCKET_ENTRIES = 1_000_000
 # Sets that hold an n-gram before it counts as frequent, and as very frequent.
 FREQUENT, VERY_FREQUENT = 32, 512
 # Frequent n-grams that every task knows. With more, only the most frequent are treated as such.
@@ -104,7 +104,7 @@ def sets_with_partners(narrow: DataFrame, named: DataFrame, words: int, percent:
     buckets = 1 + total // 3 // BUCKET_ENTRIES
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 1, 16_000_000):
+        for batch in small_batches(batches, 1, 8_000_000):
             sets = {set_name(s): s for s in ngram_sets(batch.column(1), words) if len(s)}
             heads = [s[: 2 * most_missing(len(s), percent) + 1] for s in sets.values()]
             names = np.repeat(np.fromiter(sets, np.int64, len(sets)), [len(h) for h in heads])
@@ -285,8 +285,11 @@ def similar(sizes: np.ndarray, owner: np.ndarray, grams: np.ndarray, percent: in
         has = np.zeros((many, 2048), np.float32)
         has[owner[~few][inside], columns[inside] - start] = 1
         common += has @ has.T
-    a, b = np.nonzero(np.triu(common * (100 + percent) >= percent * (sizes[:, None] + sizes[None, :]), 1))
-    return a, b
+    found = []
+    for row in range(many):
+        near = np.flatnonzero(common[row, row + 1 :] * (100.0 + percent) >= percent * (sizes[row] + sizes[row + 1 :]))
+        found.append((np.full(len(near), row), near + row + 1))
+    return tuple(np.concatenate(side) for side in zip(*found))
 
 
 def links_within(sets: DataFrame, clustered: DataFrame, percent: int) -> DataFrame:
