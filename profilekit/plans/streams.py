@@ -29,6 +29,8 @@ from profilekit.streaming import service
 
 # Target partitions of a re-keyed or published topic.
 TOPIC_PARTITIONS = 12
+# Partitions of the topic that messages move to when one outgrows its own.
+MIGRATED_PARTITIONS = 24
 
 
 def _state_partitions(spark: SparkSession) -> int:
@@ -99,6 +101,20 @@ def topic_rekey(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def topic_migration(spark: SparkSession, folder: str, partitions: int = MIGRATED_PARTITIONS) -> DataFrame:
+    """Move the topic to one with more partitions, keyed by email, that every job can replay.
+
+    Fails if a message was lost or doubled on the way.
+    """
+    out = f"{run_dir(spark, 'topic_migration')}/profile_messages.parquet"
+    messages = Tables(spark, folder).messages()
+    moved = TP.rekeyed_messages(messages).withColumnRenamed("new_key", "key")
+    TP.write_landed(moved, out, partitions=partitions, order=["src_offset", "src_partition"])
+    written = TP.read_landed(spark, out, moved.schema)
+    TP.check_complete(messages.select(F.col("msg_partition").alias("src_partition"), F.col("msg_offset").alias("src_offset")), written)
+    return written.select("src_partition", "src_offset", "topic", "msg_partition", "msg_offset", "msg_ts", "key", "value")
+
+
 def _profile_job(spark: SparkSession, folder: str, job: str, *, table: bool, logs: bool,
                  requests: Callable[[], DataFrame] | None = None) -> tuple[KeyedTable | None, MetricLog | None]:
     out = run_dir(spark, job)
@@ -138,11 +154,11 @@ class StoppedBetweenSinks(RuntimeError):
 def profile_stream_resume(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: stop the job after the table of its first batch was written and
     its logs were not, restart it from its checkpoint, and return the logs."""
-    logs, _ = stop_and_resume(spark, folder)
+    logs, _ = _stop_and_resume(spark, folder)
     return logs
 
 
-def stop_and_resume(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _stop_and_resume(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The logs and the table after the drill; fails if there was a batch but no stop."""
     out = run_dir(spark, "profile_stream_resume")
     sinks = SP.ProfileSinks(spark, f"{out}/table", f"{out}/logs")

@@ -83,3 +83,11 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/profilekit/{job}/{uuid.uuid4().hex}"
+
+
+def discard_run_dir(spark: SparkSession, job: str, folder: str) -> None:
+    """Delete what this run wrote to a folder of :func:`run_dir` for ``job`` and no longer needs."""
+    if not folder.startswith(f"{shared_dir(spark)}/profilekit/{job}/"):
+        raise ValueError(f"{folder} is no work folder of {job}")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from profilekit import schema as S
 from profilekit.operators.parse import parse_payloads
+from profilekit.session import discard_run_dir, run_dir
 
 TOPIC = "user_profiles"
 
@@ -37,7 +38,7 @@ def read_messages(spark: SparkSession, path: str, *, spread: bool = True) -> Dat
     redistributed round-robin first; a large topic has far more splits than
     cores and is read as it lies.
     """
-    df = spark.read.schema(S.MESSAGE_SCHEMA).parquet(path)
+    df = spark.read.schema(S.MESSAGE_SCHEMA).parquet(path).select(*S.MESSAGE_SCHEMA.fieldNames())
     if not spread:
         return df
     try:
@@ -49,13 +50,18 @@ def read_messages(spark: SparkSession, path: str, *, spread: bool = True) -> Dat
 
 
 def read_messages_stream(
-    spark: SparkSession, path: str, *, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, *, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
 ) -> DataFrame:
-    """Landed messages as a stream from the earliest file, with no rate limit by default."""
+    """Landed messages as a stream from the earliest file, with no rate limit by default.
+
+    A limit in files or bytes cuts a large backlog into several micro-batches.
+    """
     reader = spark.readStream.schema(S.MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_path(path))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
+    return reader.parquet(stream_path(path)).select(*S.MESSAGE_SCHEMA.fieldNames())
 
 
 def read_kafka_stream(
@@ -104,29 +110,59 @@ def profile_messages_from_table(profiles: DataFrame, topic: str = TOPIC) -> Data
 def write_landed(
     messages: DataFrame, path: str, *, partitions: int, order: list[str] | None = None
 ) -> None:
-    """Write keyed messages to a landed folder, one sub-folder per target partition.
+    """Write keyed messages as a landed topic in which each has a position.
+
+    Messages with equal keys, or without one, share a partition and stand in ``order`` there. Offsets run 0, 1, 2, ... in every partition, and
+    ``msg_ts`` is the present time where the messages bring none. Columns besides
+    those of a landed topic are kept.
 
-    Messages with equal keys share a partition. Rows are range-partitioned on
-    (partition, order...) so a hot key is split over several files, each a
-    contiguous, sorted run of that key's order.
+    Rows are range-partitioned on (partition, order...), so a hot key is split over
+    several tasks. Their sorted rows are written once to the shared work folder; the
+    number of rows before each task's first one in a partition then gives every
+    offset without another shuffle.
     """
-    order = order or []
+    spark = messages.sparkSession
+    order = order or ["value"]
+    if "msg_ts" not in messages.columns:
+        messages = messages.withColumn("msg_ts", F.current_timestamp())
     keyed = messages.withColumn("msg_partition", key_partition(F.col("key"), partitions))
-    ranged = keyed.repartitionByRange("msg_partition", *order) if order else keyed.repartition(
-        "msg_partition"
+    staged = run_dir(spark, "publish")
+    (
+        keyed.repartitionByRange("msg_partition", *order)
+        .sortWithinPartitions("msg_partition", *order)
+        .withColumn("_row", F.monotonically_increasing_id())
+        .write.parquet(staged)
     )
+    rows = spark.read.parquet(staged).withColumn("_task", F.shiftright("_row", 33))
+    runs = rows.groupBy("msg_partition", "_task").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    # One row per task and partition it holds.
+    earlier = Window.partitionBy("msg_partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = runs.select("msg_partition", "_task", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
     (
-        ranged.sortWithinPartitions("msg_partition", *order)
+        rows.join(starts, ["msg_partition", "_task"])
+        .withColumn("msg_offset", F.col("_row") + F.col("_shift"))
+        .drop("_row", "_task", "_shift")
         .write.mode("overwrite")
         .partitionBy("msg_partition")
         .parquet(path)
     )
+    discard_run_dir(spark, "publish", staged)  # no second copy of people's data stays behind
 
 
 def read_landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A landed folder written by :func:`write_landed`, with its declared columns."""
-    full = T.StructType([*schema.fields, T.StructField("msg_partition", T.IntegerType())])
-    return spark.read.schema(full).parquet(path)
+    """A landed folder written by :func:`write_landed`: a topic's columns and further ones of ``schema``."""
+    more = [f for f in schema.fields if f.name not in S.MESSAGE_SCHEMA.fieldNames()]
+    return spark.read.schema(T.StructType([*S.MESSAGE_SCHEMA.fields, *more])).parquet(path)
+
+
+def check_complete(source: DataFrame, written: DataFrame) -> None:
+    """Raise unless both hold the same distinct ``(src_partition, src_offset)``, and ``written`` each once."""
+    place = F.xxhash64("src_partition", "src_offset").cast("decimal(38,0)")
+    figures = [F.count(F.lit(1)), F.sum(place)]
+    want = source.select("src_partition", "src_offset").distinct().agg(*figures).first()
+    got = written.agg(*figures).first()
+    if tuple(want) != tuple(got):
+        raise RuntimeError(f"the new topic holds {got[0]} messages where {want[0]} were read, or not the same ones")
 
 
 def write_kafka(messages: DataFrame, bootstrap_servers: str, topic: str = TOPIC) -> None:
@@ -141,9 +177,9 @@ def write_kafka(messages: DataFrame, bootstrap_servers: str, topic: str = TOPIC)
 
 
 def rekeyed_messages(messages: DataFrame) -> DataFrame:
-    """Each distinct message keyed by its payload's email (else its original key)."""
+    """Each distinct message keyed by its payload's email (else its original key), with its former position."""
     parsed = parse_payloads(
-        messages, ["email"], carry=("key", "value", *S.POSITION), keep_required=False
+        messages, ["email"], carry=("key", "value", *S.POSITION, "msg_ts"), keep_required=False
     )
     email = F.col("doc.email")
     new_key = F.when(email.isNotNull(), F.encode(email, "UTF-8")).otherwise(F.col("key"))
@@ -154,7 +190,7 @@ def rekeyed_messages(messages: DataFrame) -> DataFrame:
             F.col("msg_offset").alias("src_offset"),
             new_key.alias("new_key"),
             "value",
+            "msg_ts",
         )
         .distinct()
-        .drop("topic")
     )

@@ -144,13 +144,16 @@ def start_profile_job(
     partitions: int | None = None,
     between: BatchHook | None = None,
     requests: Callable[[], DataFrame] | None = None,
+    suppressed: Callable[[], DataFrame] | None = None,
     deduplicate: bool = True,
 ) -> StreamingQuery:
     """Start the processing job: one read and one parse per micro-batch, both sinks.
 
     ``requests`` reads the erasure requests; it is called for every micro-batch, so
     one that lands while the job runs takes effect in the next batch. Messages of
-    erased subjects are dropped before any sink sees them. ``deduplicate=False`` is
+    erased subjects are dropped before any sink sees them. ``suppressed`` reads a list of
+    further emails (column ``email``) in the same way, such as the linked ones that the
+    erasure of a person found. ``deduplicate=False`` is
     for sources that deliver each position once, such as Kafka read directly.
     ``between`` is called after each sink of each batch (for monitoring).
     """
@@ -163,6 +166,9 @@ def start_profile_job(
     def write(batch: DataFrame, batch_id: int) -> None:
         if requests is not None:
             batch = without_erased(batch, erasable_emails(requests()))
+        if suppressed is not None:
+            listed = suppressed().select(C.normalized_email("email").alias("norm_email")).distinct()
+            batch = without_erased(batch, listed)
         sinks.write_batch(batch, batch_id, between)
 
     return _start(

@@ -3,7 +3,11 @@
 Started with ``python -m profilekit serve settings.json``. The settings hold
 
 * ``work``: folder for checkpoint, figures and, unless set otherwise, both stores;
-* ``source``: ``{"folder": path}`` for a landed topic, or ``{"kafka": servers, "topic": name}``;
+* ``source``: ``{"folder": path}`` for a landed topic, or ``{"kafka": servers, "topic": name}``. With
+  ``"max_bytes"`` for a folder or ``"max_messages"`` for Kafka, a large backlog is taken in several micro-batches;
+* ``erasure_requests``: optional, a table of requests. What their emails send is not stored;
+* ``suppressed_emails``: optional, a folder with the ``suppression`` list that an erasure wrote, which holds
+  a person's other emails as well. Both are read again for every micro-batch;
 * ``table``: optional, ``{"keyspace": ..., "table": ...}`` to keep profiles in Cassandra;
 * ``collections``: optional, ``{"uri": ..., "database": ...}`` to keep the aggregates in MongoDB;
 * ``refresh_seconds``: between micro-batches and dashboard refreshes, 60 by default.
@@ -20,6 +24,7 @@ from pyspark.sql import functions as F
 from profilekit import schema as S
 from profilekit.operators.aggregates import ratio
 from profilekit.sources.connectors import CassandraTable, MongoLogs
+from profilekit.sources.tables import read_erasure_requests
 from profilekit.sources.topic import TOPIC, read_kafka_stream, read_messages_stream
 from profilekit.streaming import pipeline as SP
 
@@ -28,8 +33,9 @@ FIGURES_SCHEMA = "chart string, label string, value double, refreshed_at timesta
 
 def open_source(spark: SparkSession, source: dict) -> DataFrame:
     if "kafka" in source:
-        return read_kafka_stream(spark, source["kafka"], source.get("topic", TOPIC))
-    return read_messages_stream(spark, source["folder"])
+        limit = {"maxOffsetsPerTrigger": str(source["max_messages"])} if "max_messages" in source else {}
+        return read_kafka_stream(spark, source["kafka"], source.get("topic", TOPIC), **limit)
+    return read_messages_stream(spark, source["folder"], max_bytes_per_trigger=source.get("max_bytes"))
 
 
 def open_sinks(spark: SparkSession, settings: dict) -> SP.ProfileSinks:
@@ -65,7 +71,7 @@ def figures(log: DataFrame) -> DataFrame:
 def refresh(sinks: SP.ProfileSinks, work: str) -> None:
     """Add the present figures to those of earlier refreshes."""
     present = figures(sinks.logs.scan()).withColumn("refreshed_at", F.current_timestamp())
-    present.coalesce(1).write.mode("append").parquet(f"{work}/figures")  # a row per nationality and domain
+    present.write.mode("append").parquet(f"{work}/figures")
 
 
 def latest_figures(spark: SparkSession, settings: dict) -> DataFrame:
@@ -79,12 +85,15 @@ def serve(spark: SparkSession, settings: dict, *, until_consumed: bool = False)
     """Run the job until it is stopped or, with ``until_consumed``, to the present end of the topic."""
     seconds, work = settings.get("refresh_seconds", 60), settings["work"]
     sinks = open_sinks(spark, settings)
+    requests, suppressed = settings.get("erasure_requests"), settings.get("suppressed_emails")
     query = SP.start_profile_job(
         open_source(spark, settings["source"]),
         sinks,
         f"{work}/checkpoint",
         trigger=None if until_consumed else {"processingTime": f"{seconds} seconds"},
         partitions=settings.get("state_partitions", spark.sparkContext.defaultParallelism),
+        requests=requests and (lambda: read_erasure_requests(spark, requests)),
+        suppressed=suppressed and (lambda: spark.read.schema("email string").parquet(suppressed)),
         deduplicate="kafka" not in settings["source"],
     )
     try:

@@ -44,6 +44,8 @@ def test_empty_input(spark, empty_tables, name, job):
         assert rows and all(r["rows"] == 0 for r in rows)
     elif name == "profile_field_changes":
         assert len(rows) == 11 and all(r["changes"] == 0 for r in rows)
+    elif name == "profile_service":
+        assert [tuple(r) for r in rows] == [("average_age", "overall", None)]
     elif name == "dashboard_datasets":
         assert {(r["chart"], r["label"]) for r in rows} == {("average_age", "overall"), ("average_age", "first_batch")}
     else:
