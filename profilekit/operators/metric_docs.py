@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from profilekit import schema as S
+from profilekit.functions import columns as C
 from profilekit.operators.aggregates import ratio, top_k
 from profilekit.operators.joins import null_safe_on, time_range_join
 from profilekit.sources.stores import metric_rows
@@ -31,6 +32,53 @@ def dedupe_docs(docs: DataFrame) -> DataFrame:
     return latest.unionByName(legacy)
 
 
+def compacted_docs(docs: DataFrame) -> DataFrame:
+    """One document per collection, UTC day and label in place of one per batch.
+
+    ``docs`` are de-duplicated, as a batch written twice cannot be told once merged. An
+    average without its sum and count has no weight to merge by and stays a document of its own.
+    Totals, shares and the overall average over the result are those over ``docs``.
+    """
+    is_avg = F.col("collection") == S.AVERAGE_AGE
+    alone = is_avg & (F.col("age_sum").isNull() | F.col("age_count").isNull())
+    label = F.when(F.col("collection") == S.NATIONALITY_COUNTS, F.col("nat")).when(
+        F.col("collection") == S.DOMAIN_COUNTS, F.col("email_domain")
+    )
+    merged = docs.groupBy(
+        "collection", C.utc_day("written_at").alias("day"), label.alias("label"), F.when(alone, F.col("doc_id")).alias("doc_id")
+    ).agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.coalesce(F.sum(F.coalesce("user_count", "domain_count")), F.lit(0)).alias("n"),
+        F.sum("age_sum").alias("age_sum"),
+        F.sum("age_count").alias("age_count"),
+        F.max(F.when(alone, F.col("avg_age"))).alias("stored"),
+    )
+    return merged.select(
+        "collection", "day", "label", "doc_id", "documents",
+        F.when(~is_avg, F.col("n")).alias("n"),
+        F.when(is_avg, F.col("age_sum")).alias("age_sum"),
+        F.when(is_avg, F.col("age_count")).alias("age_count"),
+        F.when(F.col("doc_id").isNotNull(), F.col("stored")).when(is_avg, ratio("age_sum", "age_count")).alias("avg_age"),
+    )
+
+
+def as_documents(compacted: DataFrame) -> DataFrame:
+    """Compacted documents with the columns of stored ones, to be read together with newer batches."""
+    of = lambda collection, value: F.when(F.col("collection") == collection, F.col(value))
+    return compacted.select(
+        F.coalesce("doc_id", F.concat_ws(":", "day", "label")).alias("doc_id"),
+        "collection",
+        F.col("day").cast("timestamp").alias("written_at"),
+        F.lit(None).cast("string").alias("run_id"),
+        F.lit(None).cast("long").alias("batch_id"),
+        of(S.NATIONALITY_COUNTS, "label").alias("nat"),
+        of(S.NATIONALITY_COUNTS, "n").alias("user_count"),
+        of(S.DOMAIN_COUNTS, "label").alias("email_domain"),
+        of(S.DOMAIN_COUNTS, "n").alias("domain_count"),
+        "avg_age", "age_sum", "age_count",
+    )
+
+
 def nationality_totals(docs: DataFrame) -> DataFrame:
     """Bar-chart data: summed user_count per nationality over every stored document."""
     nat = docs.filter(F.col("collection") == S.NATIONALITY_COUNTS)

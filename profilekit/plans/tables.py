@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from profilekit import schema as S
 from profilekit.functions import columns as C
 from profilekit.operators import aggregates as A
+from profilekit.operators import audience as AU
 from profilekit.operators import metric_docs as M
 from profilekit.operators import parse as P
 from profilekit.operators import profile_table as PT
@@ -114,6 +115,26 @@ def metric_log_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     return M.dedupe_docs(Tables(spark, folder).metric_docs())
 
 
+def metric_log_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Roll the aggregate collections up to one document per day and label, written by collection.
+
+    A dashboard refresh reads these through ``metric_docs.as_documents`` with the batches stored since.
+    """
+    out = run_dir(spark, "metric_log_compaction")
+    compacted = M.compacted_docs(M.dedupe_docs(Tables(spark, folder).metric_docs()))
+    compacted.write.partitionBy("collection").parquet(out)
+    return spark.read.schema(compacted.schema).parquet(out).select(*compacted.columns)
+
+
+def audience_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """People active per nationality in the day, week and month up to each date, from stored daily summaries."""
+    out = run_dir(spark, "audience_by_period")
+    kept = P.kept_profiles(Tables(spark, folder).messages(), ["email", "nat", "age"])
+    summaries = AU.daily_summaries(kept)
+    summaries.write.partitionBy("day").parquet(out)
+    return AU.audience(spark.read.schema(summaries.schema).parquet(out))
+
+
 def metric_log_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Stored batches against the aggregates their messages imply."""
     t = Tables(spark, folder)
@@ -299,6 +320,22 @@ SELECT doc_id, collection, written_at, run_id, batch_id, nat, user_count, email_
 FROM metric_docs WHERE run_id IS NULL OR batch_id IS NULL
 """
 
+METRIC_LOG_COMPACTION_SQL = f"""
+WITH docs AS ({METRIC_LOG_DEDUPE_SQL}),
+keyed AS (
+    SELECT *, written_at::DATE AS day, collection = 'average_age' AS is_avg,
+           CASE collection WHEN 'user_count_by_nationality' THEN nat WHEN 'common_email_domains' THEN email_domain END AS label,
+           CASE WHEN collection = 'average_age' AND (age_sum IS NULL OR age_count IS NULL) THEN doc_id END AS alone
+    FROM docs
+)
+SELECT collection, day, label, alone AS doc_id, count(*) AS documents,
+       CASE WHEN NOT is_avg THEN coalesce(sum(coalesce(user_count, domain_count)), 0) END::BIGINT AS n,
+       CASE WHEN is_avg THEN sum(age_sum) END::BIGINT AS age_sum,
+       CASE WHEN is_avg THEN sum(age_count) END::BIGINT AS age_count,
+       CASE WHEN alone IS NOT NULL THEN max(avg_age) WHEN is_avg THEN sum(age_sum)::DOUBLE / nullif(sum(age_count), 0) END AS avg_age
+FROM keyed GROUP BY collection, is_avg, day, label, alone
+"""
+
 NATIONALITY_TOTALS_SQL = """
 SELECT nat, coalesce(sum(user_count), 0)::BIGINT AS user_count
 FROM metric_docs WHERE collection = 'user_count_by_nationality' GROUP BY nat

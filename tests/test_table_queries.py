@@ -21,6 +21,7 @@ CASES = [
     ("metric_log_append", TB.metric_log_append, TB.METRIC_LOG_APPEND_SQL),
     ("metric_log_scan", TB.metric_log_scan, TB.METRIC_LOG_SCAN_SQL),
     ("metric_log_dedupe", TB.metric_log_dedupe, TB.METRIC_LOG_DEDUPE_SQL),
+    ("metric_log_compaction", TB.metric_log_compaction, TB.METRIC_LOG_COMPACTION_SQL),
     ("nationality_totals", TB.nationality_totals, TB.NATIONALITY_TOTALS_SQL),
     ("average_age_overall", TB.average_age_overall, TB.AVERAGE_AGE_OVERALL_SQL),
     ("domain_shares", TB.domain_shares, TB.DOMAIN_SHARES_SQL),
