@@ -46,7 +46,7 @@ def topic_scan(spark: SparkSession, folder: str) -> DataFrame:
         partitions=_state_partitions(spark),
     )
     SP.run(q)
-    return spark.read.schema(S.MESSAGE_SCHEMA).parquet(f"{out}/copy")
+    return SP.read_topic_copy(spark, f"{out}/copy")
 
 
 def stream_late_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,9 +86,12 @@ class KeyedTable:
         schema = T.StructType([*self.schema.fields, T.StructField(self.BATCH, T.LongType())])
         return self.spark.read.schema(schema).parquet(self.path)
 
-    def read(self) -> DataFrame:
-        """The current table: the latest row per key over all batches."""
-        return latest_per_key(self.changes().select(*self.columns), self.key, self.order)
+    def read(self, *, before: int | None = None) -> DataFrame:
+        """The current table, or as the batches ``before`` one left it: the latest row per key over them."""
+        changes = self.changes()
+        if before is not None:
+            changes = changes.filter(F.col(self.BATCH) < before)
+        return latest_per_key(changes.select(*self.columns), self.key, self.order)
 
     def compact(self, target: str) -> None:
         """Write the resolved table as a single batch under ``target``."""

@@ -7,9 +7,10 @@ partition overwrite of that batch), so a batch replayed after a failure,
 whichever sink it had reached, is written again without double counting,
 and one checkpoint serves both.
 
-Rows landed twice share a position; :func:`distinct_positions` drops the
-later copy, however late it or any other message arrives. Jobs whose sinks keep
-only the latest row per email need no such step and hold no state.
+Rows landed twice share a position; :class:`~profilekit.streaming.seen.SeenPositions`
+drops the later copy, however late it or any other message arrives. It keeps one bit
+an offset beside the checkpoint, where a removed checkpoint takes it along. Sinks that
+keep only the latest row per email need no such step.
 """
 
 from __future__ import annotations
@@ -26,24 +27,22 @@ from profilekit import schema as S
 from profilekit.functions import columns as C
 from profilekit.operators import metric_docs as MD
 from profilekit.operators import parse as P
+from profilekit.operators import positions as PO
 from profilekit.operators.privacy import erasable_emails
 from profilekit.sources.connectors import CassandraTable, MongoLogs
 from profilekit.sources.stores import KeyedTable, MetricLog, metric_rows, path_exists
+from profilekit.streaming.seen import SeenPositions
 
 BatchHook = Callable[[int, str], None]
 
 
-def distinct_positions(rows: DataFrame) -> DataFrame:
-    """Drop rows landed twice (same topic, partition, offset) from a stream.
-
-    There is no watermark: a message is never too late, so results do not depend
-    on how the topic was cut into batches. The state store keeps each position.
-    """
-    return rows.dropDuplicates(S.POSITION)
+def seen_positions(spark: SparkSession, checkpoint: str) -> SeenPositions:
+    """The positions that the stream of this checkpoint has had."""
+    return SeenPositions(spark, f"{checkpoint}/positions")
 
 
 def flat_stream(messages: DataFrame) -> DataFrame:
-    """Kept messages of a (de-duplicated) stream as flat rows with position and time."""
+    """Kept messages of a stream as flat rows with position and time; copies are still there."""
     return P.kept_profiles(messages, S.FLAT_COLUMNS, distinct=False)
 
 
@@ -106,11 +105,14 @@ class ProfileSinks:
         self.table = KeyedTable(spark, table_path) if table_path else table
         self.logs = MetricLog(spark, log_path, batch="batch_id") if log_path else logs
 
-    def write_batch(self, flat: DataFrame, batch_id: int, between: BatchHook | None = None) -> None:
+    def write_batch(
+        self, flat: DataFrame, batch_id: int, between: BatchHook | None = None, seen: SeenPositions | None = None
+    ) -> None:
         """Write one micro-batch to every sink; errors propagate and fail the batch.
 
-        An empty micro-batch (for instance one that only advances the
-        watermark) writes nothing, which is what writing it would leave.
+        The logs count each position once if ``seen`` is given; the table keeps the
+        latest row per email, to which copies add nothing. An empty micro-batch writes
+        nothing, which is what writing it would leave.
         """
         flat = flat.persist()
         try:
@@ -121,7 +123,11 @@ class ProfileSinks:
                 if between is not None:
                     between(batch_id, "table")
             if self.logs is not None:
-                rows = metric_rows(flat.withColumn("batch_day", C.utc_day("msg_ts")))
+                counted = flat.select(*S.POSITION, C.utc_day("msg_ts").alias("batch_day"), "nat", "email", "age")
+                if seen is not None:
+                    seen.add(counted, batch_id)
+                    counted = seen.unseen(counted, batch_id)
+                rows = metric_rows(counted)
                 self.logs.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
                 if between is not None:
                     between(batch_id, "logs")
@@ -158,21 +164,20 @@ def start_profile_job(
     ``between`` is called after each sink of each batch (for monitoring).
     """
     sinks.create()
-    flat = flat_stream(messages)
-    # The table keeps the latest row per email, so only the logs would count a copy twice.
-    if deduplicate and sinks.logs is not None:
-        flat = distinct_positions(flat)
+    seen = seen_positions(messages.sparkSession, checkpoint) if deduplicate and sinks.logs is not None else None
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if seen is not None:
+            seen.fold(batch_id)
         if requests is not None:
             batch = without_erased(batch, erasable_emails(requests()))
         if suppressed is not None:
             listed = suppressed().select(C.normalized_email("email").alias("norm_email")).distinct()
             batch = without_erased(batch, listed)
-        sinks.write_batch(batch, batch_id, between)
+        sinks.write_batch(batch, batch_id, between, seen)
 
     return _start(
-        flat,
+        flat_stream(messages),
         write,
         checkpoint,
         trigger=trigger,
@@ -199,35 +204,45 @@ def start_running_totals(
 ) -> StreamingQuery:
     """Keep dashboard figures current: running counts per nationality and domain, and the mean age.
 
-    One streaming aggregate keyed by (metric, label): a kept message adds to
-    its nationality, its domain and the age row. State is one row per
-    nationality and domain; updated rows are upserted into a keyed table,
-    so a restart resumes from the checkpointed state.
+    Each micro-batch adds its new messages to the totals that earlier batches left, by
+    (metric, label), and upserts the changed ones. A batch that runs again starts from
+    the same earlier totals, so it counts nothing twice.
     """
     spark = messages.sparkSession
-    flat = distinct_positions(flat_stream(messages))
-    exploded = flat.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("average_age").alias("metric"), F.lit(None).cast("string").alias("label"),
-                         F.col("age").alias("age")),
-                F.struct(F.lit("nationality").alias("metric"), F.col("nat").alias("label"),
-                         F.lit(None).cast("int").alias("age")),
-                F.struct(F.lit("email_domain").alias("metric"), C.email_domain("email").alias("label"),
-                         F.lit(None).cast("int").alias("age")),
-            )
-        ).alias("r")
-    ).select("r.*")
-    totals = exploded.groupBy("metric", "label").agg(
+    table = RunningTable(spark, table_path, ["metric", "label"], RUNNING_TOTALS_SCHEMA)
+    table.create_if_absent()
+    seen = seen_positions(spark, checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        seen.fold(batch_id)
+        rows = batch.select(*S.POSITION, "nat", C.email_domain("email").alias("email_domain"), "age").persist()
+        try:
+            added = running_totals(seen.unseen(rows, batch_id))
+            table.write(sum_totals(added.unionByName(table.before(batch_id))), batch_id)
+            seen.add(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    return _start(flat_stream(messages), write, checkpoint, trigger=trigger, partitions=partitions)
+
+
+def running_totals(rows: DataFrame) -> DataFrame:
+    """Messages per nationality and email domain, and the sum and number of ages, in one pass."""
+    none = F.lit(None)
+    entries = F.array(
+        F.struct(F.lit("average_age").alias("metric"), none.cast("string").alias("label"), F.col("age").alias("age")),
+        F.struct(F.lit("nationality").alias("metric"), F.col("nat").alias("label"), none.cast("int").alias("age")),
+        F.struct(F.lit("email_domain").alias("metric"), F.col("email_domain").alias("label"), none.cast("int").alias("age")),
+    )
+    return rows.select(F.inline(entries)).groupBy("metric", "label").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("age").cast("long").alias("age_sum"),
         F.count("age").alias("age_count"),
     )
-    table = RunningTable(spark, table_path, ["metric", "label"], RUNNING_TOTALS_SCHEMA)
-    table.create_if_absent()
-    return _start(
-        totals, table.write, checkpoint, trigger=trigger, output_mode="update", partitions=partitions
-    )
+
+
+def sum_totals(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("metric", "label").agg(*[F.sum(c).alias(c) for c in ("n", "age_sum", "age_count")])
 
 
 RUNNING_TOTALS_SCHEMA = T.StructType(
@@ -268,6 +283,10 @@ class RunningTable:
     def read(self) -> DataFrame:
         return self.table.read().select(*self.columns)
 
+    def before(self, batch_id: int) -> DataFrame:
+        """The table as the batches before this one left it."""
+        return self.table.read(before=batch_id).select(*self.columns)
+
 
 def start_distinct_profiles(
     messages: DataFrame,
@@ -333,14 +352,18 @@ def start_quarantine(
     if not path_exists(spark, quarantine_path):
         empty = spark.createDataFrame([], QUARANTINE_SCHEMA)
         empty.write.mode("overwrite").partitionBy("batch_id").parquet(quarantine_path)
-    classified = P.classified_messages(distinct_positions(messages), S.FLAT_LEAVES)
+    classified = P.classified_messages(messages, S.FLAT_LEAVES)
+    seen = seen_positions(spark, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        seen.fold(batch_id)
         batch = batch.persist()
         try:
             if batch.isEmpty():
                 return
-            rejects = batch.filter(~F.col("kept")).select(
+            rejected = batch.filter(~F.col("kept"))
+            seen.add(rejected, batch_id)
+            rejects = seen.unseen(rejected, batch_id).select(
                 "key", "value", "topic", "msg_partition", "msg_offset", "msg_ts",
                 "reason", "missing_fields", F.lit(batch_id).cast("long").alias("batch_id"),
             )
@@ -390,16 +413,29 @@ def start_topic_copy(
     trigger: dict | None = None,
     partitions: int | None = None,
 ) -> StreamingQuery:
-    """Copy the topic stream to a Parquet folder, one row per position (exactly once)."""
-    writer = (
-        distinct_positions(messages)
-        .writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-    )
-    with state_partitions(messages.sparkSession, partitions):
-        return writer.start()
+    """Copy the topic stream to a Parquet folder, one row per position (exactly once).
+
+    ``messages`` is a stream of landed files. Which rows to leave out is found from
+    positions and row addresses; payloads go from the scan to the copy without a shuffle.
+    """
+    seen = seen_positions(messages.sparkSession, checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        seen.fold(batch_id)
+        places = batch.select(*S.POSITION, *PO.ADDRESS)
+        earlier = seen.mark(places, batch_id).filter("_seen").select(*PO.ADDRESS)
+        kept = PO.without_addresses(batch, PO.later_copies(places).union(earlier).distinct())
+        kept.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        seen.add(places, batch_id)
+
+    return _start(PO.with_address(messages), write, checkpoint, trigger=trigger, partitions=partitions)
+
+
+def read_topic_copy(spark: SparkSession, path: str) -> DataFrame:
+    """The messages that :func:`start_topic_copy` has copied so far."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], S.MESSAGE_SCHEMA)
+    return spark.read.schema(S.MESSAGE_SCHEMA).parquet(path).select(*S.MESSAGE_SCHEMA.fieldNames())
 
 
 DASHBOARD_ROLLUP_SCHEMA = T.StructType(
