@@ -10,7 +10,8 @@ required field).
 
 Rows landed twice share a position and are identical, so de-duplication is
 ``distinct()`` over a narrow projection that includes the position; it runs
-after the parse, on the smallest rows a job needs.
+after the parse, on the smallest rows a job needs. Jobs that return whole payloads
+read the topic without copies instead (:mod:`profilekit.operators.positions`).
 """
 
 from __future__ import annotations
@@ -194,15 +195,8 @@ def kept_messages(messages: DataFrame) -> DataFrame:
 
 
 def decoded_payloads(messages: DataFrame) -> DataFrame:
-    """Each distinct message with its payload as UTF-8 text (null if not UTF-8)."""
-    return (
-        messages.select(
-            "topic", "msg_partition", "msg_offset", "msg_ts",
-            payload_text("value").alias("value_text"),
-        )
-        .distinct()
-        .select("msg_partition", "msg_offset", "msg_ts", "value_text")
-    )
+    """Each message with its payload as UTF-8 text (null if not UTF-8)."""
+    return messages.select("msg_partition", "msg_offset", "msg_ts", payload_text("value").alias("value_text"))
 
 
 def reject_reason(doc: str = DOC, text: str = "text") -> Column:

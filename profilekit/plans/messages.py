@@ -26,7 +26,7 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Each message's payload as UTF-8 text, with its position and timestamp."""
-    return P.decoded_payloads(_messages(spark, folder))
+    return P.decoded_payloads(Tables(spark, folder).messages(distinct=True))
 
 
 def profile_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,22 +36,15 @@ def profile_parse(spark: SparkSession, folder: str) -> DataFrame:
     UTF-8 holding exactly one JSON object; a mistyped leaf is null, the rest
     of the profile stays.
     """
-    parsed = P.parse_payloads(_messages(spark, folder), None, keep_required=False)
-    return (
-        parsed.select("topic", "msg_partition", "msg_offset", "msg_ts", F.col(P.DOC).alias("data"))
-        .distinct()
-        .drop("topic")
-    )
+    parsed = P.parse_payloads(Tables(spark, folder).messages(distinct=True), None, keep_required=False)
+    return parsed.select("msg_partition", "msg_offset", "msg_ts", F.col(P.DOC).alias("data"))
 
 
 def profile_expand(spark: SparkSession, folder: str) -> DataFrame:
     """The 12 top-level payload fields as columns, for every message holding a profile object."""
-    parsed = P.parse_payloads(_messages(spark, folder), None, keep_required=False)
-    return (
-        parsed.filter(F.col(P.DOC).isNotNull())
-        .select("topic", "msg_partition", "msg_offset", "msg_ts", *[P.field(f).alias(f) for f in S.TOP_LEVEL_FIELDS])
-        .distinct()
-        .drop("topic")
+    parsed = P.parse_payloads(Tables(spark, folder).messages(distinct=True), None, keep_required=False)
+    return parsed.filter(F.col(P.DOC).isNotNull()).select(
+        "msg_partition", "msg_offset", "msg_ts", *[P.field(f).alias(f) for f in S.TOP_LEVEL_FIELDS]
     )
 
 

@@ -47,8 +47,8 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def messages(self) -> DataFrame:
-        return read_messages(self.spark, self.path("profile_messages"))
+    def messages(self, *, distinct: bool = False) -> DataFrame:
+        return read_messages(self.spark, self.path("profile_messages"), distinct=distinct)
 
     def messages_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
         return read_messages_stream(

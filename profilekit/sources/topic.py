@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from profilekit import schema as S
 from profilekit.operators.parse import parse_payloads
+from profilekit.operators.positions import later_copies, with_address, without_addresses
 from profilekit.session import discard_run_dir, run_dir
 
 TOPIC = "user_profiles"
@@ -29,9 +30,13 @@ def stream_path(path: str) -> str:
     return path
 
 
-def read_messages(spark: SparkSession, path: str, *, spread: bool = True) -> DataFrame:
+def read_messages(spark: SparkSession, path: str, *, spread: bool = True, distinct: bool = False) -> DataFrame:
     """Landed messages as a batch DataFrame, with the declared column types.
 
+    With ``distinct``, rows landed twice are left out as they are read: the positions
+    are read first, and no payload is shuffled to compare it. Jobs that need only a few
+    small columns drop copies among those instead, and read the topic once.
+
     Parsing is the costly step, and Parquet splits by row group: a topic
     landed as a few large files would be parsed by a few tasks. With
     ``spread``, input with fewer splits than the cluster has cores is
@@ -39,14 +44,19 @@ def read_messages(spark: SparkSession, path: str, *, spread: bool = True) -> Dat
     cores and is read as it lies.
     """
     df = spark.read.schema(S.MESSAGE_SCHEMA).parquet(path).select(*S.MESSAGE_SCHEMA.fieldNames())
+    if distinct:
+        landed = with_address(df)
+        one_each = without_addresses(landed, later_copies(landed))
+    else:
+        one_each = df
     if not spread:
-        return df
+        return one_each
     try:
         cores = spark.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
     except Exception:  # sessions without access to the cluster context read as is
-        return df
-    return df.repartition(cores) if splits < cores else df
+        return one_each
+    return one_each.repartition(cores) if splits < cores else one_each
 
 
 def read_messages_stream(

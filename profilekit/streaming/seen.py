@@ -48,7 +48,7 @@ class SeenPositions:
         paths = [f"{self.path}/slot={slot}" for slot in slots]
         present = [p for p in paths if path_exists(self.spark, p)]
         if not present:
-            return self.spark.createDataFrame([], BITMAPS)
+            return self.spark.createDataFrame([], BITMAPS).limit(0)  # the optimiser then drops the whole join
         # A slot not written in this turn still holds an older batch, which the fold has.
         return self.spark.read.schema(BITMAPS).parquet(*present).filter(F.col("batch_id") >= folded)
 
