@@ -7,7 +7,8 @@ batch. Neither needs a table format beyond Parquet.
 * :class:`KeyedTable` keeps, per batch, the latest row of each key in that
   batch, and resolves the latest row per key across batches on read
   (merge on read). The winner is decided by the row order columns, never by
-  batch number, so the result does not depend on how input was split.
+  batch number, so the result does not depend on how input was split. A long-running
+  writer folds the changes into a base now and then, so that reads stay cheap.
 * :class:`MetricLog` keeps the three aggregate collections in one long
   layout, partitioned by collection and batch.
 """
@@ -24,6 +25,7 @@ from profilekit import schema as S
 from profilekit.functions.columns import email_domain
 from profilekit.operators.aggregates import ratio
 from profilekit.operators.profile_table import TABLE_COLUMNS, latest_per_key
+from profilekit.sources.base import BucketedBase, merge_changes
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -64,6 +66,7 @@ class KeyedTable:
         self.key = list(key)
         self.order = list(order)
         self.schema = schema or _table_schema(self.columns)
+        self.base = BucketedBase(spark, f"{self.path}_base", self.key[0], self.schema) if len(self.key) == 1 else None
 
     def create_if_absent(self) -> None:
         """An empty table, so readers see a typed result before the first batch."""
@@ -87,11 +90,27 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(self.path)
 
     def read(self, *, before: int | None = None) -> DataFrame:
-        """The current table, or as the batches ``before`` one left it: the latest row per key over them."""
+        """The current table, or as the batches ``before`` one left it: the latest row per key over them.
+
+        Batches that a base holds are read from there, and only later ones are resolved.
+        """
         changes = self.changes()
         if before is not None:
             changes = changes.filter(F.col(self.BATCH) < before)
-        return latest_per_key(changes.select(*self.columns), self.key, self.order)
+        folded = self.base.newest(before) if self.base else None
+        if folded is None:
+            return latest_per_key(changes.select(*self.columns), self.key, self.order)
+        since = changes.filter(F.col(self.BATCH) >= folded[0]).select(*self.columns)
+        return merge_changes(self.base.read(*folded), latest_per_key(since, self.key, self.order), self.key[0], self.order)
+
+    def fold(self, batch_id: int, buckets: int | None = None) -> None:
+        """Write a base of all batches before this one, which must not be written again.
+
+        For tables with one key column that is never null. ``buckets`` is the session's
+        number of shuffle partitions by default; choose it so that a bucket fits a task.
+        """
+        buckets = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self.base.write(self.read(before=batch_id), batch_id, buckets)
 
     def compact(self, target: str) -> None:
         """Write the resolved table as a single batch under ``target``."""

@@ -100,8 +100,12 @@ class ProfileSinks:
     """The keyed table and the aggregate logs, written together per micro-batch."""
 
     def __init__(self, spark: SparkSession, table_path: str | None = None, log_path: str | None = None, *,
-                 table: CassandraTable | None = None, logs: MongoLogs | None = None):
-        """Parquet stores at the given paths, or stores of another kind."""
+                 table: CassandraTable | None = None, logs: MongoLogs | None = None, fold_every: int = 500):
+        """Parquet stores at the given paths, or stores of another kind.
+
+        Every ``fold_every`` micro-batches the changes of the Parquet table go into its base.
+        """
+        self.fold_every = fold_every
         self.table = KeyedTable(spark, table_path) if table_path else table
         self.logs = MetricLog(spark, log_path, batch="batch_id") if log_path else logs
 
@@ -119,6 +123,8 @@ class ProfileSinks:
             if flat.isEmpty():
                 return
             if self.table is not None:
+                if isinstance(self.table, KeyedTable) and batch_id and batch_id % self.fold_every == 0:
+                    self.table.fold(batch_id)
                 self.table.upsert(flat, batch_id)
                 if between is not None:
                     between(batch_id, "table")
