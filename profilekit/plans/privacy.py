@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from profilekit.operators import linkage as L
 from profilekit.operators import minimise as MI
 from profilekit.operators import privacy as PR
 from profilekit.operators import subjects as SU
+from profilekit.operators.lake_scan import personal_data_paths
 from profilekit.plans.messages import PARSED_MESSAGES_SQL
 from profilekit.session import run_dir
 from profilekit.sources.tables import Tables
@@ -33,6 +36,16 @@ def stored_personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:
     return PR.stored_personal_data_scan(Tables(spark, folder).stored_profiles())
 
 
+def lake_personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Where personal data lies in all tables of the folder, by table, path and category."""
+    tables = Tables(spark, folder)
+    scans = [
+        personal_data_paths(spark.read.parquet(tables.path(name))).select(F.lit(name).alias("table_name"), "*")
+        for name in tables.names()
+    ]
+    return reduce(DataFrame.unionAll, scans)
+
+
 def document_personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:
     return PR.documents_with_emails(Tables(spark, folder).documents())
 

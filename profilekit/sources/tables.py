@@ -44,6 +44,13 @@ class Tables:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
+    def names(self) -> list[str]:
+        """All tables of the folder, whatever they hold."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+        found = [f.getPath().getName() for f in files]
+        return sorted(name.removesuffix(".parquet") for name in found if name.endswith(".parquet"))
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
