@@ -92,3 +92,11 @@ def test_similar_sets_share_a_key():
             keys = [J.index_keys(len(s), own.astype(np.uint64), held[own], 80) for s, own in zip((grams, other), shared)]
             assert len(np.intersect1d(*keys))
     assert tried > 300
+
+
+@pytest.mark.parametrize("common,linked", [(850_006, 1), (850_005, 0)])
+def test_long_texts_at_the_limit(common, linked):
+    union = 1_000_007  # 85% of it are 850,005.95
+    sizes = np.array([common, union])
+    grams = np.concatenate([np.arange(common), np.arange(union)])
+    assert len(J.similar(sizes, np.repeat([0, 1], sizes), grams, 85)[0]) == linked
