@@ -42,15 +42,24 @@ def later_copies(rows: DataFrame) -> DataFrame:
     return places.filter(F.col("_copy") > 1).select(*ADDRESS)
 
 
+def address_bitmaps(places: DataFrame) -> DataFrame:
+    """The addresses of ``places`` as one bitmap for each stretch of a file that has any."""
+    return places.groupBy("_file", F.bitmap_bucket_number("_row").alias("_stretch")).agg(bitmap_of("_row").alias("_marked"))
+
+
 def without_addresses(rows: DataFrame, left_out: DataFrame) -> DataFrame:
     """``rows`` but for those at the addresses of ``left_out``; drops the address columns.
 
-    ``left_out`` becomes a bitmap for each stretch of a file that has such rows, so that
-    Spark can broadcast it in most cases; from its size Spark chooses the join.
+    ``left_out`` becomes bitmaps, so that Spark can broadcast it in most cases; from its
+    size Spark chooses the join.
     """
-    bitmaps = left_out.groupBy("_file", F.bitmap_bucket_number("_row").alias("_stretch")).agg(
-        bitmap_of("_row").alias("_left_out")
-    )
-    marked = rows.withColumn("_stretch", F.bitmap_bucket_number("_row")).join(bitmaps, ["_file", "_stretch"], "left")
-    kept = marked.filter(~F.coalesce(in_bitmap("_left_out", "_row"), F.lit(False)))
-    return kept.drop("_stretch", "_left_out", *ADDRESS)
+    stretches = rows.withColumn("_stretch", F.bitmap_bucket_number("_row"))
+    marked = stretches.join(address_bitmaps(left_out), ["_file", "_stretch"], "left")
+    kept = marked.filter(~F.coalesce(in_bitmap("_marked", "_row"), F.lit(False)))
+    return kept.drop("_stretch", "_marked", *ADDRESS)
+
+
+def at_addresses(rows: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The ``rows`` that :func:`address_bitmaps` has marked; drops the address columns."""
+    marked = rows.withColumn("_stretch", F.bitmap_bucket_number("_row")).join(bitmaps, ["_file", "_stretch"])
+    return marked.filter(in_bitmap("_marked", "_row")).drop("_stretch", "_marked", *ADDRESS)

@@ -7,6 +7,8 @@ of identifiers, and the emails, are shuffled or written on the way.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,13 +35,18 @@ def payload_idents() -> list[Column]:
     return [email_ident(P.field("email")), *[_digest(kind, P.field(path)) for path, kind in LINK_LEAVES.items()]]
 
 
-def linked_identifiers(messages: DataFrame) -> DataFrame:
+def identified_messages(messages: DataFrame, carry: Sequence[str] = S.POSITION) -> DataFrame:
+    """The columns ``carry`` of kept messages, with their ``idents`` and normalised ``email``."""
+    kept = P.parse_payloads(messages, LEAVES, carry=carry).filter(P.is_kept())
+    return kept.select(
+        *carry, F.array_compact(F.array(*payload_idents())).alias("idents"), C.normalized_email(P.field("email")).alias("email")
+    )
+
+
+def linked_identifiers(identified: DataFrame) -> DataFrame:
     """``ident, email, subject`` for every identifier in kept messages; ``email`` is null for other kinds."""
-    shared_dir(messages.sparkSession)  # makes sure reliable checkpoints have a folder
-    kept = P.parse_payloads(messages, LEAVES, carry=()).filter(P.is_kept())
-    records = kept.select(
-        F.array_compact(F.array(*payload_idents())).alias("idents"), C.normalized_email(P.field("email")).alias("email")
-    ).distinct()
+    shared_dir(identified.sparkSession)  # makes sure reliable checkpoints have a folder
+    records = identified.select("idents", "email").distinct()
     edges = records.select(
         F.unhex(F.sha2(F.array_join(F.transform("idents", F.hex), ""), 256)).alias("node"),
         F.explode("idents").alias("via"),
@@ -68,18 +75,24 @@ def stored_rows_of(stored: DataFrame, idents: DataFrame) -> DataFrame:
     return stored.withColumn("ident", email_ident("email")).join(idents.select("ident", "subject"), "ident").drop("ident")
 
 
+def places_of(identified: DataFrame, idents: DataFrame) -> DataFrame:
+    """Each message of ``identified`` that holds an identifier of a subject, without its identifiers but with that ``subject``."""
+    place = [c for c in identified.columns if c not in ("idents", "email")]
+    held = identified.select(*place, F.explode(F.array_distinct("idents")).alias("ident"))
+    return held.join(idents.select("ident", "subject"), "ident").select(*place, "subject").distinct()
+
+
 def message_positions_of(messages: DataFrame, idents: DataFrame, *, kept_only: bool) -> DataFrame:
     """Distinct position and ``subject`` of messages that hold an identifier of a subject.
 
     With ``kept_only`` the payloads of kept messages count; otherwise those of all
     messages, and their keys as well.
     """
-    parsed = P.parse_payloads(messages, LEAVES, carry=("key", *S.POSITION), keep_required=kept_only)
     if kept_only:
-        parsed = parsed.filter(P.is_kept())
-    own = payload_idents() if kept_only else [email_ident(P.payload_text("key")), *payload_idents()]
-    held = parsed.select(*S.POSITION, F.explode(F.array_distinct(F.array_compact(F.array(*own)))).alias("ident"))
-    return held.join(idents.select("ident", "subject"), "ident").select(*S.POSITION, "subject").distinct()
+        return places_of(identified_messages(messages), idents)
+    parsed = P.parse_payloads(messages, LEAVES, carry=("key", *S.POSITION), keep_required=False)
+    own = F.array_compact(F.array(email_ident(P.payload_text("key")), *payload_idents()))
+    return places_of(parsed.select(*S.POSITION, own.alias("idents")), idents)
 
 
 def exported_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:

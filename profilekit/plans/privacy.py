@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from profilekit import schema as S
 from profilekit.operators import linkage as L
 from profilekit.operators import minimise as MI
+from profilekit.operators import positions as PO
 from profilekit.operators import privacy as PR
 from profilekit.operators import subjects as SU
 from profilekit.operators.lake_scan import personal_data_paths
@@ -111,7 +112,7 @@ def data_subject_erasure(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     out = run_dir(spark, "data_subject_erasure")
     requests = PR.open_erasures(t.erasure_requests())
-    asked, idents = SU.requested_subjects(requests, SU.linked_identifiers(t.messages()))
+    asked, idents = SU.requested_subjects(requests, SU.linked_identifiers(SU.identified_messages(t.messages())))
     asked.write.parquet(f"{out}/subjects")
     idents.write.parquet(f"{out}/identifiers")
     asked, idents = spark.read.parquet(f"{out}/subjects"), spark.read.parquet(f"{out}/identifiers")
@@ -142,18 +143,28 @@ def data_subject_erasure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def subject_access_export(spark: SparkSession, folder: str) -> DataFrame:
-    """A copy of all stored rows and kept messages of every person who asked for one."""
+    """A copy of all stored rows and kept messages of every person who asked for one.
+
+    The topic is parsed once, for identifiers; of the full payloads, only those to export are parsed and moved.
+    """
     t = Tables(spark, folder)
     out = run_dir(spark, "subject_access_export")
-    asked, idents = SU.requested_subjects(t.access_requests(), SU.linked_identifiers(t.messages()))
+    landed = PO.with_address(t.messages())
+    SU.identified_messages(landed, [*S.POSITION, *PO.ADDRESS]).write.parquet(f"{out}/identified")
+    identified = spark.read.parquet(f"{out}/identified")
+    asked, idents = SU.requested_subjects(t.access_requests(), SU.linked_identifiers(identified))
     asked.write.parquet(f"{out}/subjects")
     idents.write.parquet(f"{out}/identifiers")
     asked, idents = spark.read.parquet(f"{out}/subjects"), spark.read.parquet(f"{out}/identifiers")
 
     stored = SU.stored_rows_of(t.stored_profiles(), idents).withColumnRenamed("written_at", "held_at")
-    positions = SU.message_positions_of(t.messages(), idents, kept_only=True)
+    SU.places_of(identified, idents).write.parquet(f"{out}/places")
+    places = spark.read.parquet(f"{out}/places")
+    PO.address_bitmaps(places).write.parquet(f"{out}/addresses")  # its size is known when the rows are picked
+    messages = PO.at_addresses(landed, spark.read.parquet(f"{out}/addresses"))
+    positions = places.select(*S.POSITION, "subject").distinct()
     held = stored.withColumn("source", F.lit("stored_profile")).unionByName(
-        SU.exported_messages(t.messages(), positions).withColumn("source", F.lit("message")), allowMissingColumns=True
+        SU.exported_messages(messages, positions).withColumn("source", F.lit("message")), allowMissingColumns=True
     )
     values = [c for c in S.FLAT_COLUMNS if c != "email"]
     return asked.join(held, "subject").select(

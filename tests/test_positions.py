@@ -1,4 +1,4 @@
-"""Positions landed twice: bitmaps across micro-batches, and copies left out as files are read."""
+"""Positions landed twice: seen offsets across micro-batches, and copies left out as files are read."""
 
 from __future__ import annotations
 
@@ -48,6 +48,17 @@ def test_a_bucket_seen_whole_keeps_no_bits(spark, tmp_path):
     assert offsets(seen.unseen(positions(spark, 1, 32768, 32769), 1)) == [32769]
 
 
+def test_offsets_far_apart_take_little_room(spark, tmp_path):
+    seen = SeenPositions(spark, f"{tmp_path}/positions", fold_every=1)
+    far = [n * 10**7 for n in range(200)]
+    seen.add(positions(spark, *far, far[7]), 0)
+    seen.fold(1)
+    stored = seen.before(1)
+    assert stored.count() == 200
+    assert dict(stored.dtypes)["bits"] == "bigint"  # not a bitmap of the whole bucket for each message
+    assert offsets(seen.unseen(positions(spark, far[3], far[3] + 1, far[3] + 64), 1)) == [far[3] + 1, far[3] + 64]
+
+
 @pytest.mark.parametrize("files", [1, 3])
 def test_copies_are_left_out_without_shuffling_payloads(spark, tmp_path, files):
     rows = [(None, bytearray(b"%d" % o), "t", 0, o, None) for o in [0, 1, 1, 2, 0, 0, 3]]
