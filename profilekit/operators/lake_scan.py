@@ -8,9 +8,9 @@ counted with a partial step, and no text is shuffled or returned.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from itertools import accumulate
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +19,9 @@ from profilekit.functions.patterns import CATEGORIES, EMAIL_IN_TEXT, matches
 from profilekit.operators.parse import payload_text
 
 TEXTS = T.ArrayType(T.StructType([T.StructField("path", T.StringType()), T.StructField("text", T.StringType())]))
+OPENED = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string())]))
+# Texts whose JSON values stand as Python objects at a time.
+OPENED_AT_ONCE = 100
 
 
 class _Members(list):
@@ -62,12 +65,23 @@ def json_texts(text: str | None) -> list[tuple[str, str]] | None:
     return [(p.encode("utf-8", "replace").decode(), v.encode("utf-8", "replace").decode()) for p, v in found]
 
 
-@F.pandas_udf(TEXTS)
-def _opened(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for texts in batches:
-        yield pd.Series([
-            None if found is None else [{"path": p, "text": v} for p, v in found] for found in map(json_texts, texts)
-        ], dtype=object)
+def opened_texts(texts: pa.Array) -> pa.Array:
+    """:func:`json_texts` of every text, worked out for a few at a time, so that little stands as Python objects."""
+    parts = []
+    for start in range(0, len(texts), OPENED_AT_ONCE):
+        found = [json_texts(text.as_py()) for text in texts[start : start + OPENED_AT_ONCE]]
+        ends = list(accumulate((len(f or ()) for f in found), initial=0))
+        starts = [None if f is None else end for f, end in zip(found, ends)]
+        inside = [pair for f in found for pair in f or ()]
+        pairs = pa.StructArray.from_arrays(
+            [pa.array([pair[n] for pair in inside], pa.string()) for n in (0, 1)], ["path", "text"]
+        )
+        parts.append(pa.ListArray.from_arrays(pa.array([*starts, ends[-1]], pa.int32()), pairs))
+    return pa.concat_arrays(parts) if parts else pa.array([], OPENED)
+
+
+# Takes batches one by one, not an iterator: only then does one Python process serve all columns of a table.
+_opened = F.arrow_udf(opened_texts, TEXTS)
 
 
 def holds_text(kind: T.DataType) -> bool:

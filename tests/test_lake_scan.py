@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from profilekit.operators.lake_scan import json_texts, personal_data_paths
+import pyarrow as pa
+
+from profilekit.operators import lake_scan
+from profilekit.operators.lake_scan import json_texts, opened_texts, personal_data_paths
 from profilekit.plans.privacy import lake_personal_data_scan
 
 SCHEMA = (
@@ -58,3 +61,20 @@ def test_all_tables_of_a_folder(spark, odd, sf_small):
         assert {("stored_profiles", "email", "email"), ("profile_messages", "value.email", "email")} <= where
         stored = next(r for r in rows if (r.table_name, r.path) == ("stored_profiles", "email"))
         assert stored.rows == spark.read.parquet(f"{folder}/stored_profiles.parquet").filter("email is not null").count()
+
+
+def test_one_python_step_opens_all_columns(spark):
+    rows = spark.createDataFrame([('["a@b.example"]', '{"x": "c@d.example"}', "plain")], "a string, b string, c string")
+    found = personal_data_paths(rows)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert sorted(r.path for r in found.collect()) == ["a[]", "b.x"]
+
+
+def test_opened_texts_in_small_portions(monkeypatch):
+    monkeypatch.setattr(lake_scan, "OPENED_AT_ONCE", 2)
+    texts = pa.array(["[]", None, '["a", "b"]', "{", '{"k": ["v"]}'])
+    assert opened_texts(texts).to_pylist() == [
+        [], None, [{"path": "[]", "text": "b"}, {"path": "[]", "text": "a"}], None, [{"path": ".k[]", "text": "v"}]
+    ]
+    assert opened_texts(texts[:0]).to_pylist() == []
