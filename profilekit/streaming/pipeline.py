@@ -8,8 +8,8 @@ whichever sink it had reached, is written again without double counting,
 and one checkpoint serves both.
 
 Rows landed twice share a position; :class:`~profilekit.streaming.seen.SeenPositions`
-drops the later copy, however late it or any other message arrives. It keeps one bit
-an offset beside the checkpoint, where a removed checkpoint takes it along. Sinks that
+drops the later copy, however late it or any other message arrives. It keeps one short row
+for up to 64 offsets beside the checkpoint, where a removed checkpoint takes it along. Sinks that
 keep only the latest row per email need no such step.
 """
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from profilekit import schema as S
-from profilekit.operators.positions import bitmap_of, in_bitmap
+from profilekit.operators.positions import address_bitmaps, at_addresses, bitmap_of, in_bitmap, with_address
 from profilekit.sources.topic import read_messages
 from profilekit.streaming.seen import SeenPositions
 
@@ -67,3 +67,14 @@ def test_copies_are_left_out_without_shuffling_payloads(spark, tmp_path, files):
     assert sorted((r.msg_offset, bytes(r.value)) for r in read.collect()) == [(o, b"%d" % o) for o in range(4)]
     plan = read._jdf.queryExecution().executedPlan().toString()
     assert all("value" not in line for line in plan.splitlines() if "hashpartitioning" in line)
+
+
+def test_rows_at_marked_addresses_are_picked_as_they_are_read(spark, tmp_path):
+    rows = [(None, bytearray(b"%d" % o), "t", 0, o, None) for o in range(6)]
+    spark.createDataFrame(rows, S.MESSAGE_SCHEMA).repartition(2).write.parquet(f"{tmp_path}/topic")
+    landed = with_address(read_messages(spark, f"{tmp_path}/topic"))
+    address_bitmaps(landed.filter("msg_offset in (1, 4)")).write.parquet(f"{tmp_path}/marked")
+    picked = at_addresses(landed, spark.read.parquet(f"{tmp_path}/marked"))
+    assert sorted((r.msg_offset, bytes(r.value)) for r in picked.collect()) == [(1, b"1"), (4, b"4")]
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan
