@@ -359,6 +359,10 @@ def start_quarantine(
         empty = spark.createDataFrame([], QUARANTINE_SCHEMA)
         empty.write.mode("overwrite").partitionBy("batch_id").parquet(quarantine_path)
     classified = P.classified_messages(messages, S.FLAT_LEAVES)
+    # A micro-batch is held for both sinks: raw bytes of rejects alone, and flat columns of kept messages.
+    raw = [F.when(~F.col("kept"), F.col(c)).alias(c) for c in ("key", "value")]
+    flat = [F.when(F.col("kept"), P.flat_column(c)).alias(c) for c in S.FLAT_COLUMNS]
+    routed = classified.select(*S.POSITION, "msg_ts", "kept", "reason", "missing_fields", *raw, *flat)
     seen = seen_positions(spark, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -367,7 +371,7 @@ def start_quarantine(
         try:
             if batch.isEmpty():
                 return
-            rejected = batch.filter(~F.col("kept"))
+            rejected = batch.filter(~F.col("kept")).drop("kept", *S.FLAT_COLUMNS)
             seen.add(rejected, batch_id)
             rejects = seen.unseen(rejected, batch_id).select(
                 "key", "value", "topic", "msg_partition", "msg_offset", "msg_ts",
@@ -379,15 +383,12 @@ def start_quarantine(
                 .partitionBy("batch_id")
                 .parquet(quarantine_path)
             )
-            kept = batch.filter(F.col("kept")).select(
-                "topic", "msg_partition", "msg_offset", "msg_ts",
-                *[P.flat_column(c) for c in S.FLAT_COLUMNS],
-            )
+            kept = batch.filter(F.col("kept")).select(*S.POSITION, "msg_ts", *S.FLAT_COLUMNS)
             table.upsert(kept, batch_id)
         finally:
             batch.unpersist()
 
-    return _start(classified, write, checkpoint, trigger=trigger, partitions=partitions)
+    return _start(routed, write, checkpoint, trigger=trigger, partitions=partitions)
 
 
 QUARANTINE_SCHEMA = (
