@@ -47,14 +47,14 @@ def address_bitmaps(places: DataFrame) -> DataFrame:
     return places.groupBy("_file", F.bitmap_bucket_number("_row").alias("_stretch")).agg(bitmap_of("_row").alias("_marked"))
 
 
-def without_addresses(rows: DataFrame, left_out: DataFrame) -> DataFrame:
-    """``rows`` but for those at the addresses of ``left_out``; drops the address columns.
+def without_addresses(rows: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """``rows`` but for those that :func:`address_bitmaps` has marked; drops the address columns.
 
-    ``left_out`` becomes bitmaps, so that Spark can broadcast it in most cases; from its
-    size Spark chooses the join.
+    The bitmaps are small enough to broadcast in most cases; Spark chooses the join from
+    their size, as far as it is known when the rows are read.
     """
     stretches = rows.withColumn("_stretch", F.bitmap_bucket_number("_row"))
-    marked = stretches.join(address_bitmaps(left_out), ["_file", "_stretch"], "left")
+    marked = stretches.join(bitmaps, ["_file", "_stretch"], "left")
     kept = marked.filter(~F.coalesce(in_bitmap("_marked", "_row"), F.lit(False)))
     return kept.drop("_stretch", "_marked", *ADDRESS)
 

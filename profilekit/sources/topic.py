@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from profilekit import schema as S
 from profilekit.operators.parse import parse_payloads
-from profilekit.operators.positions import later_copies, with_address, without_addresses
+from profilekit.operators.positions import address_bitmaps, later_copies, with_address, without_addresses
 from profilekit.session import discard_run_dir, run_dir
 
 TOPIC = "user_profiles"
@@ -46,7 +46,7 @@ def read_messages(spark: SparkSession, path: str, *, spread: bool = True, distin
     df = spark.read.schema(S.MESSAGE_SCHEMA).parquet(path).select(*S.MESSAGE_SCHEMA.fieldNames())
     if distinct:
         landed = with_address(df)
-        one_each = without_addresses(landed, later_copies(landed))
+        one_each = without_addresses(landed, address_bitmaps(later_copies(landed)))
     else:
         one_each = df
     if not spread:

@@ -431,8 +431,12 @@ def start_topic_copy(
         seen.fold(batch_id)
         places = batch.select(*S.POSITION, *PO.ADDRESS)
         earlier = seen.mark(places, batch_id).filter("_seen").select(*PO.ADDRESS)
-        kept = PO.without_addresses(batch, PO.later_copies(places).union(earlier).distinct())
-        kept.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        left_out = PO.address_bitmaps(PO.later_copies(places).union(earlier)).persist()
+        try:
+            left_out.count()  # with their size known, they are sent to the payloads and not both shuffled
+            PO.without_addresses(batch, left_out).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        finally:
+            left_out.unpersist()
         seen.add(places, batch_id)
 
     return _start(PO.with_address(messages), write, checkpoint, trigger=trigger, partitions=partitions)
