@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 
-from profilekit.llm.toxicity import SIZE, Restorer, drop_toxic
+from profilekit.llm.toxicity import SIZE, Model, Restorer, _scored, drop_toxic
 
 
 def test_rows_that_share_or_lack_an_id_are_judged_apart(spark):
@@ -41,3 +42,18 @@ def test_very_long_unbroken_texts_are_restored_in_linear_time():
     begin = time.process_time()
     assert restorer.column(pa.array([*texts, "sooo"])).to_pylist() == [plain, plain + "x", "ab", "so"]
     assert time.process_time() - begin < 60
+
+
+def test_scoring_needs_little_memory_beside_a_large_batch():
+    # Made up for the test: a batch of 8 MB and evidence at arbitrary places.
+    places = np.arange(5, 8_000_000, 1_601)
+    model = Model(np.ones((SIZE, SIZE, SIZE), np.float32), 0.1, places, np.full(len(places), 9), np.zeros(len(places), np.int64))
+    batch = pa.RecordBatch.from_pydict({"text": [f"The garden was quiet in the morning, number {i}. " * 40 for i in range(4_000)]})
+    tracemalloc.start()
+    try:
+        rows = sum(len(score) for _, score in _scored(model, iter([batch]), 0))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == len(batch)
+    assert peak < 64_000_000
